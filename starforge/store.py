@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 @dataclass
@@ -56,20 +57,29 @@ class Warehouse:
         return self._log
 
     def has_tag(self, tag: str) -> bool:
-        return any(c.tag == tag for c in self.log(refresh=True))
+        return any(c.tag == tag for c in self.log())
 
     def tagged(self, prefix: str) -> list[Commit]:
-        return [c for c in self.log(refresh=True) if c.tag and c.tag.startswith(prefix)]
-
-    def _commit(self, entries: list[dict], tag: str | None, info: dict | None) -> int:
-        log = self.log(refresh=True)
-        version = (log[-1].version + 1) if log else 1
-        record = json.dumps({"version": version, "tag": tag, "entries": entries, "info": info or {}})
-        # errorifexists: two writers can never both publish the same version.
-        (self.spark.createDataFrame([(record,)], "value string").coalesce(1)
-         .write.mode("errorifexists").text(f"{self.root}/_log/{version:010d}"))
-        self._log = log + [Commit(version, tag, entries, info or {})]
-        return version
+        return [c for c in self.log() if c.tag and c.tag.startswith(prefix)]
+
+    def _commit(self, entries: list[dict], tag: str | None, info: dict | None, attempts: int = 5) -> int:
+        """Publish ``entries`` as the next version. The log is re-read only when another
+        writer took that version first (the write below refuses an existing version)."""
+        for _ in range(attempts):
+            log = self.log()
+            version = (log[-1].version + 1) if log else 1
+            record = json.dumps({"version": version, "tag": tag, "entries": entries, "info": info or {}})
+            try:
+                (self.spark.createDataFrame([(record,)], "value string").coalesce(1)
+                 .write.mode("errorifexists").text(f"{self.root}/_log/{version:010d}"))
+            except AnalysisException:
+                self.log(refresh=True)
+                if tag is not None and self.has_tag(tag):
+                    raise RuntimeError(f"commit {tag!r} was already published by another writer")
+                continue
+            self._log = log + [Commit(version, tag, entries, info or {})]
+            return version
+        raise RuntimeError(f"could not publish a commit to {self.root} after {attempts} attempts")
 
     # -- writes -------------------------------------------------------------------
     def _write_segment(self, table: str, df: DataFrame, partition_by=None) -> str:
@@ -81,15 +91,18 @@ class Warehouse:
         return segment
 
     def write_many(self, frames: dict[str, DataFrame], mode: str = "overwrite", tag: str | None = None,
-                   info: dict | None = None, partition_by: dict | None = None) -> int:
-        """Write several tables and publish them in one atomic commit."""
-        if mode not in ("overwrite", "append"):
-            raise ValueError("mode must be 'overwrite' or 'append'")
+                   info: dict | None = None, partition_by: dict | None = None,
+                   modes: dict[str, str] | None = None) -> int:
+        """Write several tables and publish them in one atomic commit; ``modes`` may set
+        'overwrite' or 'append' per table (default ``mode``)."""
         entries = []
         for table, df in frames.items():
+            table_mode = (modes or {}).get(table, mode)
+            if table_mode not in ("overwrite", "append"):
+                raise ValueError("mode must be 'overwrite' or 'append'")
             parts = (partition_by or {}).get(table)
-            entries.append({"table": table, "mode": mode, "segment": self._write_segment(table, df, parts),
-                            "partition_by": parts})
+            entries.append({"table": table, "mode": table_mode, "segment": self._write_segment(table, df, parts),
+                            "partition_by": parts, "schema": df.schema.json()})
         return self._commit(entries, tag, info)
 
     def write(self, table: str, df: DataFrame, mode: str = "overwrite", tag: str | None = None,
@@ -101,13 +114,16 @@ class Warehouse:
         return self._commit([], tag, info)
 
     # -- reads --------------------------------------------------------------------
-    def segments(self, table: str) -> list[str]:
-        segs: list[str] = []
+    def _entries(self, table: str) -> list[dict]:
+        found: list[dict] = []
         for c in self.log():
             for e in c.entries:
                 if e["table"] == table:
-                    segs = [e["segment"]] if e["mode"] == "overwrite" else segs + [e["segment"]]
-        return segs
+                    found = [e] if e["mode"] == "overwrite" else found + [e]
+        return found
+
+    def segments(self, table: str) -> list[str]:
+        return [e["segment"] for e in self._entries(table)]
 
     def exists(self, table: str) -> bool:
         return any(e["table"] == table for c in self.log() for e in c.entries)
@@ -116,10 +132,12 @@ class Warehouse:
         return sorted({e["table"] for c in self.log() for e in c.entries})
 
     def read(self, table: str) -> DataFrame:
-        segs = self.segments(table)
-        if not segs:
+        entries = self._entries(table)
+        if not entries:
             raise KeyError(f"table {table!r} has no committed contents in {self.root}")
-        frames = [self.spark.read.parquet(s) for s in segs]
+        # The schema recorded at commit time spares a footer-reading job per read.
+        frames = [self.spark.read.schema(StructType.fromJson(json.loads(e["schema"]))).parquet(e["segment"])
+                  for e in entries]
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
