@@ -30,7 +30,7 @@ def read_ticket_files(spark: SparkSession, prefix: str) -> DataFrame:
 
 def _checked_fields(fields: Column, names: list[str]) -> tuple[list[Column], Column]:
     """Converted columns for the given field names (positions in ``fields``) and a reason."""
-    f = {n: fields[i] for i, n in enumerate(names)}
+    f = {n: F.get(fields, i) for i, n in enumerate(names)}
     problems = []
     values = {}
     for n in ("id", "sporting_event_id", "sport_location_id"):
