@@ -37,6 +37,20 @@ def user_level_history(log: DataFrame) -> DataFrame:
         nxt.isNull().alias("is_current"), prev_level.alias("previous_level"))
 
 
+USER_LEVEL_HISTORY_SQL = """
+WITH r AS (
+  SELECT user_id, level, ts,
+         LAG(level) OVER (PARTITION BY user_id ORDER BY ts, src_file, src_line) AS prev
+  FROM (SELECT DISTINCT user_id, level, ts, src_file, src_line FROM log_events
+        WHERE user_id IS NOT NULL AND level IS NOT NULL)),
+s AS (SELECT user_id, level, ts FROM r WHERE prev IS NULL OR prev <> level)
+SELECT user_id, level, ts AS valid_from,
+       LEAD(ts) OVER (PARTITION BY user_id ORDER BY ts) AS valid_to,
+       LEAD(ts) OVER (PARTITION BY user_id ORDER BY ts) IS NULL AS is_current
+FROM s
+"""
+
+
 def user_level_history_job(spark, source_dir):
     from starforge.config import new_workspace
     from starforge.store import Warehouse

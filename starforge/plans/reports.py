@@ -124,15 +124,16 @@ def audit_foreign_keys_job(spark, source_dir):
 
 
 def users_dropped_by_latest_event(log_events: DataFrame) -> DataFrame:
-    """Users with plays whose latest event (the one the users dimension ranks first) is not a play."""
-    staged = star.staging_events_from_log(log_events)
-    latest = star.latest_event_per_user(staged)
-    plays = (staged.where(star.is_play() & F.col("user_id").isNotNull())
-             .groupBy("user_id").agg(F.count(F.lit(1)).alias("plays")))
-    latest_ts = staged.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.max("ts").alias("latest_ts"))
-    dropped = latest.where(~star.is_play()).select("user_id", F.col("page").alias("latest_page"))
-    return (dropped.join(plays, "user_id").join(latest_ts, "user_id")
-            .select(F.col("user_id").cast("int").alias("user_id"), "plays", "latest_ts", "latest_page"))
+    """Users with plays whose latest event (the one the users dimension ranks first) is
+    not a play. One aggregate per user gives the chosen latest event, the play count
+    and the latest ts, combined map-side before the shuffle."""
+    staged = star.staging_events_from_log(log_events).where(F.col("user_id").isNotNull())
+    order = F.struct(F.col("ts").isNotNull(), -F.col("ts"))
+    per_user = staged.groupBy("user_id").agg(
+        F.min_by("page", order).alias("latest_page"), F.count(F.when(star.is_play(), 1)).alias("plays"),
+        F.max("ts").alias("latest_ts"))
+    dropped = per_user.where((F.col("plays") > 0) & (F.col("latest_page") != star.PLAY_PAGE))
+    return dropped.select("user_id", "plays", "latest_ts", "latest_page")
 
 
 def users_dropped_by_latest_event_job(spark, source_dir):
@@ -143,7 +144,7 @@ def users_dropped_by_latest_event_job(spark, source_dir):
 def _chosen_song_records(song_records: DataFrame) -> DataFrame:
     """The record each song_id's dimension row comes from (rounding not yet applied)."""
     staged = star.staging_songs_from_records(song_records).where(F.col("song_id").isNotNull())
-    return first_per_key(staged, ["song_id"], [F.col("year").isNull(), F.col("year")],
+    return first_per_key(staged, ["song_id"], star.earliest_year_order(staged),
                          ["title", "artist_id", "year", "duration"])
 
 

@@ -42,19 +42,22 @@ def staging_songs_from_records(records: DataFrame, keep: tuple[str, ...] = ("src
     return records.select(*cols, *[c for c in keep if c in records.columns])
 
 
-def _earliest_year_order(id_col: str | None):
+def earliest_year_order(df: DataFrame):
+    """Lowest year first (NULL last); ties go to the lowest staging id, or else the
+    lowest source file, so repeated evaluations choose the same record."""
     order = [F.col("year").isNull(), F.col("year")]
-    if id_col:
-        order.append(F.col(id_col))
+    for tie in ("staging_songs_id", "src_file"):
+        if tie in df.columns:
+            order.append(F.col(tie))
+            break
     return order
 
 
 # -- dimensions ------------------------------------------------------------------------
 def build_dim_artists(staging_songs: DataFrame) -> DataFrame:
     """One row per non-NULL artist_id, taken from its lowest-year record."""
-    tie = "staging_songs_id" if "staging_songs_id" in staging_songs.columns else None
     src = staging_songs.where(F.col("artist_id").isNotNull())
-    chosen = first_per_key(src, ["artist_id"], _earliest_year_order(tie),
+    chosen = first_per_key(src, ["artist_id"], earliest_year_order(src),
                            ["artist_name", "artist_location", "artist_latitude", "artist_longitude"])
     return chosen.select(
         "artist_id", F.col("artist_name").alias("name"), F.col("artist_location").alias("location"),
@@ -63,9 +66,9 @@ def build_dim_artists(staging_songs: DataFrame) -> DataFrame:
 
 def build_dim_songs(staging_songs: DataFrame, rounding: str = "half_even") -> DataFrame:
     """One row per non-NULL song_id from its lowest-year record; duration in whole seconds."""
-    tie = "staging_songs_id" if "staging_songs_id" in staging_songs.columns else None
     src = staging_songs.where(F.col("song_id").isNotNull())
-    chosen = first_per_key(src, ["song_id"], _earliest_year_order(tie), ["title", "artist_id", "year", "duration"])
+    chosen = first_per_key(src, ["song_id"], earliest_year_order(src), ["title", "artist_id", "year", "duration"])
+    chosen = enforce_not_null(chosen, ["artist_id"], "songs")
     return chosen.select("song_id", "title", "artist_id", "year",
                          whole_seconds("duration", rounding).alias("duration"))
 
