@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starforge.config import apply_recommended_settings, new_workspace
 from starforge.operators import with_unique_ids
+from starforge.operators.parallelism import spread
 from starforge.plans import star
 from starforge.sources.tables import read_source
 from starforge.store import Warehouse
@@ -57,7 +58,7 @@ def run_star_etl(wh: Warehouse, log_events: DataFrame, song_records: DataFrame,
             on_table_written(table)
 
     def staged_events() -> DataFrame:
-        ev = with_unique_ids(star.staging_events_from_log(log_events), "staging_events_id",
+        ev = with_unique_ids(spread(star.staging_events_from_log(log_events)), "staging_events_id",
                              _next_id(wh, "staging_events", "staging_events_id", mode))
         return ev.select("staging_events_id", *[c for c in ev.columns if c != "staging_events_id"])
 
