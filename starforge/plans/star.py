@@ -124,9 +124,9 @@ def match_plays(plays: DataFrame, catalogue: DataFrame, rounding: str = "half_ev
                 max_broadcast_bytes: int | None = None) -> DataFrame:
     """Plays left-joined to the catalogue on exact title and whole-second length."""
     keyed = plays.withColumn("_len", whole_seconds("length", rounding))
-    cond = (keyed["song"] == catalogue["_title"]) & (keyed["_len"] == catalogue["_duration"])
     kwargs = {} if max_broadcast_bytes is None else {"max_broadcast_bytes": max_broadcast_bytes}
-    return left_lookup(keyed, catalogue, cond, **kwargs).drop("_len", "_title", "_duration")
+    return left_lookup(keyed, catalogue, ["song", "_len"], ["_title", "_duration"], **kwargs).drop(
+        "_len", "_title", "_duration")
 
 
 def fact_rows(matched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

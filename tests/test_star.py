@@ -84,3 +84,15 @@ def test_two_append_runs_multiply_rows(spark):
     counts = {r.table_name: r.rows for r in run_star_etl(wh, log, records, mode="append").collect()}
     assert counts["artists"] == 6 and counts["songs"] == 10 and counts["users"] == 4 and counts["time"] == 10
     assert counts["songplays"] == 6 + 8 * 4 + 2 * 2
+
+
+def test_large_catalogue_path_gives_the_same_fact(spark, sf001):
+    from starforge.sources.tables import read_source
+
+    events = star.staging_events_from_log(read_source(spark, sf001, "log_events"))
+    songs_src = star.staging_songs_from_records(read_source(spark, sf001, "song_records"))
+    songs, artists = star.build_dim_songs(songs_src), star.build_dim_artists(songs_src)
+    cols = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
+    broadcast = star.build_fact_songplays(events, songs, artists).select(*cols)
+    shuffled = star.build_fact_songplays(events, songs, artists, max_broadcast_bytes=0).select(*cols)
+    assert sorted(map(repr, broadcast.collect())) == sorted(map(repr, shuffled.collect()))
