@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from starforge.config import new_workspace
 from starforge.functions import epoch_ms_to_timestamp, weekday_sunday0, whole_seconds
 from starforge.functions.numbers import ROUNDINGS
-from starforge.operators import first_per_key, with_dense_ids
+from starforge.operators import broadcast_if_small, first_per_key, with_dense_ids
 from starforge.operators.ranking import rank_desc
 from starforge.plans import star
 from starforge.plans.etl import star_warehouse
@@ -19,8 +19,9 @@ from starforge.store import Warehouse
 def top_songs_by_plays(songplays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     per_song = songplays.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(
         F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners"))
-    named = (per_song.join(songs.select("song_id", "title", "artist_id"), "song_id", "left")
-             .join(artists.select("artist_id", F.col("name").alias("artist_name")), "artist_id", "left"))
+    names = songs.select("song_id", "title", "artist_id").join(
+        artists.select("artist_id", F.col("name").alias("artist_name")), "artist_id", "left")
+    named = per_song.join(names, "song_id", "left")
     return rank_desc(named, "plays").select("song_id", "title", "artist_name", "plays", "listeners", "rank")
 
 
@@ -49,10 +50,14 @@ def star_lookup(songplays: DataFrame, users: DataFrame, songs: DataFrame, artist
     every event timestamp with exactly these values, and joining it (nearly as large
     as the log) would shuffle the whole fact for two integers.
     """
-    out = (songplays
-           .join(users.select("user_id", "first_name", "last_name"), "user_id", "left")
-           .join(songs.select("song_id", "title"), "song_id", "left")
-           .join(artists.select("artist_id", F.col("name").alias("artist_name")), "artist_id", "left"))
+    dims = [(users.select("user_id", "first_name", "last_name"), "user_id"),
+            (songs.select("song_id", "title"), "song_id"),
+            (artists.select("artist_id", F.col("name").alias("artist_name")), "artist_id")]
+    out = songplays
+    for dim, key in dims:
+        # Dimensions within the broadcast limit never shuffle the fact; larger ones join by key.
+        side, _ = broadcast_if_small(dim)
+        out = out.join(side, key, "left")
     return out.select("songplay_id", "start_time", "user_id", "first_name", "last_name", "level", "title",
                       "artist_name", F.hour("start_time").alias("hour"),
                       weekday_sunday0(F.col("start_time")).alias("weekday"))

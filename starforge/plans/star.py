@@ -103,6 +103,13 @@ def time_rows(ts_values: DataFrame) -> DataFrame:
     return ts_values.select(t.alias("start_time")).select("start_time", *calendar_columns("start_time"))
 
 
+BUILD_DIM_TIME_SQL = """
+SELECT t AS start_time, CAST(hour(t) AS INT) AS hour, CAST(day(t) AS INT) AS day, CAST(week(t) AS INT) AS week,
+       CAST(month(t) AS INT) AS month, CAST(year(t) AS INT) AS year, CAST(dayofweek(t) AS INT) AS weekday
+FROM (SELECT DISTINCT make_timestamp(ts * 1000) AS t FROM log_events WHERE ts IS NOT NULL)
+"""
+
+
 def build_dim_time(staging_events: DataFrame) -> DataFrame:
     """Every distinct event timestamp (deduplicated before deriving its calendar parts)."""
     return time_rows(staging_events.select("ts").where(F.col("ts").isNotNull()).distinct())

@@ -105,6 +105,39 @@ def load_tickets_with_sequence(wh: Warehouse, lines: DataFrame, table: str = "sp
     return wh.write(table, rows, mode=mode)
 
 
+# The good ticket lines, stated in DuckDB SQL over ticket_lines (f[1..9] are the fields).
+GOOD_TICKET_LINES_SQL = r"""
+WITH p AS (SELECT src_file, line_no, line, string_split(line, ';') AS f FROM ticket_lines)
+SELECT * FROM p
+WHERE len(f) = 9
+  AND regexp_full_match(f[1], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+  AND regexp_full_match(f[2], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+  AND regexp_full_match(f[3], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+  AND (f[8] = '' OR regexp_full_match(f[8], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
+  AND regexp_full_match(f[4], '[+-]?[0-9]+') AND TRY_CAST(f[4] AS INTEGER) BETWEEN -9 AND 9
+  AND regexp_full_match(f[9], '[+-]?([0-9]{1,6}(\.[0-9]{0,2})?|\.[0-9]{1,2})')
+  AND f[5] <> '' AND f[6] <> '' AND f[7] <> ''
+  AND octet_length(encode(f[5])) <= 15 AND octet_length(encode(f[6])) <= 10 AND octet_length(encode(f[7])) <= 10
+"""
+
+LOAD_TICKETS_QUARANTINE_SQL = f"""
+SELECT src_file, line_no, CAST(f[1] AS DOUBLE) AS id, CAST(f[2] AS DOUBLE) AS sporting_event_id,
+       CAST(f[3] AS DOUBLE) AS sport_location_id, CAST(CAST(f[4] AS INTEGER) AS DECIMAL(1,0)) AS seat_level,
+       f[5] AS seat_section, f[6] AS seat_row, f[7] AS seat,
+       CASE WHEN f[8] = '' THEN NULL ELSE CAST(f[8] AS DOUBLE) END AS ticketholder_id,
+       CAST(f[9] AS DECIMAL(8,2)) AS ticket_price
+FROM ({GOOD_TICKET_LINES_SQL})
+"""
+
+TICKET_SALES_BY_EVENT_SQL = f"""
+SELECT CAST(f[2] AS DOUBLE) AS sporting_event_id, CAST(CAST(f[4] AS INTEGER) AS DECIMAL(1,0)) AS seat_level,
+       COUNT(*) AS tickets, CAST(SUM(CAST(f[9] AS DECIMAL(8,2))) AS DECIMAL(18,2)) AS revenue,
+       CAST(ROUND(SUM(CAST(f[9] AS DECIMAL(8,2))) / COUNT(*), 2) AS DECIMAL(10,2)) AS avg_price,
+       COUNT(*) FILTER (WHERE f[8] = '') AS no_holder
+FROM ({GOOD_TICKET_LINES_SQL}) GROUP BY 1, 2
+"""
+
+
 def ticket_sales_by_event(tickets: DataFrame) -> DataFrame:
     """Per (sporting_event_id, seat_level): tickets, exact revenue, average price, no holder.
 
