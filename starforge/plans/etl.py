@@ -64,9 +64,9 @@ def run_star_etl(wh: Warehouse, log_events: DataFrame, song_records: DataFrame,
 
     step("staging_events", staged_events)
     step("staging_songs", lambda: with_unique_ids(
-        star.staging_songs_from_records(song_records, keep=()), "staging_songs_id",
+        star.staging_songs_from_records(song_records), "staging_songs_id",
         _next_id(wh, "staging_songs", "staging_songs_id", mode)).select(
-            "staging_songs_id", *star.STAGING_SONG_NAMES))
+            "staging_songs_id", *star.STAGING_SONG_NAMES, *[c for c in ("src_file",) if c in song_records.columns]))
     step("artists", lambda: star.build_dim_artists(wh.read("staging_songs")))
     step("users", lambda: star.build_dim_users(wh.read("staging_events"), users_rank_over))
     step("songs", lambda: star.build_dim_songs(wh.read("staging_songs"), rounding))
@@ -94,11 +94,34 @@ def _inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]
     return read_source(spark, source_dir, "log_events"), read_source(spark, source_dir, "song_records")
 
 
-def star_warehouse(spark: SparkSession, source_dir: str, name: str = "star", **kwargs) -> Warehouse:
-    """Run the star load over ``source_dir`` into a fresh workspace and return it."""
+def build_star_tables(wh: Warehouse, log_events: DataFrame, song_records: DataFrame,
+                      tables: tuple[str, ...] = ("artists", "users", "songs", "time", "songplays"),
+                      rounding: str = "half_even") -> None:
+    """Write only the requested star tables, straight from the inputs (no staging copy).
+
+    The rows are those ``run_star_etl`` writes; songs and artists are committed first
+    because the fact matches against the written tables.
+    """
+    events = star.staging_events_from_log(log_events)
+    songs_src = star.staging_songs_from_records(song_records)
+    catalogue = {t: f for t, f in (("songs", star.build_dim_songs(songs_src, rounding)),
+                                   ("artists", star.build_dim_artists(songs_src)))
+                 if t in tables or "songplays" in tables}
+    others = {}
+    if "users" in tables:
+        others["users"] = star.build_dim_users(events)
+    if "time" in tables:
+        others["time"] = star.build_dim_time(events)
+    wh.write_many({**catalogue, **others})
+    if "songplays" in tables:
+        wh.write("songplays", star.build_fact_songplays(events, wh.read("songs"), wh.read("artists"), rounding))
+
+
+def star_warehouse(spark: SparkSession, source_dir: str, name: str = "star",
+                   tables: tuple[str, ...] = ("artists", "users", "songs", "time", "songplays")) -> Warehouse:
+    """Write the requested star tables for ``source_dir`` into a fresh workspace."""
     wh = Warehouse(spark, new_workspace(spark, name))
-    log_events, song_records = _inputs(spark, source_dir)
-    run_star_etl(wh, log_events, song_records, **kwargs)
+    build_star_tables(wh, *_inputs(spark, source_dir), tables=tables)
     return wh
 
 

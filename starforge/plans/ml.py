@@ -42,7 +42,7 @@ def recommend_songs(songplays: DataFrame, top: int = 10, rank: int = 16, max_ite
 
 
 def recommend_songs_for_users_job(spark, source_dir):
-    wh = star_warehouse(spark, source_dir, "recommend_songs_for_users")
+    wh = star_warehouse(spark, source_dir, "recommend_songs_for_users", ("songs", "artists", "songplays"))
     return recommend_songs(wh.read("songplays"))
 
 

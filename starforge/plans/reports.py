@@ -26,7 +26,7 @@ def top_songs_by_plays(songplays: DataFrame, songs: DataFrame, artists: DataFram
 
 
 def top_songs_by_plays_job(spark, source_dir):
-    wh = star_warehouse(spark, source_dir, "top_songs_by_plays")
+    wh = star_warehouse(spark, source_dir, "top_songs_by_plays", ("songs", "artists", "songplays"))
     return top_songs_by_plays(wh.read("songplays"), wh.read("songs"), wh.read("artists"))
 
 
@@ -39,7 +39,7 @@ def top_artists_by_plays(songplays: DataFrame, artists: DataFrame) -> DataFrame:
 
 
 def top_artists_by_plays_job(spark, source_dir):
-    wh = star_warehouse(spark, source_dir, "top_artists_by_plays")
+    wh = star_warehouse(spark, source_dir, "top_artists_by_plays", ("artists", "songplays"))
     return top_artists_by_plays(wh.read("songplays"), wh.read("artists"))
 
 
@@ -64,7 +64,7 @@ def star_lookup(songplays: DataFrame, users: DataFrame, songs: DataFrame, artist
 
 
 def star_lookup_job(spark, source_dir):
-    wh = star_warehouse(spark, source_dir, "star_lookup")
+    wh = star_warehouse(spark, source_dir, "star_lookup", ("users", "songs", "artists", "songplays"))
     return star_lookup(wh.read("songplays"), wh.read("users"), wh.read("songs"), wh.read("artists"))
 
 
@@ -124,7 +124,7 @@ def audit_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def audit_foreign_keys_job(spark, source_dir):
-    wh = star_warehouse(spark, source_dir, "audit_foreign_keys")
+    wh = star_warehouse(spark, source_dir, "audit_foreign_keys", ("users", "songs", "artists", "songplays"))
     return audit_foreign_keys({t: wh.read(t) for t in ("songplays", "users", "songs", "artists")})
 
 

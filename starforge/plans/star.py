@@ -43,13 +43,10 @@ def staging_songs_from_records(records: DataFrame, keep: tuple[str, ...] = ("src
 
 
 def earliest_year_order(df: DataFrame):
-    """Lowest year first (NULL last); ties go to the lowest staging id, or else the
-    lowest source file, so repeated evaluations choose the same record."""
+    """Lowest year first (NULL last); ties go to the record from the lowest source file
+    (then the lowest staging id), so every job chooses the same record."""
     order = [F.col("year").isNull(), F.col("year")]
-    for tie in ("staging_songs_id", "src_file"):
-        if tie in df.columns:
-            order.append(F.col(tie))
-            break
+    order += [F.col(tie) for tie in ("src_file", "staging_songs_id") if tie in df.columns]
     return order
 
 
@@ -79,8 +76,8 @@ def latest_event_per_user(staging_events: DataFrame, plays_only: bool = False) -
     if plays_only:
         src = src.where(is_play())
     order = [F.col("ts").isNotNull(), -F.col("ts")]
-    if "staging_events_id" in src.columns:
-        order.append(F.col("staging_events_id"))
+    # Ties on ts go to the earliest source line, so every job chooses the same row.
+    order += [F.col(tie) for tie in ("src_file", "src_line", "staging_events_id") if tie in src.columns]
     return first_per_key(src, ["user_id"], order, ["ts", "page", "first_name", "last_name", "gender", "level"])
 
 
