@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from starforge import schemas
 from starforge.config import apply_recommended_settings, new_workspace
 from starforge.operators import with_unique_ids
 from starforge.operators.parallelism import spread
@@ -77,6 +78,20 @@ def run_star_etl(wh: Warehouse, log_events: DataFrame, song_records: DataFrame,
     return table_counts(wh, STAR_TABLES)
 
 
+STAR_SCHEMAS = {
+    "staging_events": schemas.STAGING_EVENTS, "staging_songs": schemas.STAGING_SONGS, "artists": schemas.ARTISTS,
+    "users": schemas.USERS, "songs": schemas.SONGS, "time": schemas.TIME, "songplays": schemas.SONGPLAYS,
+}
+
+
+def reset_star(wh: Warehouse) -> None:
+    """Drop the seven star tables (the fact first), then create them empty."""
+    for table in reversed(STAR_TABLES):
+        wh.drop(table)
+    for table in STAR_TABLES:
+        wh.create(table, STAR_SCHEMAS[table])
+
+
 def table_counts(wh: Warehouse, tables: list[str]) -> DataFrame:
     """(table_name, rows) for the given tables, counted on the cluster in one job."""
     frames = [wh.read(t).select(F.lit(t).alias("table_name")) for t in tables]

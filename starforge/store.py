@@ -18,7 +18,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 
@@ -109,6 +109,45 @@ class Warehouse:
               info: dict | None = None, partition_by: list[str] | None = None) -> int:
         return self.write_many({table: df}, mode, tag, info, {table: partition_by} if partition_by else None)
 
+    def create(self, table: str, schema: StructType) -> bool:
+        """Create ``table`` empty with ``schema`` unless it exists; True if created."""
+        if self.exists(table):
+            return False
+        self.write(table, self.spark.createDataFrame([], schema))
+        return True
+
+    def drop(self, table: str) -> bool:
+        """Drop ``table`` if it exists (its segments are no longer read); True if dropped."""
+        if not self.exists(table):
+            return False
+        self._commit([{"table": table, "mode": "drop"}], None, None)
+        return True
+
+    def insert(self, table: str, df: DataFrame, columns: list[str] | None = None) -> int:
+        """Append ``df`` to ``table``, matching its columns to ``columns`` (default: the
+        table's columns in order) by position and casting each to the table's type."""
+        target = self.schema(table)
+        names = columns or target.names
+        if len(names) != len(df.columns):
+            raise ValueError(f"{len(df.columns)} values for {len(names)} columns of {table}")
+        renamed = df.toDF(*names)
+        typed = [(renamed[f.name] if f.name in names else F.lit(None)).cast(f.dataType).alias(f.name)
+                 for f in target.fields]
+        return self.write(table, renamed.select(*typed), mode="append")
+
+    def schema(self, table: str) -> StructType:
+        entries = self._entries(table)
+        if not entries:
+            raise KeyError(f"table {table!r} has no committed contents in {self.root}")
+        return StructType.fromJson(json.loads(entries[-1]["schema"]))
+
+    def describe(self) -> DataFrame:
+        """(table_name, position, column_name, data_type, nullable) of every table."""
+        rows = [(t, i + 1, f.name, f.dataType.simpleString(), f.nullable)
+                for t in self.tables() for i, f in enumerate(self.schema(t).fields)]
+        return self.spark.createDataFrame(
+            rows, "table_name string, position int, column_name string, data_type string, nullable boolean")
+
     def record(self, tag: str, info: dict) -> int:
         """Publish a commit that names no data, only a tag and information."""
         return self._commit([], tag, info)
@@ -119,17 +158,17 @@ class Warehouse:
         for c in self.log():
             for e in c.entries:
                 if e["table"] == table:
-                    found = [e] if e["mode"] == "overwrite" else found + [e]
+                    found = [] if e["mode"] == "drop" else [e] if e["mode"] == "overwrite" else found + [e]
         return found
 
     def segments(self, table: str) -> list[str]:
         return [e["segment"] for e in self._entries(table)]
 
     def exists(self, table: str) -> bool:
-        return any(e["table"] == table for c in self.log() for e in c.entries)
+        return bool(self._entries(table))
 
     def tables(self) -> list[str]:
-        return sorted({e["table"] for c in self.log() for e in c.entries})
+        return sorted(t for t in {e["table"] for c in self.log() for e in c.entries} if self.exists(t))
 
     def read(self, table: str) -> DataFrame:
         entries = self._entries(table)

@@ -98,3 +98,24 @@ def test_failed_overwrite_keeps_previous_table(spark):
     wh.write("t", spark.range(2), mode="append", tag="x")
     assert wh.count("t") == 5 and wh.has_tag("x")
     assert Warehouse(spark, wh.root).count("t") == 5
+
+
+def test_catalog_operations(spark, tmp_path):
+    from starforge.plans.etl import STAR_TABLES, reset_star
+    from starforge.sources.files import file_inventory
+
+    wh = Warehouse(spark, new_workspace(spark, "test-catalog"))
+    reset_star(wh)
+    assert wh.tables() == sorted(STAR_TABLES) and wh.count("users") == 0
+    wh.insert("users", spark.createDataFrame([("7", "Ann", "F")], "a string, b string, c string"),
+              ["user_id", "first_name", "gender"])
+    assert [tuple(r) for r in wh.read("users").collect()] == [(7, "Ann", None, "F", None)]
+    described = {(r.table_name, r.position): r.column_name for r in wh.describe().collect()}
+    assert described[("songplays", 1)] == "songplay_id" and described[("time", 7)] == "weekday"
+    assert wh.drop("users") and not wh.exists("users") and not wh.drop("users")
+    assert wh.create("users", wh.schema("artists")) and wh.count("users") == 0
+    (tmp_path / "a" / "b").mkdir(parents=True)
+    (tmp_path / "a" / "b" / "part0.json").write_text("{}\n")
+    (tmp_path / "a" / "part1.json").write_text("{}\n{}\n")
+    found = {(r.path.rsplit("/", 1)[-1], r.bytes) for r in file_inventory(spark, str(tmp_path / "a") + "/").collect()}
+    assert found == {("part0.json", 3), ("part1.json", 6)}
