@@ -154,26 +154,27 @@ def _chosen_song_records(song_records: DataFrame) -> DataFrame:
 
 
 def match_counts_by_rounding(log_events: DataFrame, song_records: DataFrame) -> DataFrame:
-    """Plays, matched fact rows and matched plays under each duration rounding rule."""
+    """Plays, matched fact rows and matched plays under each duration rounding rule.
+
+    An unmatched play yields exactly one fact row with a NULL song and a matched play
+    yields none, so matched plays are the plays minus the NULL-song rows: one count
+    per rule, with no per-play ids and no distinct count.
+    """
     chosen = _chosen_song_records(song_records)
     artists = star.build_dim_artists(star.staging_songs_from_records(song_records))
-    plays = (star.staging_events_from_log(log_events).where(star.is_play())
-             .withColumn("_play", F.monotonically_increasing_id()))
-    # Number the plays once (reliable checkpoint), so all three joins see the same ids.
-    plays = plays.checkpoint(eager=True)
+    plays = star.staging_events_from_log(log_events, keep=()).where(star.is_play())
     results = []
     for r in ROUNDINGS:
         songs = chosen.select("song_id", "title", "artist_id", "year", whole_seconds("duration", r).alias("duration"))
         matched = star.match_plays(plays, star.song_catalogue(songs, artists), r)
-        results.append(matched.agg(
-            F.countDistinct("_play").alias("plays"),
-            F.count("song_id").alias("matched_rows"),
-            F.countDistinct(F.when(F.col("song_id").isNotNull(), F.col("_play"))).alias("matched_plays"),
-        ).select(F.lit(r).alias("rounding"), "*"))
+        results.append(matched.agg(F.count(F.lit(1)).alias("_rows"), F.count("song_id").alias("matched_rows"))
+                       .select(F.lit(r).alias("rounding"), "_rows", "matched_rows"))
     out = results[0]
     for x in results[1:]:
         out = out.unionByName(x)
-    return out
+    n_plays = F.lit(plays.count()).cast("long")
+    return out.select("rounding", n_plays.alias("plays"), "matched_rows",
+                      (n_plays - (F.col("_rows") - F.col("matched_rows"))).alias("matched_plays"))
 
 
 def match_counts_by_rounding_job(spark, source_dir):

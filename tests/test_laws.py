@@ -101,3 +101,21 @@ def test_reconcile_flags_files(spark, sf001):
     rows = loads.reconcile_load_counts_job(spark, sf001).collect()
     assert all(r.ok == (r.rejected_rows == 0 and r.source_lines == r.loaded_rows) for r in rows)
     assert all(r.source_lines == r.loaded_rows + r.rejected_rows for r in rows)
+
+
+def test_match_counts_follow_their_definition(spark, sf001):
+    from starforge.functions.numbers import ROUNDINGS
+    from starforge.plans import star
+
+    log, records = read_source(spark, sf001, "log_events"), read_source(spark, sf001, "song_records")
+    got = {r.rounding: (r.plays, r.matched_rows, r.matched_plays)
+           for r in reports.match_counts_by_rounding(log, records).collect()}
+    staged = star.staging_songs_from_records(records)
+    plays = star.staging_events_from_log(log).where(star.is_play()).withColumn("_id", F.monotonically_increasing_id())
+    plays = plays.checkpoint(eager=True)
+    for r in ROUNDINGS:
+        cat = star.song_catalogue(star.build_dim_songs(staged, r), star.build_dim_artists(staged))
+        m = star.match_plays(plays, cat, r)
+        want = (plays.count(), m.where(F.col("song_id").isNotNull()).count(),
+                m.where(F.col("song_id").isNotNull()).select("_id").distinct().count())
+        assert got[r] == want
