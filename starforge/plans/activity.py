@@ -263,3 +263,41 @@ def sample_play_events(log: DataFrame, fraction: float = 0.01, seed: int = 20181
 
 def sample_play_events_job(spark, source_dir):
     return sample_play_events(_log(spark, source_dir))
+
+
+# -- listening time and geography -------------------------------------------------------------
+LISTENING_TIME_BY_LEVEL_SQL = """
+SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS day, level, COUNT(*) AS plays,
+       SUM(length) AS listened_seconds, COUNT(DISTINCT user_id) AS listeners
+FROM log_events WHERE page = 'NextSong' GROUP BY 1, 2
+"""
+
+
+def listening_time_by_level(log: DataFrame) -> DataFrame:
+    """Per day and subscription level: plays, seconds listened (sum of played lengths,
+    NULL lengths ignored) and distinct listeners; how much free and paid users listen."""
+    return log.where(is_play()).groupBy(utc_date("ts").alias("day"), "level").agg(
+        F.count(F.lit(1)).alias("plays"), F.sum("length").alias("listened_seconds"),
+        F.countDistinct("user_id").alias("listeners"))
+
+
+def listening_time_by_level_job(spark, source_dir):
+    return listening_time_by_level(_log(spark, source_dir))
+
+
+PLAYS_BY_LOCATION_SQL = """
+SELECT location, COUNT(*) AS plays, COUNT(DISTINCT user_id) AS listeners,
+       COUNT(*) FILTER (WHERE level = 'paid') AS paid_plays
+FROM log_events WHERE page = 'NextSong' GROUP BY location
+"""
+
+
+def plays_by_location(log: DataFrame) -> DataFrame:
+    """Plays, distinct listeners and paid plays per listener location (NULL kept as its own row)."""
+    return log.where(is_play()).groupBy("location").agg(
+        F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners"),
+        _count_if(F.col("level") == "paid").alias("paid_plays"))
+
+
+def plays_by_location_job(spark, source_dir):
+    return plays_by_location(_log(spark, source_dir))
