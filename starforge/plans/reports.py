@@ -69,23 +69,29 @@ def star_lookup_job(spark, source_dir):
 
 
 # -- integrity audits -------------------------------------------------------------------------
-def _key_report(df: DataFrame, table: str, key) -> DataFrame:
-    counted = df.groupBy(key.alias("key_value")).agg(F.count(F.lit(1)).alias("rows"))
-    return counted.where(F.col("key_value").isNull() | (F.col("rows") > 1)).select(
-        F.lit(table).alias("table_name"), "key_value", "rows")
+def _key_report(df: DataFrame, table: str, keys: list[str], text=None) -> DataFrame:
+    """Key values held by several rows, or NULL. Rows are grouped on the typed key
+    columns; only the reported keys are turned into text (``text``, default a cast)."""
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    flagged = counted.where(any_null | (F.col("rows") > 1))
+    shown = text if text is not None else F.col(keys[0]).cast("string")
+    return flagged.select(F.lit(table).alias("table_name"), shown.alias("key_value"), "rows")
 
 
 def audit_primary_keys(tables: dict[str, DataFrame], song_records: DataFrame, log_events: DataFrame) -> DataFrame:
     """NULL or repeated key values of the star tables and of the raw song and log keys."""
     reports = [
-        _key_report(song_records, "song_records", F.col("song_id")),
-        _key_report(log_events, "log_events",
+        _key_report(song_records, "song_records", ["song_id"]),
+        _key_report(log_events, "log_events", ["src_file", "src_line"],
                     F.concat(F.col("src_file"), F.lit(":"), F.col("src_line").cast("string"))),
-        _key_report(tables["artists"], "artists", F.col("artist_id")),
-        _key_report(tables["users"], "users", F.col("user_id").cast("string")),
-        _key_report(tables["songs"], "songs", F.col("song_id")),
-        _key_report(tables["time"], "time", F.date_format("start_time", "yyyy-MM-dd HH:mm:ss.SSS")),
-        _key_report(tables["songplays"], "songplays", F.col("songplay_id").cast("string")),
+        _key_report(tables["artists"], "artists", ["artist_id"]),
+        _key_report(tables["users"], "users", ["user_id"]),
+        _key_report(tables["songs"], "songs", ["song_id"]),
+        _key_report(tables["time"], "time", ["start_time"], F.date_format("start_time", "yyyy-MM-dd HH:mm:ss.SSS")),
+        _key_report(tables["songplays"], "songplays", ["songplay_id"]),
     ]
     out = reports[0]
     for r in reports[1:]:

@@ -100,3 +100,21 @@ def test_reports_match_brute_force_over_written_tables(built):
           WHERE artist_id IS NOT NULL AND artist_id NOT IN (SELECT artist_id FROM w_artists) GROUP BY artist_id
         UNION ALL SELECT 'songs.artist_id', artist_id, COUNT(*) FROM w_songs
           WHERE artist_id IS NOT NULL AND artist_id NOT IN (SELECT artist_id FROM w_artists) GROUP BY artist_id""")
+
+
+def test_key_audit_matches_brute_force(spark, sf001, built):
+    from starforge.sources.tables import read_source
+
+    wh, con = built
+    tables = {t: wh.read(t) for t in STAR}
+    got = reports.audit_primary_keys(tables, read_source(spark, sf001, "song_records"),
+                                     read_source(spark, sf001, "log_events"))
+    checks = [("song_records", "song_id", "song_id"), ("artists", "artist_id", "artist_id"),
+              ("users", "CAST(user_id AS VARCHAR)", "user_id"), ("songs", "song_id", "song_id"),
+              ("time", "strftime(start_time, '%Y-%m-%d %H:%M:%S.%g')", "start_time"),
+              ("songplays", "CAST(songplay_id AS VARCHAR)", "songplay_id")]
+    parts = [f"SELECT '{t}', {text}, COUNT(*) FROM {'w_' + t if t != 'song_records' else t} GROUP BY {key} "
+             f"HAVING COUNT(*) > 1 OR {key} IS NULL" for t, text, key in checks]
+    parts.append("SELECT 'log_events', src_file || ':' || CAST(src_line AS VARCHAR), COUNT(*) FROM log_events "
+                 "GROUP BY src_file, src_line HAVING COUNT(*) > 1 OR src_file IS NULL OR src_line IS NULL")
+    assert rows_of(got) == duck_rows(con, " UNION ALL ".join(parts))
