@@ -92,11 +92,18 @@ class Warehouse:
 
     def write_many(self, frames: dict[str, DataFrame], mode: str = "overwrite", tag: str | None = None,
                    info: dict | None = None, partition_by: dict | None = None,
-                   modes: dict[str, str] | None = None) -> int:
-        """Write several tables and publish them in one atomic commit; ``modes`` may set
-        'overwrite' or 'append' per table (default ``mode``)."""
+                   modes: dict[str, str] | None = None, replace: dict[str, tuple[str, list]] | None = None) -> int:
+        """Write several tables and publish them in one atomic commit. ``modes`` may set
+        'overwrite' or 'append' per table (default ``mode``); ``replace`` maps a table to
+        (column, values) whose partitions its frame replaces."""
         entries = []
         for table, df in frames.items():
+            if table in (replace or {}):
+                column, values = replace[table]
+                entries.append({"table": table, "mode": "replace", "segment": self._write_segment(table, df, [column]),
+                                "partition_by": [column], "column": column, "values": sorted(set(values)),
+                                "schema": df.schema.json()})
+                continue
             table_mode = (modes or {}).get(table, mode)
             if table_mode not in ("overwrite", "append"):
                 raise ValueError("mode must be 'overwrite' or 'append'")
@@ -161,6 +168,12 @@ class Warehouse:
                     found = [] if e["mode"] == "drop" else [e] if e["mode"] == "overwrite" else found + [e]
         return found
 
+    def replace_partitions(self, table: str, df: DataFrame, column: str, values: list, tag: str | None = None,
+                           info: dict | None = None) -> int:
+        """Atomically replace the rows of ``table`` whose ``column`` is in ``values`` by
+        ``df`` (written partitioned by ``column``); rows of other values keep their files."""
+        return self.write_many({table: df}, tag=tag, info=info, replace={table: (column, values)})
+
     def segments(self, table: str) -> list[str]:
         return [e["segment"] for e in self._entries(table)]
 
@@ -175,8 +188,14 @@ class Warehouse:
         if not entries:
             raise KeyError(f"table {table!r} has no committed contents in {self.root}")
         # The schema recorded at commit time spares a footer-reading job per read.
-        frames = [self.spark.read.schema(StructType.fromJson(json.loads(e["schema"]))).parquet(e["segment"])
-                  for e in entries]
+        frames = []
+        for i, e in enumerate(entries):
+            frame = self.spark.read.schema(StructType.fromJson(json.loads(e["schema"]))).parquet(e["segment"])
+            # Partitions replaced by a later commit are pruned from this segment.
+            for later in entries[i + 1:]:
+                if later["mode"] == "replace":
+                    frame = frame.where(~F.col(later["column"]).isin(later["values"]))
+            frames.append(frame)
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)

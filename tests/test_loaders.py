@@ -119,3 +119,19 @@ def test_catalog_operations(spark, tmp_path):
     (tmp_path / "a" / "part1.json").write_text("{}\n{}\n")
     found = {(r.path.rsplit("/", 1)[-1], r.bytes) for r in file_inventory(spark, str(tmp_path / "a") + "/").collect()}
     assert found == {("part0.json", 3), ("part1.json", 6)}
+
+
+def test_partition_replacement_keeps_other_partitions(spark):
+    from starforge.operators.merge import BUCKET, upsert_by_key
+
+    wh = Warehouse(spark, new_workspace(spark, "test-replace"))
+    base = spark.createDataFrame([(i, f"v{i}") for i in range(20)], "k int, v string")
+    upsert_by_key(wh, "t", base, ["k"], buckets=4)
+    first = {r.k: r[BUCKET] for r in wh.read("t").collect()}
+    upsert_by_key(wh, "t", spark.createDataFrame([(3, "new"), (99, "added")], "k int, v string"), ["k"], buckets=4)
+    got = {r.k: r.v for r in wh.read("t").collect()}
+    assert got == {**{i: f"v{i}" for i in range(20)}, 3: "new", 99: "added"}
+    now = {r.k: r[BUCKET] for r in wh.read("t").collect()}
+    last = wh.log()[-1].entries[0]
+    assert last["mode"] == "replace" and set(last["values"]) == {now[3], now[99]}
+    assert len(set(first.values())) > len(last["values"]), "some buckets must be left untouched"
