@@ -27,6 +27,17 @@ def load_log_events_from_files(spark: SparkSession, prefix: str, path_map: DataF
     return wh.read("staging_events")
 
 
+def load_staging(wh: Warehouse, log_prefix: str, path_map: DataFrame, song_prefix: str,
+                 mode: str = "overwrite") -> None:
+    """Stage raw files: every JSON log file under ``log_prefix`` through the path map,
+    then every song JSON file under ``song_prefix`` by field name. Each load is strict
+    (a bad record fails it) and each table is replaced only when its load completes."""
+    spark = wh.spark
+    log_lines.load_log_lines(wh, log_lines.read_text_lines(spark, log_prefix), log_lines.read_path_map(path_map),
+                             mode=mode)
+    song_files.stage_song_records(wh, song_files.read_song_files(spark, song_prefix).drop("src_file"), mode=mode)
+
+
 def quarantine_load(spark: SparkSession, source_dir: str, name: str) -> Warehouse:
     wh = Warehouse(spark, new_workspace(spark, name))
     log_lines.load_log_lines_quarantine(wh, _lines(spark, source_dir), _paths(spark, source_dir))

@@ -135,3 +135,23 @@ def test_partition_replacement_keeps_other_partitions(spark):
     last = wh.log()[-1].entries[0]
     assert last["mode"] == "replace" and set(last["values"]) == {now[3], now[99]}
     assert len(set(first.values())) > len(last["values"]), "some buckets must be left untouched"
+
+
+def test_staging_load_from_files(spark, tmp_path):
+    from starforge.plans.loads import load_staging
+
+    # Invented log and song files for the test.
+    logs = tmp_path / "log_data" / "2018" / "11"
+    logs.mkdir(parents=True)
+    (logs / "2018-11-01-events.json").write_text('{"userId": "5", "page": "NextSong", "ts": 1541030400000}\n'
+                                                  '{"userId": "", "page": "Home", "ts": 1.5410304E12}\n')
+    songs = tmp_path / "song_data" / "A" / "B"
+    songs.mkdir(parents=True)
+    (songs / "TRAB1.json").write_text('{"song_id": "S1", "title": "T", "artist_id": "A1", "year": 0, '
+                                      '"duration": 10.5, "num_songs": 1, "extra": true}\n')
+    paths = spark.createDataFrame(list(enumerate(PATHS, start=1)), "position int, path string")
+    wh = Warehouse(spark, new_workspace(spark, "test-staging"))
+    load_staging(wh, str(tmp_path / "log_data"), paths, str(tmp_path / "song_data"))
+    assert sorted(((r.user_id or 0, r.page, r.ts) for r in wh.read("staging_events").collect())) == [
+        (0, "Home", 1541030400000), (5, "NextSong", 1541030400000)]
+    assert [(r.song_id, r.year, r.duration) for r in wh.read("staging_songs").collect()] == [("S1", 0, 10.5)]
