@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from starforge.config import new_workspace
-from starforge.functions import epoch_ms_to_timestamp, weekday_sunday0, whole_seconds
+from starforge.functions import weekday_sunday0, whole_seconds
 from starforge.functions.numbers import ROUNDINGS
 from starforge.operators import broadcast_if_small, first_per_key, with_dense_ids
 from starforge.operators.ranking import rank_desc
