@@ -16,6 +16,15 @@ from starforge.store import Warehouse
 
 
 # -- which songs are users listening to ------------------------------------------------------
+TOP_SONGS_BY_PLAYS_SQL = star.STAR_SQL_CTES + """,
+t AS (SELECT song_id, COUNT(*) AS plays, COUNT(DISTINCT user_id) AS listeners FROM songplays
+      WHERE song_id IS NOT NULL GROUP BY song_id)
+SELECT t.song_id, s.title, a.name AS artist_name, t.plays, t.listeners,
+       CAST(RANK() OVER (ORDER BY t.plays DESC) AS INT) AS rank
+FROM t LEFT JOIN songs s USING (song_id) LEFT JOIN artists a ON a.artist_id = s.artist_id
+"""
+
+
 def top_songs_by_plays(songplays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     per_song = songplays.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(
         F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners"))
@@ -30,6 +39,14 @@ def top_songs_by_plays_job(spark, source_dir):
     return top_songs_by_plays(wh.read("songplays"), wh.read("songs"), wh.read("artists"))
 
 
+TOP_ARTISTS_BY_PLAYS_SQL = star.STAR_SQL_CTES + """,
+t AS (SELECT artist_id, COUNT(*) AS plays, COUNT(DISTINCT user_id) AS listeners, COUNT(DISTINCT song_id) AS songs
+      FROM songplays WHERE artist_id IS NOT NULL GROUP BY artist_id)
+SELECT t.artist_id, a.name, t.plays, t.listeners, t.songs, CAST(RANK() OVER (ORDER BY t.plays DESC) AS INT) AS rank
+FROM t LEFT JOIN artists a USING (artist_id)
+"""
+
+
 def top_artists_by_plays(songplays: DataFrame, artists: DataFrame) -> DataFrame:
     per_artist = songplays.where(F.col("artist_id").isNotNull()).groupBy("artist_id").agg(
         F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners"),
@@ -106,6 +123,18 @@ def audit_primary_keys_job(spark, source_dir):
                               read_source(spark, source_dir, "log_events"))
 
 
+AUDIT_FOREIGN_KEYS_SQL = star.STAR_SQL_CTES + """
+SELECT 'songplays.user_id' AS child, CAST(user_id AS VARCHAR) AS key_value, COUNT(*) AS rows FROM songplays
+  WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM users) GROUP BY user_id
+UNION ALL SELECT 'songplays.song_id', song_id, COUNT(*) FROM songplays
+  WHERE song_id IS NOT NULL AND song_id NOT IN (SELECT song_id FROM songs) GROUP BY song_id
+UNION ALL SELECT 'songplays.artist_id', artist_id, COUNT(*) FROM songplays
+  WHERE artist_id IS NOT NULL AND artist_id NOT IN (SELECT artist_id FROM artists) GROUP BY artist_id
+UNION ALL SELECT 'songs.artist_id', artist_id, COUNT(*) FROM songs
+  WHERE artist_id IS NOT NULL AND artist_id NOT IN (SELECT artist_id FROM artists) GROUP BY artist_id
+"""
+
+
 FOREIGN_KEYS = [
     ("songplays", "user_id", "users", "user_id"),
     ("songplays", "song_id", "songs", "song_id"),
@@ -134,12 +163,22 @@ def audit_foreign_keys_job(spark, source_dir):
     return audit_foreign_keys({t: wh.read(t) for t in ("songplays", "users", "songs", "artists")})
 
 
+USERS_DROPPED_BY_LATEST_EVENT_SQL = """
+WITH l AS (SELECT user_id, page, ts FROM log_events WHERE user_id IS NOT NULL
+           QUALIFY ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY ts DESC NULLS FIRST, src_file, src_line) = 1),
+p AS (SELECT user_id, COUNT(*) AS plays FROM log_events WHERE page = 'NextSong' AND user_id IS NOT NULL GROUP BY 1),
+m AS (SELECT user_id, MAX(ts) AS latest_ts FROM log_events WHERE user_id IS NOT NULL GROUP BY 1)
+SELECT CAST(l.user_id AS INTEGER) AS user_id, p.plays, m.latest_ts, l.page AS latest_page
+FROM l JOIN p USING (user_id) JOIN m USING (user_id) WHERE l.page <> 'NextSong'
+"""
+
+
 def users_dropped_by_latest_event(log_events: DataFrame) -> DataFrame:
     """Users with plays whose latest event (the one the users dimension ranks first) is
     not a play. One aggregate per user gives the chosen latest event, the play count
     and the latest ts, combined map-side before the shuffle."""
     staged = star.staging_events_from_log(log_events).where(F.col("user_id").isNotNull())
-    order = F.struct(F.col("ts").isNotNull(), -F.col("ts"))
+    order = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(star.latest_first_order(staged))])
     per_user = staged.groupBy("user_id").agg(
         F.min_by("page", order).alias("latest_page"), F.count(F.when(star.is_play(), 1)).alias("plays"),
         F.max("ts").alias("latest_ts"))
@@ -159,6 +198,21 @@ def _chosen_song_records(song_records: DataFrame) -> DataFrame:
                          ["title", "artist_id", "year", "duration"])
 
 
+MATCH_COUNTS_BY_ROUNDING_SQL = " UNION ALL ".join(f"""
+SELECT * FROM (
+  WITH chosen AS (SELECT song_id, title, artist_id, duration FROM song_records WHERE song_id IS NOT NULL
+                  QUALIFY ROW_NUMBER() OVER (PARTITION BY song_id ORDER BY year ASC NULLS LAST, src_file) = 1),
+  arts AS (SELECT DISTINCT artist_id FROM song_records WHERE artist_id IS NOT NULL),
+  cat AS (SELECT c.title, CAST({rule.format(x="c.duration")} AS INTEGER) AS d, c.song_id
+          FROM chosen c JOIN arts USING (artist_id)),
+  p AS (SELECT *, ROW_NUMBER() OVER () AS pid FROM log_events WHERE page = 'NextSong'),
+  f AS (SELECT p.pid, cat.song_id FROM p LEFT JOIN cat
+        ON cat.title = p.song AND cat.d = CAST({rule.format(x="p.length")} AS INTEGER))
+  SELECT '{name}' AS rounding, COUNT(DISTINCT pid) AS plays, COUNT(song_id) AS matched_rows,
+         COUNT(DISTINCT pid) FILTER (WHERE song_id IS NOT NULL) AS matched_plays FROM f)"""
+    for name, rule in (("half_even", "{x}"), ("half_up", "round({x})"), ("truncate", "trunc({x})")))
+
+
 def match_counts_by_rounding(log_events: DataFrame, song_records: DataFrame) -> DataFrame:
     """Plays, matched fact rows and matched plays under each duration rounding rule.
 
@@ -188,6 +242,15 @@ def match_counts_by_rounding_job(spark, source_dir):
                                     read_source(spark, source_dir, "song_records"))
 
 
+AMBIGUOUS_SONG_MATCHES_SQL = star.STAR_SQL_CTES + """,
+k AS (SELECT title, duration, COUNT(*) AS n FROM songs GROUP BY 1, 2 HAVING COUNT(*) >= 2),
+p AS (SELECT song, CAST(length AS INTEGER) AS d, COUNT(*) AS plays FROM log_events
+      WHERE page = 'NextSong' AND length IS NOT NULL GROUP BY 1, 2)
+SELECT k.title, k.duration, k.n AS songs, COALESCE(p.plays, 0) AS plays, k.n * COALESCE(p.plays, 0) AS fact_rows
+FROM k LEFT JOIN p ON p.song = k.title AND p.d = k.duration
+"""
+
+
 def ambiguous_song_matches(songs: DataFrame, log_events: DataFrame) -> DataFrame:
     """(title, duration) pairs held by several songs, with the plays that fan out over them.
 

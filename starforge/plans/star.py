@@ -51,6 +51,34 @@ def earliest_year_order(df: DataFrame):
 
 
 # -- dimensions ------------------------------------------------------------------------
+# The dimensions in DuckDB SQL over the input tables, with the same tie-breaks.
+BUILD_DIM_ARTISTS_SQL = """
+SELECT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude,
+       artist_longitude AS longitude
+FROM song_records WHERE artist_id IS NOT NULL
+QUALIFY ROW_NUMBER() OVER (PARTITION BY artist_id ORDER BY year ASC NULLS LAST, src_file) = 1
+"""
+
+BUILD_DIM_SONGS_SQL = """
+SELECT song_id, title, artist_id, year, CAST(duration AS INTEGER) AS duration
+FROM song_records WHERE song_id IS NOT NULL
+QUALIFY ROW_NUMBER() OVER (PARTITION BY song_id ORDER BY year ASC NULLS LAST, src_file) = 1
+"""
+
+BUILD_DIM_USERS_SQL = """
+SELECT CAST(user_id AS INTEGER) AS user_id, first_name, last_name, gender, level FROM (
+  SELECT * FROM log_events WHERE user_id IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY ts DESC NULLS FIRST, src_file, src_line) = 1)
+WHERE page = 'NextSong'
+"""
+
+BUILD_DIM_USERS_FROM_PLAYS_SQL = """
+SELECT CAST(user_id AS INTEGER) AS user_id, first_name, last_name, gender, level
+FROM log_events WHERE user_id IS NOT NULL AND page = 'NextSong'
+QUALIFY ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY ts DESC NULLS FIRST, src_file, src_line) = 1
+"""
+
+
 def build_dim_artists(staging_songs: DataFrame) -> DataFrame:
     """One row per non-NULL artist_id, taken from its lowest-year record."""
     src = staging_songs.where(F.col("artist_id").isNotNull())
@@ -70,15 +98,20 @@ def build_dim_songs(staging_songs: DataFrame, rounding: str = "half_even") -> Da
                          whole_seconds("duration", rounding).alias("duration"))
 
 
+def latest_first_order(df: DataFrame) -> list:
+    """Sort order putting a user's latest event first (greatest ts, NULL ts latest); ties
+    on ts go to the earliest source line, so every job chooses the same row."""
+    order = [F.col("ts").isNotNull(), -F.col("ts")]
+    return order + [F.col(tie) for tie in ("src_file", "src_line", "staging_events_id") if tie in df.columns]
+
+
 def latest_event_per_user(staging_events: DataFrame, plays_only: bool = False) -> DataFrame:
-    """Each user's latest event (greatest ts, NULL ts latest): user_id, ts, page and details."""
+    """Each user's latest event: user_id, ts, page and details."""
     src = staging_events.where(F.col("user_id").isNotNull())
     if plays_only:
         src = src.where(is_play())
-    order = [F.col("ts").isNotNull(), -F.col("ts")]
-    # Ties on ts go to the earliest source line, so every job chooses the same row.
-    order += [F.col(tie) for tie in ("src_file", "src_line", "staging_events_id") if tie in src.columns]
-    return first_per_key(src, ["user_id"], order, ["ts", "page", "first_name", "last_name", "gender", "level"])
+    return first_per_key(src, ["user_id"], latest_first_order(src),
+                         ["ts", "page", "first_name", "last_name", "gender", "level"])
 
 
 def users_from_latest(latest: DataFrame) -> DataFrame:
@@ -112,6 +145,20 @@ def build_dim_time(staging_events: DataFrame) -> DataFrame:
     return time_rows(staging_events.select("ts").where(F.col("ts").isNotNull()).distinct())
 
 
+# The star tables as DuckDB common table expressions over the input tables (fact ids aside).
+STAR_SQL_CTES = f"""
+WITH songs AS ({BUILD_DIM_SONGS_SQL}),
+artists AS ({BUILD_DIM_ARTISTS_SQL}),
+users AS ({BUILD_DIM_USERS_SQL}),
+catalogue AS (SELECT s.title, s.duration, s.song_id, s.artist_id FROM songs s JOIN artists a USING (artist_id)),
+songplays AS (
+  SELECT make_timestamp(p.ts * 1000) AS start_time, CAST(p.user_id AS INTEGER) AS user_id, p.level,
+         c.song_id, c.artist_id, CAST(p.session_id AS INTEGER) AS session_id, p.location, p.user_agent
+  FROM (SELECT * FROM log_events WHERE page = 'NextSong') p
+  LEFT JOIN catalogue c ON c.title = p.song AND c.duration = CAST(p.length AS INTEGER))
+"""
+
+
 # -- fact ------------------------------------------------------------------------------
 def song_catalogue(songs: DataFrame, artists: DataFrame) -> DataFrame:
     """Songs whose artist is in ``artists``: the lookup side of the fact.
