@@ -140,6 +140,26 @@ def star_warehouse(spark: SparkSession, source_dir: str, name: str = "star",
     return wh
 
 
+RUN_STAR_ETL_SQL = star.STAR_SQL_CTES + """
+SELECT 'staging_events' AS table_name, COUNT(*) AS rows FROM log_events
+UNION ALL SELECT 'staging_songs', COUNT(*) FROM song_records
+UNION ALL SELECT 'artists', COUNT(*) FROM artists
+UNION ALL SELECT 'users', COUNT(*) FROM users
+UNION ALL SELECT 'songs', COUNT(*) FROM songs
+UNION ALL SELECT 'time', COUNT(*) FROM time
+UNION ALL SELECT 'songplays', COUNT(*) FROM songplays
+"""
+
+RERUN_STAR_ETL_APPEND_SQL = f"""
+WITH counts AS ({RUN_STAR_ETL_SQL}),
+fact AS ({star.STAR_SQL_CTES} SELECT COUNT(song_id) AS matched, COUNT(*) - COUNT(song_id) AS unmatched FROM songplays)
+SELECT table_name, rows AS rows_first,
+       CASE WHEN table_name = 'songplays' THEN rows + 8 * fact.matched + 2 * fact.unmatched ELSE 2 * rows END
+         AS rows_second
+FROM counts, fact
+"""
+
+
 def run_star_etl_job(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, new_workspace(spark, "run_star_etl"))
     log_events, song_records = _inputs(spark, source_dir)

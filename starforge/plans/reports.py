@@ -98,6 +98,20 @@ def _key_report(df: DataFrame, table: str, keys: list[str], text=None) -> DataFr
     return flagged.select(F.lit(table).alias("table_name"), shown.alias("key_value"), "rows")
 
 
+AUDIT_PRIMARY_KEYS_SQL = star.STAR_SQL_CTES + """
+SELECT 'song_records' AS table_name, song_id AS key_value, COUNT(*) AS rows FROM song_records GROUP BY song_id
+  HAVING COUNT(*) > 1 OR song_id IS NULL
+UNION ALL SELECT 'log_events', src_file || ':' || CAST(src_line AS VARCHAR), COUNT(*) FROM log_events
+  GROUP BY src_file, src_line HAVING COUNT(*) > 1 OR src_file IS NULL OR src_line IS NULL
+UNION ALL SELECT 'artists', artist_id, COUNT(*) FROM artists GROUP BY artist_id HAVING COUNT(*) > 1 OR artist_id IS NULL
+UNION ALL SELECT 'users', CAST(user_id AS VARCHAR), COUNT(*) FROM users GROUP BY user_id
+  HAVING COUNT(*) > 1 OR user_id IS NULL
+UNION ALL SELECT 'songs', song_id, COUNT(*) FROM songs GROUP BY song_id HAVING COUNT(*) > 1 OR song_id IS NULL
+UNION ALL SELECT 'time', strftime(start_time, '%Y-%m-%d %H:%M:%S.%g'), COUNT(*) FROM time GROUP BY start_time
+  HAVING COUNT(*) > 1 OR start_time IS NULL
+"""
+
+
 def audit_primary_keys(tables: dict[str, DataFrame], song_records: DataFrame, log_events: DataFrame) -> DataFrame:
     """NULL or repeated key values of the star tables and of the raw song and log keys."""
     reports = [
@@ -295,6 +309,13 @@ def unmatched_play_titles_job(spark, source_dir):
 
 
 # -- fact maintenance ---------------------------------------------------------------------------
+ASSIGN_SONGPLAY_IDS_SQL = star.STAR_SQL_CTES + """
+SELECT ROW_NUMBER() OVER (ORDER BY src_file, src_line, song_id NULLS FIRST) AS songplay_id,
+       src_file, src_line, song_id
+FROM songplays
+"""
+
+
 def assign_songplay_ids(fact: DataFrame) -> DataFrame:
     """Dense 1..N ids ordered by source line then song_id (NULL first), repeatable."""
     order = [F.col("src_file").asc(), F.col("src_line").asc(), F.col("song_id").asc_nulls_first()]
@@ -312,6 +333,12 @@ def assign_songplay_ids_job(spark, source_dir):
     return wh.read("songplays").select("songplay_id", "src_file", "src_line", "song_id")
 
 
+PARTITION_SONGPLAYS_BY_MONTH_SQL = star.STAR_SQL_CTES + """
+SELECT CAST(year(start_time) AS INT) AS year, CAST(month(start_time) AS INT) AS month, COUNT(*) AS rows
+FROM songplays GROUP BY 1, 2
+"""
+
+
 def partition_songplays_by_month_job(spark, source_dir):
     """Write the fact partitioned by (year, month) of start_time; rows per partition."""
     wh = Warehouse(spark, new_workspace(spark, "partition_songplays_by_month"))

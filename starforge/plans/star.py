@@ -150,10 +150,12 @@ STAR_SQL_CTES = f"""
 WITH songs AS ({BUILD_DIM_SONGS_SQL}),
 artists AS ({BUILD_DIM_ARTISTS_SQL}),
 users AS ({BUILD_DIM_USERS_SQL}),
+time AS ({BUILD_DIM_TIME_SQL}),
 catalogue AS (SELECT s.title, s.duration, s.song_id, s.artist_id FROM songs s JOIN artists a USING (artist_id)),
 songplays AS (
   SELECT make_timestamp(p.ts * 1000) AS start_time, CAST(p.user_id AS INTEGER) AS user_id, p.level,
-         c.song_id, c.artist_id, CAST(p.session_id AS INTEGER) AS session_id, p.location, p.user_agent
+         c.song_id, c.artist_id, CAST(p.session_id AS INTEGER) AS session_id, p.location, p.user_agent,
+         p.src_file, p.src_line
   FROM (SELECT * FROM log_events WHERE page = 'NextSong') p
   LEFT JOIN catalogue c ON c.title = p.song AND c.duration = CAST(p.length AS INTEGER))
 """
