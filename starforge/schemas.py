@@ -44,25 +44,42 @@ TICKET_COLUMNS = [
 TICKET_WIDTHS = {"seat_section": 15, "seat_row": 10, "seat": 10}
 
 
-def struct(columns) -> StructType:
-    return StructType([StructField(n, t, True) for n, t in columns])
+def struct(columns, widths: dict[str, int] | None = None, not_null: tuple[str, ...] = ()) -> StructType:
+    """A schema whose fields carry the declared rules as metadata: ``max_bytes`` (a
+    VARCHAR width in UTF-8 bytes) and ``not_null``. Writes through the warehouse's
+    positional insert enforce them."""
+    fields = []
+    for n, t in columns:
+        meta = {}
+        if widths and n in widths:
+            meta["max_bytes"] = widths[n]
+        if n in not_null:
+            meta["not_null"] = True
+        fields.append(StructField(n, t, True, meta))
+    return StructType(fields)
 
 
-STAGING_EVENTS = struct([("staging_events_id", L)] + STAGING_EVENT_COLUMNS)
-STAGING_SONGS = struct([("staging_songs_id", L)] + STAGING_SONG_COLUMNS)
-TICKETS = struct(TICKET_COLUMNS)
+STAGING_EVENTS = struct([("staging_events_id", L)] + STAGING_EVENT_COLUMNS, STAGING_EVENT_WIDTHS)
+STAGING_SONGS = struct([("staging_songs_id", L)] + STAGING_SONG_COLUMNS, STAGING_SONG_WIDTHS)
+TICKETS = struct(TICKET_COLUMNS, TICKET_WIDTHS,
+                 not_null=tuple(n for n, _ in TICKET_COLUMNS if n != "ticketholder_id"))
 
+# Declared widths (bytes) and NOT NULL columns of the star tables; primary keys count as NOT NULL.
 SONGPLAYS = struct([
     ("songplay_id", L), ("start_time", TimestampNTZType()), ("user_id", I), ("level", S),
     ("song_id", S), ("artist_id", S), ("session_id", I), ("location", S), ("user_agent", S),
-])
-USERS = struct([("user_id", I), ("first_name", S), ("last_name", S), ("gender", S), ("level", S)])
-SONGS = struct([("song_id", S), ("title", S), ("artist_id", S), ("year", I), ("duration", I)])
-ARTISTS = struct([("artist_id", S), ("name", S), ("location", S), ("latitude", D), ("longitude", D)])
+], {"level": 256, "song_id": 100, "artist_id": 100, "location": 256, "user_agent": 256},
+    not_null=("songplay_id", "user_id"))
+USERS = struct([("user_id", I), ("first_name", S), ("last_name", S), ("gender", S), ("level", S)],
+               {"first_name": 256, "last_name": 256, "gender": 256, "level": 256}, not_null=("user_id",))
+SONGS = struct([("song_id", S), ("title", S), ("artist_id", S), ("year", I), ("duration", I)],
+               {"song_id": 100, "title": 255, "artist_id": 100}, not_null=("song_id", "artist_id"))
+ARTISTS = struct([("artist_id", S), ("name", S), ("location", S), ("latitude", D), ("longitude", D)],
+                 {"artist_id": 100, "name": 255, "location": 255}, not_null=("artist_id",))
 TIME = struct([
     ("start_time", TimestampNTZType()), ("hour", I), ("day", I), ("week", I), ("month", I),
     ("year", I), ("weekday", I),
-])
+], not_null=("start_time",))
 
 # Declared primary keys of the star tables.
 PRIMARY_KEYS = {

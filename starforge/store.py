@@ -138,8 +138,19 @@ class Warehouse:
         if len(names) != len(df.columns):
             raise ValueError(f"{len(df.columns)} values for {len(names)} columns of {table}")
         renamed = df.toDF(*names)
-        typed = [(renamed[f.name] if f.name in names else F.lit(None)).cast(f.dataType).alias(f.name)
-                 for f in target.fields]
+        typed = []
+        for f in target.fields:
+            value = (renamed[f.name] if f.name in names else F.lit(None)).cast(f.dataType)
+            rules = []
+            if f.metadata.get("not_null"):
+                rules.append((value.isNull(), f"{table}.{f.name} must not be NULL"))
+            if "max_bytes" in f.metadata:
+                rules.append((F.octet_length(value) > f.metadata["max_bytes"],
+                              f"{table}.{f.name} is wider than {f.metadata['max_bytes']} bytes"))
+            # Declared rules are checked inside the write's tasks: a breaking row fails it.
+            for bad, message in rules:
+                value = F.when(bad, F.raise_error(F.lit(message))).otherwise(value)
+            typed.append(value.alias(f.name, metadata=f.metadata))
         return self.write(table, renamed.select(*typed), mode="append")
 
     def schema(self, table: str) -> StructType:
@@ -149,11 +160,14 @@ class Warehouse:
         return StructType.fromJson(json.loads(entries[-1]["schema"]))
 
     def describe(self) -> DataFrame:
-        """(table_name, position, column_name, data_type, nullable) of every table."""
-        rows = [(t, i + 1, f.name, f.dataType.simpleString(), f.nullable)
+        """(table_name, position, column_name, data_type, max_bytes, not_null) of every
+        table, the declared width and NOT NULL rule coming from the field metadata."""
+        rows = [(t, i + 1, f.name, f.dataType.simpleString(), f.metadata.get("max_bytes"),
+                 bool(f.metadata.get("not_null", False)))
                 for t in self.tables() for i, f in enumerate(self.schema(t).fields)]
         return self.spark.createDataFrame(
-            rows, "table_name string, position int, column_name string, data_type string, nullable boolean")
+            rows, "table_name string, position int, column_name string, data_type string, max_bytes int, "
+                  "not_null boolean")
 
     def record(self, tag: str, info: dict) -> int:
         """Publish a commit that names no data, only a tag and information."""

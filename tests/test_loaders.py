@@ -110,8 +110,15 @@ def test_catalog_operations(spark, tmp_path):
     wh.insert("users", spark.createDataFrame([("7", "Ann", "F")], "a string, b string, c string"),
               ["user_id", "first_name", "gender"])
     assert [tuple(r) for r in wh.read("users").collect()] == [(7, "Ann", None, "F", None)]
-    described = {(r.table_name, r.position): r.column_name for r in wh.describe().collect()}
-    assert described[("songplays", 1)] == "songplay_id" and described[("time", 7)] == "weekday"
+    described = {(r.table_name, r.position): r for r in wh.describe().collect()}
+    assert described[("songplays", 1)].column_name == "songplay_id" and described[("time", 7)].column_name == "weekday"
+    assert described[("songplays", 3)].not_null and described[("songs", 2)].max_bytes == 255
+    with pytest.raises(Exception, match="must not be NULL"):
+        wh.insert("users", spark.createDataFrame([(None, "Bo")], "a int, b string"), ["user_id", "first_name"])
+    with pytest.raises(Exception, match="wider than 255 bytes"):
+        wh.insert("songs", spark.createDataFrame([("s", "\u00e9" * 128, "a")], "a string, b string, c string"),
+                  ["song_id", "title", "artist_id"])
+    assert wh.count("users") == 1 and wh.count("songs") == 0
     assert wh.drop("users") and not wh.exists("users") and not wh.drop("users")
     assert wh.create("users", wh.schema("artists")) and wh.count("users") == 0
     (tmp_path / "a" / "b").mkdir(parents=True)
