@@ -1,4 +1,4 @@
-"""Brute-force versions and laws for queries without a reference SQL statement."""
+"""Brute-force versions and laws for queries without a SQL oracle."""
 
 import json
 
