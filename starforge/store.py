@@ -62,22 +62,27 @@ class Warehouse:
     def tagged(self, prefix: str) -> list[Commit]:
         return [c for c in self.log() if c.tag and c.tag.startswith(prefix)]
 
-    def _commit(self, entries: list[dict], tag: str | None, info: dict | None, attempts: int = 5) -> int:
-        """Publish ``entries`` as the next version. The log is re-read only when another
-        writer took that version first (the write below refuses an existing version)."""
+    def _commit(self, entries: list[dict], tag: str | None, info: dict | None, attempts: int = 20) -> int:
+        """Publish ``entries`` as the next free version.
+
+        The write refuses an existing version folder, so two writers never publish the
+        same version. A taken version (another writer's commit, or the empty folder of a
+        commit that died while being written) is skipped; readers ignore such gaps.
+        """
+        log = self.log()
+        version = (log[-1].version + 1) if log else 1
         for _ in range(attempts):
-            log = self.log()
-            version = (log[-1].version + 1) if log else 1
             record = json.dumps({"version": version, "tag": tag, "entries": entries, "info": info or {}})
             try:
                 (self.spark.createDataFrame([(record,)], "value string").coalesce(1)
                  .write.mode("errorifexists").text(f"{self.root}/_log/{version:010d}"))
             except AnalysisException:
-                self.log(refresh=True)
+                log = self.log(refresh=True)
                 if tag is not None and self.has_tag(tag):
                     raise RuntimeError(f"commit {tag!r} was already published by another writer")
+                version = max(version, (log[-1].version if log else 0)) + 1
                 continue
-            self._log = log + [Commit(version, tag, entries, info or {})]
+            self._log = sorted(self.log() + [Commit(version, tag, entries, info or {})], key=lambda c: c.version)
             return version
         raise RuntimeError(f"could not publish a commit to {self.root} after {attempts} attempts")
 

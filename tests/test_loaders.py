@@ -162,3 +162,13 @@ def test_staging_load_from_files(spark, tmp_path):
     assert sorted(((r.user_id or 0, r.page, r.ts) for r in wh.read("staging_events").collect())) == [
         (0, "Home", 1541030400000), (5, "NextSong", 1541030400000)]
     assert [(r.song_id, r.year, r.duration) for r in wh.read("staging_songs").collect()] == [("S1", 0, 10.5)]
+
+
+def test_commit_skips_a_version_left_empty_by_a_failed_commit(spark):
+    wh = Warehouse(spark, new_workspace(spark, "test-gap"))
+    wh.write("t", spark.range(2))
+    # A commit that died while being written leaves its version folder without a record.
+    spark.range(0).selectExpr("CAST(id AS STRING) AS value").write.text(f"{wh.root}/_log/{2:010d}")
+    fresh = Warehouse(spark, wh.root)
+    assert fresh.write("t", spark.range(3), mode="append") == 3
+    assert Warehouse(spark, wh.root).count("t") == 5
