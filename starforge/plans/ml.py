@@ -16,29 +16,47 @@ from starforge.sources.tables import read_source
 
 
 # -- recommendations -------------------------------------------------------------------------
+def _top_unplayed(recs: DataFrame, played: DataFrame, top: int) -> DataFrame:
+    flat = recs.select("user", F.explode("recommendations").alias("r")).select(
+        "user", "r.item", F.col("r.rating").alias("score"))
+    unplayed = flat.join(played, ["user", "item"], "left_anti")
+    ranked = unplayed.withColumn("rank", F.row_number().over(
+        Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))))
+    return ranked.where(F.col("rank") <= top)
+
+
 def recommend_songs(songplays: DataFrame, top: int = 10, rank: int = 16, max_iter: int = 10,
-                    reg: float = 0.1, alpha: float = 2.0, candidates: int = 50, seed: int = 7) -> DataFrame:
+                    reg: float = 0.1, alpha: float = 2.0, seed: int = 7) -> DataFrame:
     """Top ``top`` unplayed catalogue songs per user by implicit-feedback ALS over play counts.
 
-    Song ids are numbered densely on the cluster (no driver-side label index). ALS
-    gives ``candidates`` scored songs per user; already-played songs are removed by an
-    anti join and the best ``top`` remain.
+    A user's best ``top`` unplayed songs are always among their best ``top + played``
+    songs, so no candidate cap can lose one: a first pass asks every user for ``top``
+    plus the 95th-percentile number of played songs, and users left short (who played
+    more) get a second pass sized by their own play counts. Song ids are numbered
+    densely on the cluster (no driver-side label index).
     """
     counts = (songplays.where(F.col("song_id").isNotNull() & F.col("user_id").isNotNull())
               .groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays")))
     song_ids = with_dense_ids(counts.select("song_id").distinct(), "item", [F.col("song_id")])
     song_ids = song_ids.withColumn("item", F.col("item").cast("int"))
     ratings = counts.join(song_ids, "song_id").select(F.col("user_id").cast("int").alias("user"), "item", "plays")
+    ratings = ratings.checkpoint(eager=True)
     als = ALS(userCol="user", itemCol="item", ratingCol="plays", implicitPrefs=True, rank=rank, maxIter=max_iter,
               regParam=reg, alpha=alpha, coldStartStrategy="drop", seed=seed, checkpointInterval=5)
     model = als.fit(ratings)
-    recs = model.recommendForAllUsers(candidates).select(
-        "user", F.explode("recommendations").alias("r")).select("user", "r.item", F.col("r.rating").alias("score"))
-    unplayed = recs.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
-    ranked = unplayed.withColumn("rank", F.row_number().over(
-        Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))))
-    return (ranked.where(F.col("rank") <= top).join(song_ids, "item")
-            .select(F.col("user").alias("user_id"), "song_id", F.col("score").cast("double").alias("score"), "rank"))
+    played = ratings.select("user", "item")
+    per_user = played.groupBy("user").agg(F.count(F.lit(1)).alias("n_played"))
+    first_n = top + int(per_user.agg(F.percentile_approx("n_played", 0.95)).first()[0] or 0)
+    first = _top_unplayed(model.recommendForAllUsers(first_n), played, top)
+    got = first.groupBy("user").agg(F.count(F.lit(1)).alias("n_got"))
+    short = (per_user.join(got, "user", "left").where(
+        (F.coalesce("n_got", F.lit(0)) < top) & (F.col("n_played") + top > first_n)).select("user"))
+    deepest = short.join(per_user, "user").agg(F.max("n_played")).first()[0]
+    if deepest is not None:
+        second = _top_unplayed(model.recommendForUserSubset(short, top + int(deepest)), played, top)
+        first = first.join(short, "user", "left_anti").unionByName(second)
+    return first.join(song_ids, "item").select(
+        F.col("user").alias("user_id"), "song_id", F.col("score").cast("double").alias("score"), "rank")
 
 
 def recommend_songs_for_users_job(spark, source_dir):

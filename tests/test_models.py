@@ -27,3 +27,15 @@ def test_recommendations_are_unplayed_catalogue_songs(spark, sf001):
     assert recs.join(wh.read("songs"), "song_id", "left_anti").isEmpty()
     per_user = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("top"))
     assert per_user.where((F.col("n") > 5) | (F.col("top") != F.col("n"))).isEmpty()
+
+
+def test_every_user_gets_enough_recommendations(spark, sf001):
+    wh = star_warehouse(spark, sf001, "test-recommend-depth")
+    plays = wh.read("songplays").where(F.col("song_id").isNotNull())
+    recs = ml.recommend_songs(plays, top=10)
+    catalogue = plays.select("song_id").distinct().count()
+    played = plays.groupBy("user_id").agg(F.countDistinct("song_id").alias("n"))
+    expected = played.select("user_id", F.least(F.lit(10), F.lit(catalogue) - F.col("n")).alias("want"))
+    got = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("got"))
+    short = expected.join(got, "user_id", "left").where(F.coalesce("got", F.lit(0)) < F.col("want"))
+    assert short.isEmpty()
