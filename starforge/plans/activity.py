@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from starforge.functions import epoch_ms_to_timestamp, utc_date, week_start, weekday_sunday0
-from starforge.plans.star import is_play
+from starforge.plans.star import is_play, latest_first_order
 from starforge.schemas import STAGING_EVENT_WIDTHS
 from starforge.sources.tables import read_source
 
@@ -128,16 +128,31 @@ def session_summary_job(spark, source_dir):
     return session_summary(_log(spark, source_dir))
 
 
+USER_LISTENING_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT ON (src_file, src_line) * FROM log_events WHERE user_id IS NOT NULL),
+cur AS (SELECT user_id, level FROM d
+        QUALIFY ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY ts DESC NULLS FIRST, src_file, src_line) = 1)
+SELECT user_id, COUNT(*) FILTER (WHERE page = 'NextSong') AS plays,
+       COUNT(DISTINCT song) FILTER (WHERE page = 'NextSong') AS songs, COUNT(DISTINCT session_id) AS sessions,
+       MIN(ts) FILTER (WHERE page = 'NextSong') AS first_play_ts, MAX(ts) FILTER (WHERE page = 'NextSong') AS last_play_ts,
+       ANY_VALUE(cur.level) AS current_level
+FROM d JOIN cur USING (user_id) GROUP BY user_id HAVING COUNT(*) FILTER (WHERE page = 'NextSong') > 0
+"""
+
+
 def user_listening_summary(log: DataFrame) -> DataFrame:
+    """Per user with plays: plays, distinct songs, sessions, first and last play, and the
+    level of the latest event (ties on ts go to the earliest source line)."""
     rows = one_copy_per_line(log).where(F.col("user_id").isNotNull())
     play = is_play()
+    latest = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(latest_first_order(rows))])
     out = rows.groupBy("user_id").agg(
         _count_if(play).alias("plays"),
         F.countDistinct(F.when(play, F.col("song"))).alias("songs"),
         F.countDistinct("session_id").alias("sessions"),
         F.min(F.when(play, F.col("ts"))).alias("first_play_ts"),
         F.max(F.when(play, F.col("ts"))).alias("last_play_ts"),
-        F.max_by("level", "ts").alias("current_level"))
+        F.min_by("level", latest).alias("current_level"))
     return out.where(F.col("plays") > 0)
 
 
