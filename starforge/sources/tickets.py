@@ -59,10 +59,11 @@ def _checked_fields(fields: Column, names: list[str]) -> tuple[list[Column], Col
     return typed, reason
 
 
-def parse_ticket_lines(lines: DataFrame, with_id: bool = True, line_col: str = "line") -> DataFrame:
-    """Input columns plus the typed ticket columns and ``reason`` (NULL for a good line)."""
+def parse_ticket_lines(lines: DataFrame, with_id: bool = True, line_col: str = "line", sep: str = ";") -> DataFrame:
+    """Input columns plus the typed ticket columns and ``reason`` (NULL for a good line).
+    Fields are split on the literal ``sep``, without quoting or trimming."""
     names = TICKET_NAMES if with_id else TICKET_NAMES[1:]
-    fields = F.split(F.col(line_col), ";", -1)
+    fields = F.split(F.col(line_col), "\\Q" + sep + "\\E", -1)
     typed, reason = _checked_fields(F.col("_f"), names)
     n = len(names)
     full_reason = F.when(F.size("_f") != n, F.lit(f"expected {n} fields")).otherwise(reason)

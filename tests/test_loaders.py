@@ -172,3 +172,16 @@ def test_commit_skips_a_version_left_empty_by_a_failed_commit(spark):
     fresh = Warehouse(spark, wh.root)
     assert fresh.write("t", spark.range(3), mode="append") == 3
     assert Warehouse(spark, wh.root).count("t") == 5
+
+
+def test_whole_file_documents_and_other_separators(spark, tmp_path):
+    from starforge.sources.log_lines import read_text_lines
+
+    # Invented files: one pretty-printed JSON document, and a ticket line split by '|'.
+    (tmp_path / "docs").mkdir()
+    (tmp_path / "docs" / "one.json").write_text('{\n  "userId": 3,\n  "page": "Home"\n}\n')
+    whole = read_text_lines(spark, str(tmp_path / "docs") + "/", whole_files=True)
+    out = log_lines.convert_log_lines(whole.withColumn("line_no", F.lit(1)), PATHS).collect()
+    assert len(out) == 1 and (out[0].user_id, out[0].page, out[0].reason) == (3, "Home", None)
+    piped = tickets.parse_ticket_lines(lines_df(spark, ["1|2|3|1|A|B|C||10.00"]), sep="|").collect()[0]
+    assert piped.reason is None and piped.ticketholder_id is None
