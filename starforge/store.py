@@ -33,24 +33,58 @@ class Commit:
 class Warehouse:
     """A folder of tables. ``root`` should sit in shared storage (see ``config.shared_root``)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, snapshot_digits: int = 3):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Commits are grouped in chunks of 10**snapshot_digits versions (the versions
+        # whose zero-padded names share all but the last ``snapshot_digits`` digits).
+        self.snapshot_digits = snapshot_digits
         self._log: list[Commit] | None = None
 
     # -- commit log ---------------------------------------------------------------
-    def _load_log(self) -> list[Commit]:
+    def _chunk(self, version: int) -> str:
+        return f"{version:010d}"[: 10 - self.snapshot_digits]
+
+    def _read_records(self, pattern: str) -> list[Commit]:
         try:
-            rows = self.spark.read.text(f"{self.root}/_log/*").collect()
+            rows = self.spark.read.text(pattern).collect()
         except AnalysisException:
             rows = []
         commits = []
         for r in rows:
             rec = json.loads(r.value)
             commits.append(Commit(rec["version"], rec.get("tag"), rec["entries"], rec.get("info", {})))
-        commits.sort(key=lambda c: c.version)
         return commits
 
+    def _snapshot_chunks(self) -> list[str]:
+        """Chunk names that have a snapshot, found by listing file names only."""
+        try:
+            paths = self.spark.read.format("binaryFile").load(f"{self.root}/_snapshot/*").select("path").collect()
+        except AnalysisException:
+            return []
+        return sorted({r.path.rstrip("/").split("/")[-2] for r in paths})
+
+    def _load_log(self) -> list[Commit]:
+        """The newest snapshot (every commit before its chunk) plus the commits of that
+        chunk, selected by name prefix, so opening a long-lived warehouse does not read
+        every commit ever made. A snapshot is written before the first commit of each
+        chunk, so no later chunk can hold commits."""
+        chunks = self._snapshot_chunks()
+        if not chunks:
+            commits = self._read_records(f"{self.root}/_log/*")
+        else:
+            commits = (self._read_records(f"{self.root}/_snapshot/{chunks[-1]}")
+                       + self._read_records(f"{self.root}/_log/{chunks[-1]}*"))
+        unique = {c.version: c for c in commits}
+        return [unique[v] for v in sorted(unique)]
+
+    def _write_snapshot(self, chunk: str, before: int) -> None:
+        """Store every commit below version ``before`` as the snapshot of ``chunk``."""
+        records = [json.dumps({"version": c.version, "tag": c.tag, "entries": c.entries, "info": c.info})
+                   for c in self.log(refresh=True) if c.version < before]
+        self.spark.createDataFrame([(r,) for r in records], "value string").coalesce(1).write.mode(
+            "overwrite").text(f"{self.root}/_snapshot/{chunk}")
+
     def log(self, refresh: bool = False) -> list[Commit]:
         if self._log is None or refresh:
             self._log = self._load_log()
@@ -73,6 +107,9 @@ class Warehouse:
         version = (log[-1].version + 1) if log else 1
         for _ in range(attempts):
             record = json.dumps({"version": version, "tag": tag, "entries": entries, "info": info or {}})
+            if log and self._chunk(version) != self._chunk(log[-1].version):
+                # First commit of a new chunk: snapshot everything before it first.
+                self._write_snapshot(self._chunk(version), version)
             try:
                 (self.spark.createDataFrame([(record,)], "value string").coalesce(1)
                  .write.mode("errorifexists").text(f"{self.root}/_log/{version:010d}"))

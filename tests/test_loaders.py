@@ -185,3 +185,13 @@ def test_whole_file_documents_and_other_separators(spark, tmp_path):
     assert len(out) == 1 and (out[0].user_id, out[0].page, out[0].reason) == (3, "Home", None)
     piped = tickets.parse_ticket_lines(lines_df(spark, ["1|2|3|1|A|B|C||10.00"]), sep="|").collect()[0]
     assert piped.reason is None and piped.ticketholder_id is None
+
+
+def test_commit_log_snapshots_keep_every_table(spark):
+    wh = Warehouse(spark, new_workspace(spark, "test-snapshot"), snapshot_digits=1)
+    for i in range(23):
+        wh.write("t", spark.range(i, i + 1), mode="append" if i else "overwrite", tag=f"step:{i}")
+    reopened = Warehouse(spark, wh.root, snapshot_digits=1)
+    assert sorted(r.id for r in reopened.read("t").collect()) == list(range(23))
+    assert reopened.has_tag("step:0") and reopened.has_tag("step:22")
+    assert reopened._snapshot_chunks() == ["000000001", "000000002"]  # the first chunk has nothing before it
