@@ -8,8 +8,7 @@ min-hash this tells reordered texts apart.
 
 Within a bucket every text is paired with the few texts whose sketches agree most with its
 own, and with a common one. That holds a large group together without all of its pairs.
-Further rounds pair texts of different classes only, with more partners each time, until a
-round finds no new link. Buckets beyond ``BLOCK`` texts are dealt into blocks that share the
+A second round pairs texts of different classes only, with more partners. Buckets beyond ``BLOCK`` texts are dealt into blocks that share the
 common text.
 
 Each pair is then verified by aligning the two word sequences within a band of diagonals.
@@ -40,9 +39,8 @@ from starforge.sources.tables import read_source
 RUN = 5
 SIMILARITY = 0.8
 BANDS = 12
-NEAREST = 3
-MORE_PARTNERS = 4  # times as many in each further round
-LEAST_AGREEMENT = 2  # bands; texts at the similarity agree on 8 of 12, and on fewer than 2 once in 10,000
+PARTNERS = (3, 8)  # of each text in a bucket, in the first and the second round
+LEAST_AGREEMENT = 3  # bands; texts at the similarity agree on 8 of 12, and on fewer than 3 once in 1,000
 BLOCK = 1_000
 PUNCTUATION = ".,;:!?()[]{}\"'`“”„«»‘’*_-"
 LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -222,7 +220,7 @@ def _verify(least: float):
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS,
-                           nearest: int = NEAREST, block: int = BLOCK) -> DataFrame:
+                           partners: tuple[int, ...] = PARTNERS, block: int = BLOCK) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, text_hash, n_words, class_id (the smallest doc_id of
     its class) and kept, true for one row of each class (and exact repeats of that row)."""
     id_type = dict(docs.dtypes)["doc_id"]
@@ -241,21 +239,19 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
     bodies = saved(docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), "text").join(
         wanted, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_hash") == F.col("text_hash")))
         .select("row", "text").dropDuplicates(["row"]), "bodies")
-    tried = entries.filter("node <> common").join(sizes.filter(F.col("n") > block).select("bucket"), "bucket", "left_semi").select(
+    across = entries.filter("node <> common").join(sizes.filter(F.col("n") > block).select("bucket"), "bucket", "left_semi").select(
         F.least("common", "node").alias("a"), F.greatest("common", "node").alias("b"))
     components = entries.select("node", F.col("node").alias("component")).distinct()
-    first = True
-    while True:
+    tried = None
+    for nearest in partners:
         grouped = entries.drop("common").join(components.withColumnRenamed("component", "class"), "node")
         pairs = grouped.repartition("bucket", "block").sortWithinPartitions("bucket", "block").mapInArrow(_pairs_in_blocks(nearest), "a long, b long")
-        pairs = saved((pairs.union(tried) if first else pairs.join(tried, ["a", "b"], "left_anti")).distinct(), "pairs")
+        pairs = saved((pairs.union(across) if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).distinct(), "pairs")
         links = saved(pairs.join(bodies.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a").join(
             bodies.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b").mapInArrow(_verify(similarity), "a long, b long"), "links")
-        if links.isEmpty():
-            break
         found = connected_components(links.union(components.select("node", "component").filter("node <> component")))
         components = saved(components.select("node").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component")), "classes")
-        tried, first, nearest = pairs if first else tried.union(pairs), False, nearest * MORE_PARTNERS
+        tried = pairs if tried is None else tried.union(pairs)
     classes = texts.join(components, "node", "left").select("print", "first_id", F.coalesce("component", "node").alias("component"), "node")
     first = classes.groupBy("component").agg(F.min(F.struct(F.col("first_id").isNull(), "first_id", "node")).alias("first")).select(
         F.col("component"), "first.first_id", "first.node")
