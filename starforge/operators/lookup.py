@@ -26,9 +26,9 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES)
 
 
 def hot_keys(events: DataFrame, keys: list[str], share: float = 0.001, sample_fraction: float = 0.01,
-             max_keys: int = 10_000, seed: int = 17) -> DataFrame:
-    """Keys holding at least ``share`` of the sampled events (at most ``max_keys`` of them,
-    and at most 1/``share`` can qualify), as a small table to broadcast."""
+             seed: int = 17) -> DataFrame:
+    """Keys holding at least ``share`` of the sampled events (at most 1/``share``
+    can qualify), as a small table to broadcast."""
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
@@ -37,7 +37,7 @@ def hot_keys(events: DataFrame, keys: list[str], share: float = 0.001, sample_fr
     counts = sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     total = sample.count()
     threshold = max(2, int(total * share))
-    rows = counts.where(F.col("_n") >= threshold).orderBy(F.col("_n").desc()).limit(max_keys).collect()
+    rows = counts.where(F.col("_n") >= threshold).collect()
     return events.sparkSession.createDataFrame([tuple(r[k] for k in keys) for r in rows],
                                                events.select(*keys).schema)
 

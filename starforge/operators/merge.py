@@ -28,10 +28,12 @@ def prepare_merge(wh: Warehouse, table: str, updates: DataFrame, keys: list[str]
     touched buckets (None for a new table) and the updates, both with the bucket column.
     Commit the result with ``Warehouse.write_many(..., replace={table: (BUCKET, touched)})``.
     """
+    if wh.exists(table):  # a table keeps the number of buckets that it began with
+        buckets = wh.schema(table)[BUCKET].metadata.get("buckets", buckets)
     new = updates.withColumn(BUCKET, bucket_of(keys, buckets))
     touched = touched_buckets(new)
     old = wh.read(table).where(F.col(BUCKET).isin(touched)) if wh.exists(table) else None
-    return combine(old, new), touched
+    return combine(old, new).withMetadata(BUCKET, {"buckets": buckets}), touched
 
 
 def merge_buckets(wh: Warehouse, table: str, updates: DataFrame, keys: list[str],

@@ -201,7 +201,7 @@ GROUP BY 1, 2 HAVING COUNT(*) FILTER (WHERE event_date < file_date) > 0
 
 
 def late_arriving_events(log: DataFrame) -> DataFrame:
-    file_date = F.to_date(F.regexp_extract("src_file", r"(\d{4}-\d{2}-\d{2})", 1))
+    file_date = F.try_to_date(F.regexp_extract("src_file", r"(\d{4}-\d{2}-\d{2})", 1))
     rows = log.select("src_file", file_date.alias("file_date"), utc_date("ts").alias("event_date"))
     late = F.col("event_date") < F.col("file_date")
     out = rows.groupBy("src_file", "file_date").agg(

@@ -347,8 +347,8 @@ def partition_songplays_by_month_job(spark, source_dir):
     wh.write_many({"songs": star.build_dim_songs(staged), "artists": star.build_dim_artists(staged)})
     fact = star.build_fact_songplays(star.staging_events_from_log(log_events), wh.read("songs"), wh.read("artists"))
     fact = fact.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
-    # Cluster rows by month before writing so each task writes few partition folders.
-    wh.write("songplays", fact.repartition("year", "month"), partition_by=["year", "month"])
+    # Cluster rows by month so each task writes few partition folders; adaptive execution splits a large month.
+    wh.write("songplays", fact.hint("rebalance", "year", "month"), partition_by=["year", "month"])
     return wh.read("songplays").groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starforge import schemas
-from starforge.operators import fail_when, with_unique_ids
-from starforge.store import Warehouse
+from starforge.operators import fail_when
+from starforge.operators.keys import with_dense_ids
+from starforge.store import Warehouse, next_id
 
 TICKET_NAMES = [n for n, _ in schemas.TICKET_COLUMNS]
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -96,12 +97,11 @@ def load_tickets_with_sequence(wh: Warehouse, lines: DataFrame, table: str = "sp
     """Strict load of lines that omit the id field: ids come from a sequence (distinct
     positive whole numbers, stored as DOUBLE as the column declares), above any id
     already in the table when appending."""
-    start = 1
-    if mode == "append" and wh.exists(table):
-        start = int(wh.read(table).agg(F.coalesce(F.max("id"), F.lit(0.0))).first()[0]) + 1
+    start = next_id(wh, table, "id") if mode == "append" else 1
     parsed = fail_when(parse_ticket_lines(lines, with_id=False), "sporting_event_id", F.col("reason").isNotNull(),
                        "bad ticket line", F.concat_ws(" ", F.col("reason"), F.lit("in"), F.col("line")))
-    with_ids = with_unique_ids(parsed.select(*TICKET_NAMES[1:]), "_seq", start)
+    # Without gaps, so that ids stay small enough for a double to tell them apart.
+    with_ids = with_dense_ids(parsed.select(*TICKET_NAMES[1:]), "_seq", [F.col(c) for c in TICKET_NAMES[1:]], start=start)
     rows = with_ids.select(F.col("_seq").cast("double").alias("id"), *TICKET_NAMES[1:])
     return wh.write(table, rows, mode=mode)
 

@@ -30,6 +30,13 @@ class Commit:
     info: dict = field(default_factory=dict)
 
 
+def next_id(wh: Warehouse, table: str, column: str) -> int:
+    """The first whole number above all ids stored in ``table``; 1 for a new table."""
+    if not wh.exists(table):
+        return 1
+    return int(wh.read(table).agg(F.coalesce(F.max(column), F.lit(0))).first()[0]) + 1
+
+
 class Warehouse:
     """A folder of tables. ``root`` should sit in shared storage (see ``config.shared_root``)."""
 
