@@ -6,8 +6,8 @@ overlapping runs of five words, every repeat of a run labelled with its number.
 order of the text; texts that agree on such an ordered pair share a bucket. Unlike a plain
 min-hash this tells reordered texts apart.
 
-Within a bucket every text is paired with the few texts whose sketches agree most with its
-own, and with a common one. That holds a large group together without all of its pairs.
+A pair belongs to the first bucket that its texts share. There every text is paired with the
+few texts whose sketches agree most with its own, and with a common one. That holds a large group together without all of its pairs.
 A second round pairs texts of different classes only, with more partners. Buckets beyond ``BLOCK`` texts are dealt into blocks that share the
 common text.
 
@@ -39,7 +39,7 @@ from starforge.sources.tables import read_source
 RUN = 5
 SIMILARITY = 0.8
 BANDS = 12
-PARTNERS = (3, 8)  # of each text in a bucket, in the first and the second round
+PARTNERS = (3, 5)  # of each text in a bucket, in the first and the second round
 LEAST_AGREEMENT = 3  # bands; texts at the similarity agree on 8 of 12, and on fewer than 3 once in 1,000
 BLOCK = 1_000
 PUNCTUATION = ".,;:!?()[]{}\"'`“”„«»‘’*_-"
@@ -122,14 +122,18 @@ def _sketches(bands: int):
 
 def _pairs_in_blocks(nearest: int):
     """Pairs to verify, from rows sorted by (bucket, block)."""
-    def pairs(nodes: np.ndarray, classes: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    def pairs(nodes: np.ndarray, classes: np.ndarray, sketches: np.ndarray, band: int) -> np.ndarray:
         if (classes == classes[0]).all():
             return np.zeros((0, 2), np.int64)
         agree = np.zeros((len(nodes), len(nodes)), np.int8)
-        for column in sketches.T:
-            agree += column[:, None] == column[None, :]
+        earlier = np.zeros((len(nodes), len(nodes)), bool)
+        for i, column in enumerate(sketches.T):
+            same = column[:, None] == column[None, :]
+            agree += same
+            if i < band:
+                earlier |= same
         hub = agree.sum(axis=1).argmax()  # the text most like all others
-        agree[classes[:, None] == classes[None, :]] = 0
+        agree[earlier | (classes[:, None] == classes[None, :])] = 0
         k = min(nearest, len(nodes) - 1)
         best = np.column_stack([np.argpartition(-agree, k - 1, axis=1)[:, :k], np.full(len(nodes), hub)])
         at, column = np.nonzero(np.take_along_axis(agree, best, axis=1) >= LEAST_AGREEMENT)
@@ -139,7 +143,8 @@ def _pairs_in_blocks(nearest: int):
         for rows, bounds in whole_groups(batches, ["bucket", "block"]):
             nodes, classes = rows["node"].to_numpy(), rows["class"].to_numpy()
             sketches = rows["sketch"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
-            found = [pairs(nodes[a:b], classes[a:b], sketches[a:b]) for a, b in zip(bounds[:-1], bounds[1:]) if b - a > 1]
+            bands = rows["band"].to_numpy()
+            found = [pairs(nodes[a:b], classes[a:b], sketches[a:b], bands[a]) for a, b in zip(bounds[:-1], bounds[1:]) if b - a > 1]
             if found:
                 both = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
                 both = both[both[:, 0] != both[:, 1]]
@@ -231,9 +236,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
     texts = saved(rows.groupBy("print").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id")), "texts")
     nodes = rows.join(texts.select("node"), F.col("row") == F.col("node"), "left_semi").filter("n_words > 0")
     entries = nodes.select(F.col("row").alias("node"), "sketch", F.posexplode("sketch").alias("band", "value")).select(
-        "node", "sketch", F.xxhash64("band", "value").alias("bucket"))
+        "node", "sketch", "band", F.xxhash64("band", "value").alias("bucket"))
     sizes = saved(entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("common")).filter("n > 1"), "buckets")
-    entries = saved(entries.join(sizes, "bucket").select("bucket", "node", "sketch", "common", F.when(
+    entries = saved(entries.join(sizes, "bucket").select("bucket", "band", "node", "sketch", "common", F.when(
         F.col("n") <= block, 0).otherwise(F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("n") / block))).cast("long").alias("block")), "entries")
     wanted = entries.select(F.col("node").alias("row")).distinct().join(rows.select("row", "doc_id", "text_hash"), "row")
     bodies = saved(docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), "text").join(
