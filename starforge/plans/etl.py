@@ -31,12 +31,13 @@ def _next_id(wh: Warehouse, table: str, column: str, mode: str) -> int:
     return (top or 0) + 1
 
 
-def run_star_etl(wh: Warehouse, log_events: DataFrame, song_records: DataFrame, mode: str = "overwrite",
+def run_star_etl(wh: Warehouse, log_events: DataFrame | None = None, song_records: DataFrame | None = None, mode: str = "overwrite",
                  rounding: str = "half_even", run_id: str | None = None,
                  on_table_written: Callable[[str], None] | None = None,
                  before_write: Callable[[str, DataFrame], DataFrame] | None = None,
                  users_rank_over: str = "all_events") -> DataFrame:
     """Load the star from typed event rows and song records; return (table_name, rows).
+    Without these, the star is built from the staging tables as loaded earlier.
 
     ``mode='overwrite'`` replaces each table (the documented reset-then-load);
     ``mode='append'`` adds to it, reproducing what a rerun without a reset does.
@@ -63,11 +64,13 @@ def run_star_etl(wh: Warehouse, log_events: DataFrame, song_records: DataFrame,
                              _next_id(wh, "staging_events", "staging_events_id", mode))
         return ev.select("staging_events_id", *[c for c in ev.columns if c != "staging_events_id"])
 
-    step("staging_events", staged_events)
-    step("staging_songs", lambda: with_unique_ids(
-        star.staging_songs_from_records(song_records), "staging_songs_id",
-        _next_id(wh, "staging_songs", "staging_songs_id", mode)).select(
-            "staging_songs_id", *star.STAGING_SONG_NAMES, *[c for c in ("src_file",) if c in song_records.columns]))
+    if log_events is not None:
+        step("staging_events", staged_events)
+    if song_records is not None:
+        step("staging_songs", lambda: with_unique_ids(
+            star.staging_songs_from_records(song_records), "staging_songs_id",
+            _next_id(wh, "staging_songs", "staging_songs_id", mode)).select(
+                "staging_songs_id", *star.STAGING_SONG_NAMES, *[c for c in ("src_file",) if c in song_records.columns]))
     step("artists", lambda: star.build_dim_artists(wh.read("staging_songs")))
     step("users", lambda: star.build_dim_users(wh.read("staging_events"), users_rank_over))
     step("songs", lambda: star.build_dim_songs(wh.read("staging_songs"), rounding))

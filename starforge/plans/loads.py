@@ -20,22 +20,30 @@ def _paths(spark, source_dir):
 
 
 # -- log lines -------------------------------------------------------------------------------
-def load_log_events_from_files(spark: SparkSession, prefix: str, path_map: DataFrame) -> DataFrame:
+def load_log_events_from_files(spark: SparkSession, prefix: str, path_map: DataFrame, wh: Warehouse | None = None) -> DataFrame:
     """Strict load of every JSON log file under ``prefix``; returns the written staging table."""
-    wh = Warehouse(spark, new_workspace(spark, "load_log_events"))
+    wh = wh or Warehouse(spark, new_workspace(spark, "load_log_events"))
     log_lines.load_log_lines(wh, log_lines.read_text_lines(spark, prefix), log_lines.read_path_map(path_map))
     return wh.read("staging_events")
 
 
-def load_staging(wh: Warehouse, log_prefix: str, path_map: DataFrame, song_prefix: str,
+def load_staging(wh: Warehouse, log_prefix: str, path_map: DataFrame | str, song_prefix: str,
                  mode: str = "overwrite") -> None:
-    """Stage raw files: every JSON log file under ``log_prefix`` through the path map,
-    then every song JSON file under ``song_prefix`` by field name. Each load is strict
-    (a bad record fails it) and each table is replaced only when its load completes."""
+    """Stage raw files: every JSON log file under ``log_prefix`` through the path map (a table or
+    the path of a JSONPaths file), and every song JSON file under ``song_prefix`` by field name.
+    One bad line or record fails the load, and neither table changes."""
     spark = wh.spark
-    log_lines.load_log_lines(wh, log_lines.read_text_lines(spark, log_prefix), log_lines.read_path_map(path_map),
-                             mode=mode)
-    song_files.stage_song_records(wh, song_files.read_song_files(spark, song_prefix).drop("src_file"), mode=mode)
+    paths = log_lines.read_paths_file(spark, path_map) if isinstance(path_map, str) else log_lines.read_path_map(path_map)
+    events = log_lines.strict_log_rows(wh, log_lines.read_text_lines(spark, log_prefix), paths, mode=mode)
+    songs = song_files.strict_song_rows(wh, song_files.read_song_files(spark, song_prefix), mode=mode)
+    wh.write_many({"staging_events": events, "staging_songs": songs}, mode=mode)
+
+
+def run_star_etl_from_files(wh: Warehouse, log_prefix: str, path_map: DataFrame | str, song_prefix: str) -> DataFrame:
+    """Raw files to the whole star in one call; returns the songplays written."""
+    load_staging(wh, log_prefix, path_map, song_prefix)
+    run_star_etl(wh)
+    return wh.read("songplays")
 
 
 def quarantine_load(spark: SparkSession, source_dir: str, name: str) -> Warehouse:
@@ -57,9 +65,9 @@ def profile_log_json_job(spark, source_dir):
 
 
 # -- song records -----------------------------------------------------------------------------
-def load_song_records_from_files(spark: SparkSession, prefix: str) -> DataFrame:
+def load_song_records_from_files(spark: SparkSession, prefix: str, wh: Warehouse | None = None) -> DataFrame:
     """Strict load of every song JSON file under ``prefix``; returns the written staging table."""
-    wh = Warehouse(spark, new_workspace(spark, "load_song_records"))
+    wh = wh or Warehouse(spark, new_workspace(spark, "load_song_records"))
     song_files.stage_song_records(wh, song_files.read_song_files(spark, prefix).drop("src_file"))
     return wh.read("staging_songs")
 
@@ -71,9 +79,10 @@ def quarantine_bad_song_records_job(spark, source_dir):
 
 
 # -- tickets -------------------------------------------------------------------------------------
-def load_ticket_files(spark: SparkSession, prefix: str, table: str = "sporting_event_ticket") -> DataFrame:
+def load_ticket_files(spark: SparkSession, prefix: str, table: str = "sporting_event_ticket",
+                      wh: Warehouse | None = None) -> DataFrame:
     """Strict load of every ticket file whose name starts with ``prefix``."""
-    wh = Warehouse(spark, new_workspace(spark, f"load_{table}"))
+    wh = wh or Warehouse(spark, new_workspace(spark, f"load_{table}"))
     tickets.load_tickets(wh, tickets.read_ticket_files(spark, prefix), table)
     return wh.read(table)
 

@@ -195,3 +195,36 @@ def test_commit_log_snapshots_keep_every_table(spark):
     assert sorted(r.id for r in reopened.read("t").collect()) == list(range(23))
     assert reopened.has_tag("step:0") and reopened.has_tag("step:22")
     assert reopened._snapshot_chunks() == ["000000001", "000000002"]  # the first chunk has nothing before it
+
+
+def test_raw_files_to_star_in_one_call(spark, tmp_path):
+    """Quoted and empty numbers count as numbers and NULL; a bad record changes no table. (Made-up rows.)"""
+    import json
+
+    from starforge.plans.loads import load_staging, run_star_etl_from_files
+
+    logs, songs = tmp_path / "logs" / "2018", tmp_path / "songs" / "A"
+    logs.mkdir(parents=True)
+    songs.mkdir(parents=True)
+    keys = ["artist", "auth", "firstName", "gender", "itemInSession", "lastName", "length", "level", "location", "method", "page",
+            "registration", "sessionId", "song", "status", "ts", "userAgent", "userId"]
+    (tmp_path / "paths.json").write_text(json.dumps({"jsonpaths": [f"$['{k}']" for k in keys]}, indent=1))
+    (logs / "a.json").write_text(json.dumps(
+        {"page": "NextSong", "song": "Alpha", "length": "200.2", "ts": 1541289600000, "userId": "7", "sessionId": 1, "level": "free"}) + "\n")
+    song = {"song_id": "s1", "title": "Alpha", "artist_id": "a1", "artist_name": "North", "duration": "200.4", "year": "2001",
+            "num_songs": 1, "artist_latitude": "", "other": 5}
+    (songs / "s1.json").write_text(json.dumps(song))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    inputs = f"{tmp_path}/logs/", str(tmp_path / "paths.json"), f"{tmp_path}/songs/"
+    plays = run_star_etl_from_files(wh, *inputs).collect()
+    assert [(p.user_id, p.song_id, p.artist_id) for p in plays] == [(7, "s1", "a1")]
+    assert [(r.year, r.duration) for r in wh.read("songs").collect()] == [(2001, 200)]
+    assert wh.read("staging_songs").first().artist_latitude is None
+
+    load_staging(wh, *inputs, mode="append")
+    for table, key in (("staging_events", "staging_events_id"), ("staging_songs", "staging_songs_id")):
+        assert wh.read(table).select(key).distinct().count() == 2
+    (songs / "s2.json").write_text(json.dumps(song | {"year": "soon"}))
+    with pytest.raises(Exception, match="bad year"):
+        run_star_etl_from_files(wh, *inputs)
+    assert wh.count("staging_events") == 2 and wh.count("songplays") == 1
