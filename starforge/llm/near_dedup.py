@@ -7,9 +7,11 @@ order of the text; texts that agree on such an ordered pair share a bucket. Unli
 min-hash this tells reordered texts apart.
 
 A pair belongs to the first bucket that its texts share. There every text is paired with the
-few texts whose sketches agree most with its own, and with a common one. That holds a large group together without all of its pairs.
-A second round pairs texts of different classes only, with more partners. Buckets beyond ``BLOCK`` texts are dealt into blocks that share the
-common text.
+few texts most like it by a finer estimate, and with a common one. That holds a large
+group together without all of its pairs. The last round takes every pair left whose texts are
+still in different classes, so no link between classes is missed for want of partners. Buckets
+beyond ``BLOCK`` texts are dealt into blocks that share the common text; in the last round the
+texts outside a bucket's largest class meet all of its blocks.
 
 Each pair is then verified by aligning the two word sequences within a band of diagonals.
 The runs of five words that the alignment leaves whole, over all distinct positions of both
@@ -39,7 +41,9 @@ from starforge.sources.tables import read_source
 RUN = 5
 SIMILARITY = 0.8
 BANDS = 12
-PARTNERS = (3, 5)  # of each text in a bucket, in the first and the second round
+PARTNERS = (3,)  # of each text in a bucket, in the rounds before the last
+BINS = 256
+SLACK = 0.1  # four standard errors of a similarity of 0.8 estimated from 256 bins
 LEAST_AGREEMENT = 3  # bands; texts at the similarity agree on 8 of 12, and on fewer than 3 once in 1,000
 BLOCK = 1_000
 PUNCTUATION = ".,;:!?()[]{}\"'`“”„«»‘’*_-"
@@ -105,6 +109,25 @@ def ordered_minima(runs: np.ndarray, starts: np.ndarray, bands: int) -> np.ndarr
     return out
 
 
+def signatures(runs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Per text one byte for each of ``BINS`` bins: of the smallest run hash that falls in the bin, 0 for an
+    empty bin. The share of equal bytes estimates how many runs two texts have in common."""
+    out = np.zeros((len(starts) - 1, BINS), np.uint8)
+    order = mix(runs ^ np.uint64(0x5851F42D4C957F2D))
+    text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    cell = text * BINS + (order % np.uint64(BINS)).astype(np.int64)
+    least = np.full(out.size, LAST)
+    np.minimum.at(least, cell, order)
+    filled = least != LAST
+    out.reshape(-1)[filled] = (least[filled] >> np.uint64(20)) % np.uint64(255) + np.uint64(1)
+    return out
+
+
+def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Row by row, from ``signatures``."""
+    return ((a == b) & (a > 0)).sum(axis=1) / np.maximum(((a > 0) | (b > 0)).sum(axis=1), 1)
+
+
 def _sketches(bands: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,39 +135,48 @@ def _sketches(bands: int):
                 words, offsets = _hashed_words(rows.column("text"))
                 raw = words.tobytes()
                 prints = [xxhash.xxh3_128_digest(raw[8 * a:8 * b]) for a, b in zip(offsets[:-1], offsets[1:])]
-                sketch = ordered_minima(*_runs(words, offsets), bands).view(np.int64)
+                runs = _runs(words, offsets)
+                sketch = ordered_minima(*runs, bands).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), rows.column("text_hash"), pa.array(prints, pa.binary()), pa.array(np.diff(offsets)),
-                     pa.ListArray.from_arrays(np.arange(0, sketch.size + 1, bands, dtype=np.int32), sketch.reshape(-1))],
-                    ["doc_id", "text_hash", "print", "n_words", "sketch"])
+                     pa.ListArray.from_arrays(np.arange(0, sketch.size + 1, bands, dtype=np.int32), sketch.reshape(-1)),
+                     pa.array([s.tobytes() for s in signatures(*runs)], pa.binary())],
+                    ["doc_id", "text_hash", "print", "n_words", "sketch", "signature"])
     return run
 
 
-def _pairs_in_blocks(nearest: int):
-    """Pairs to verify, from rows sorted by (bucket, block)."""
-    def pairs(nodes: np.ndarray, classes: np.ndarray, sketches: np.ndarray, band: int) -> np.ndarray:
+def _pairs_in_blocks(nearest: int | None, least: float):
+    """Pairs to verify, from rows sorted by (bucket, block): for each text the ``nearest`` most
+    alike, or all that can be links. Texts whose lengths alone rule out ``least`` are no pair."""
+    def pairs(nodes: np.ndarray, classes: np.ndarray, sketches: np.ndarray, signs: np.ndarray, runs: np.ndarray, band: int) -> np.ndarray:
         if (classes == classes[0]).all():
             return np.zeros((0, 2), np.int64)
         agree = np.zeros((len(nodes), len(nodes)), np.int8)
-        earlier = np.zeros((len(nodes), len(nodes)), bool)
         for i, column in enumerate(sketches.T):
             same = column[:, None] == column[None, :]
             agree += same
             if i < band:
-                earlier |= same
-        hub = agree.sum(axis=1).argmax()  # the text most like all others
-        agree[earlier | (classes[:, None] == classes[None, :])] = 0
-        k = min(nearest, len(nodes) - 1)
-        best = np.column_stack([np.argpartition(-agree, k - 1, axis=1)[:, :k], np.full(len(nodes), hub)])
-        at, column = np.nonzero(np.take_along_axis(agree, best, axis=1) >= LEAST_AGREEMENT)
-        return np.column_stack([nodes[at], nodes[best[at, column]]])
+                agree[same] = -len(sketches.T)  # the pair belongs to an earlier bucket
+        agree[(classes[:, None] == classes[None, :]) | (runs[:, None] < least * runs[None, :])] = 0
+        at, to = np.nonzero(np.minimum(agree, agree.T) >= LEAST_AGREEMENT)
+        alike = np.concatenate([np.zeros(0), *[estimated_similarity(signs[at[i:i + 50_000]], signs[to[i:i + 50_000]]) for i in range(0, len(at), 50_000)]])
+        near = alike >= least - SLACK
+        at, to, alike = at[near], to[near], alike[near]
+        if nearest is not None and len(at):
+            hub = np.bincount(at, alike >= least).argmax()  # the text with most likely links
+            order = np.lexsort([-alike, at])
+            at, to = at[order], to[order]
+            chosen = (np.arange(len(at)) - np.searchsorted(at, at) < nearest) | (to == hub)
+            at, to = at[chosen], to[chosen]
+        return np.column_stack([nodes[at], nodes[to]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds in whole_groups(batches, ["bucket", "block"]):
             nodes, classes = rows["node"].to_numpy(), rows["class"].to_numpy()
             sketches = rows["sketch"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
-            bands = rows["band"].to_numpy()
-            found = [pairs(nodes[a:b], classes[a:b], sketches[a:b], bands[a]) for a, b in zip(bounds[:-1], bounds[1:]) if b - a > 1]
+            bands, runs = rows["band"].to_numpy(), np.maximum(rows["n_words"].to_numpy() - RUN + 1, 1)
+            signs = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(len(nodes), BINS)
+            found = [pairs(nodes[a:b], classes[a:b], sketches[a:b], signs[a:b], runs[a:b], bands[a]) for a, b in zip(bounds[:-1], bounds[1:]) if b - a > 1]
             if found:
                 both = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
                 both = both[both[:, 0] != both[:, 1]]
@@ -224,21 +256,38 @@ def _verify(least: float):
     return run
 
 
+def _blocks_of_mixed_buckets(entries: DataFrame, block: int) -> DataFrame:
+    """``entries`` of buckets with several classes, dealt so that any two texts of different classes
+    meet in a block: texts outside the largest class go to all blocks of their bucket."""
+    sizes = entries.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(
+        F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("n")).select(
+        "bucket", F.col("main.class").alias("main"), F.ceil(F.col("n") / block).alias("blocks"),
+        F.ceil((F.col("n") - F.col("main.n")) / block).alias("parts"), (F.col("n") - F.col("main.n")).alias("others"), "n").filter("others > 0")
+    mixed = entries.drop("block").join(sizes, "bucket").withColumn("spot", F.xxhash64("node", "bucket"))
+    own_block, own_part = F.pmod("spot", "blocks"), F.pmod(F.shiftright("spot", 20), F.col("parts"))
+    in_all_parts = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda part: own_block * F.col("parts") + part)
+    in_all_blocks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda at: at * F.col("parts") + own_part)
+    return mixed.withColumn("block", F.explode(
+        F.when(F.col("n") <= block, F.array(F.lit(0).cast("long")))
+        .when(F.col("class") == F.col("main"), in_all_parts)
+        .otherwise(F.array_union(in_all_parts, in_all_blocks)))).select(*entries.columns)
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS,
                            partners: tuple[int, ...] = PARTNERS, block: int = BLOCK) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, text_hash, n_words, class_id (the smallest doc_id of
     its class) and kept, true for one row of each class (and exact repeats of that row)."""
     id_type = dict(docs.dtypes)["doc_id"]
     rows = saved(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        _sketches(bands), f"doc_id {id_type}, text_hash long, print binary, n_words long, sketch array<long>")
+        _sketches(bands), f"doc_id {id_type}, text_hash long, print binary, n_words long, sketch array<long>, signature binary")
         .withColumn("row", F.monotonically_increasing_id()), "sketches")
     # One row for each distinct text.
     texts = saved(rows.groupBy("print").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id")), "texts")
     nodes = rows.join(texts.select("node"), F.col("row") == F.col("node"), "left_semi").filter("n_words > 0")
-    entries = nodes.select(F.col("row").alias("node"), "sketch", F.posexplode("sketch").alias("band", "value")).select(
-        "node", "sketch", "band", F.xxhash64("band", "value").alias("bucket"))
+    entries = nodes.select(F.col("row").alias("node"), "n_words", "sketch", "signature", F.posexplode("sketch").alias("band", "value")).select(
+        "node", "n_words", "sketch", "signature", "band", F.xxhash64("band", "value").alias("bucket"))
     sizes = saved(entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("common")).filter("n > 1"), "buckets")
-    entries = saved(entries.join(sizes, "bucket").select("bucket", "band", "node", "sketch", "common", F.when(
+    entries = saved(entries.join(sizes, "bucket").select("bucket", "band", "node", "n_words", "sketch", "signature", "common", F.when(
         F.col("n") <= block, 0).otherwise(F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("n") / block))).cast("long").alias("block")), "entries")
     wanted = entries.select(F.col("node").alias("row")).distinct().join(rows.select("row", "doc_id", "text_hash"), "row")
     bodies = saved(docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), "text").join(
@@ -248,9 +297,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
         F.least("common", "node").alias("a"), F.greatest("common", "node").alias("b"))
     components = entries.select("node", F.col("node").alias("component")).distinct()
     tried = None
-    for nearest in partners:
+    for nearest in (*partners, None):
         grouped = entries.drop("common").join(components.withColumnRenamed("component", "class"), "node")
-        pairs = grouped.repartition("bucket", "block").sortWithinPartitions("bucket", "block").mapInArrow(_pairs_in_blocks(nearest), "a long, b long")
+        if nearest is None:
+            grouped = _blocks_of_mixed_buckets(grouped, block)
+        pairs = grouped.repartition("bucket", "block").sortWithinPartitions("bucket", "block").mapInArrow(
+            _pairs_in_blocks(nearest, similarity), "a long, b long")
         pairs = saved((pairs.union(across) if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).distinct(), "pairs")
         links = saved(pairs.join(bodies.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a").join(
             bodies.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b").mapInArrow(_verify(similarity), "a long, b long"), "links")
@@ -262,7 +314,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
         F.col("component"), "first.first_id", "first.node")
     classes = saved(classes.select("print", "component").join(first, "component").select(
         "print", F.col("first_id").alias("class_id"), F.col("node").alias("class_node")), "classes")
-    named = rows.drop("sketch").join(classes, "print")
+    named = rows.drop("sketch", "signature").join(classes, "print")
     return named.join(texts.select(F.col("node").alias("class_node"), F.col("print").alias("class_print")), "class_node").select(
         "doc_id", "text_hash", "n_words", "class_id",
         (F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("print") == F.col("class_print"))).alias("kept"))

@@ -62,6 +62,28 @@ def test_near_copies_share_a_class(spark, odd, empty):
     assert near_dedup.keep_one_of_each_class(empty).count() == 0
 
 
+@pytest.mark.parametrize("block", [8, 1_000])
+def test_near_duplicate_classes_equal_all_pairs(spark, block):
+    """Copies on both sides of the limit, in buckets that are whole and in buckets dealt into blocks."""
+    random, texts = np.random.default_rng(8), []
+    for i in range(60):
+        words = text(70 + i % 2, 300).split()
+        for at in random.choice(60, 3 + i % 12, replace=False):
+            words[5 * at] = f"new{i}"
+        texts.append(" ".join(words))
+    words, offsets = near_dedup._hashed_words(pa.array(texts))
+    parts = [words[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
+    classes = np.arange(60)
+    for i in range(60):
+        for j in range(i):
+            if near_dedup.aligned_similarity(parts[i], parts[j]) >= near_dedup.SIMILARITY:
+                classes[classes == max(classes[i], classes[j])] = min(classes[i], classes[j])
+    assert 2 < len(set(classes)) < 60
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(docs, block=block).collect()}
+    assert [got[i] for i in range(60)] == classes.tolist()
+
+
 def test_alignment_counts_whole_runs():
     a = np.arange(100, dtype=np.uint64)
     b = np.concatenate([a[:50], [np.uint64(999)], a[51:]]).astype(np.uint64)
