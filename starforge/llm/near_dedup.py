@@ -284,12 +284,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
     # One row for each distinct text.
     texts = saved(rows.groupBy("print").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id")), "texts")
     nodes = rows.join(texts.select("node"), F.col("row") == F.col("node"), "left_semi").filter("n_words > 0")
-    entries = nodes.select(F.col("row").alias("node"), "n_words", "sketch", "signature", F.posexplode("sketch").alias("band", "value")).select(
-        "node", "n_words", "sketch", "signature", "band", F.xxhash64("band", "value").alias("bucket"))
+    entries = nodes.select(F.col("row").alias("node"), F.posexplode("sketch").alias("band", "value")).select(
+        "node", "band", F.xxhash64("band", "value").alias("bucket"))
     sizes = saved(entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("common")).filter("n > 1"), "buckets")
-    entries = saved(entries.join(sizes, "bucket").select("bucket", "band", "node", "n_words", "sketch", "signature", "common", F.when(
-        F.col("n") <= block, 0).otherwise(F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("n") / block))).cast("long").alias("block")), "entries")
-    wanted = entries.select(F.col("node").alias("row")).distinct().join(rows.select("row", "doc_id", "text_hash"), "row")
+    shared = saved(entries.join(sizes, "bucket").select("bucket", "band", "node", "common", F.when(
+        F.col("n") <= block, 0).otherwise(F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("n") / block))).cast("long").alias("block")), "shared")
+    # Sketches join only now: most texts share no bucket.
+    entries = saved(shared.join(rows.select(F.col("row").alias("node"), "n_words", "sketch", "signature"), "node"), "entries")
+    wanted = saved(shared.select(F.col("node").alias("row")).distinct().join(rows.select("row", "doc_id", "text_hash"), "row"), "wanted")
     bodies = saved(docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), "text").join(
         wanted, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_hash") == F.col("text_hash")))
         .select("row", "text").dropDuplicates(["row"]), "bodies")
