@@ -2,13 +2,16 @@
 
 The graph starts from buckets of random hyperplanes, where every vector gets its closest
 bucket-mates as neighbours. Rounds of NN-descent then introduce the neighbours of each vector
-to one another, and every vector keeps the closest it has met. A brute-force search for a small
-fixed number of vectors audits the graph: as long as too many of their links are missing, new
-buckets and rounds follow.
+to one another, and every vector keeps the closest it has met. Edges at or above the threshold
+join vectors into components.
 
-Edges at or above the threshold join vectors into components. A vector all of whose neighbours
-are that close has a saturated list, so lists are then enlarged to the whole component: its
-members are compared exactly, in double precision and block by block, and counted.
+A vector in a dense group has more linked neighbours than a list holds. Each vector therefore has
+two lists: the closest of its own component, and the closest outside it. An outside vector that is
+linked joins the component and so frees its place, and new buckets and rounds follow until no
+list holds a link to the outside. A brute-force search for a fixed number of vectors then audits
+the components: as long as too many of their links are missing, the search goes on. Last, the
+members of each component are compared exactly, in double precision and block by block, and
+counted.
 
 Equal vectors are folded into one first, with their number as its weight. Vectors that are
 null, empty or zero, or hold a null or non-finite component, link with nothing; nor do vectors
@@ -37,7 +40,8 @@ BUCKET = 64  # vectors in a bucket, about
 BLOCK = 1_024  # vectors compared at once
 AUDITED = 200  # vectors compared with all others to measure recall
 RECALL = 0.98
-EDGE = "node long, other long, closeness float"
+PAIRS = 1 << 22  # cosines held at once, about
+EDGE = "node long, other long, closeness float, outside boolean"
 
 
 def _unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,48 +74,57 @@ def _bucketed(seed: int, bits: int, tables: int):
                 signs = (x @ planes > 0).reshape(len(x), tables, bits)
                 codes = (signs.astype(np.int64) << np.arange(bits)).sum(axis=2) + (np.arange(tables) << bits) + (int(length) << 40)
                 for table in range(tables):
-                    yield pa.RecordBatch.from_arrays([rows.column("node"), rows.column("single"), pa.array(codes[:, table])], ["node", "single", "bucket"])
+                    yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(codes[:, table])], ["node", "component", "single", "bucket"])
     return run
 
 
-def _closest(nodes: np.ndarray, x: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (node, other) for the ``most`` closest others of each, and their cosines."""
-    near = x @ x.T
-    np.fill_diagonal(near, -2)
-    k = min(most, len(nodes) - 1)
-    best = np.argpartition(-near, k - 1, axis=1)[:, :k]
-    return np.column_stack([np.repeat(nodes, k), nodes[best].reshape(-1)]), np.take_along_axis(near, best, axis=1).reshape(-1)
+def _closest(nodes: np.ndarray, components: np.ndarray, x: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Edges (node, other, closeness, outside) from each node to the ``most`` closest others of its
+    component and the ``most`` closest outside it. The first axis of all arrays is the group."""
+    near = x @ x.transpose(0, 2, 1)
+    own = components[:, :, None] == components[:, None, :]
+    near[:, np.arange(nodes.shape[1]), np.arange(nodes.shape[1])] = -2
+    k = min(most, nodes.shape[1] - 1)
+    for outside in (False, True):
+        allowed = np.where(own != outside, near, -2)
+        best = np.argpartition(-allowed, k - 1, axis=2)[:, :, :k]
+        closeness = np.take_along_axis(allowed, best, axis=2)
+        group, row, place = np.nonzero(closeness > -1.5)
+        yield nodes[group, row], nodes[group, best[group, row, place]], closeness[group, row, place], np.full(len(group), outside)
 
 
 def _meet(keys: list[str], most: int):
-    """The closest pairs within each group of rows (node, single)."""
+    """The closest pairs within each group of rows (node, component, single)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds in whole_groups(batches, keys):
-            nodes, units = rows["node"].to_numpy(), rows["single"].to_pylist()
-            found = []
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                if b - a > 1:
-                    found.append(_closest(nodes[a:b], _matrix(units[a:b], np.float32), most))
-            if found:
-                pairs, near = np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(near.astype(np.float32))],
-                                                 ["node", "other", "closeness"])
+            nodes, components, units = rows["node"].to_numpy(), rows["component"].to_numpy(), rows["single"].to_pylist()
+            shapes = np.column_stack([np.diff(bounds), pc.binary_length(rows["single"]).to_numpy()[bounds[:-1]]])
+            for size, length in np.unique(shapes[shapes[:, 0] > 1], axis=0):
+                starts = bounds[:-1][(shapes == (size, length)).all(axis=1)]
+                for some in np.array_split(starts, -(-len(starts) * size * size // PAIRS)):  # groups of one size at once
+                    at = some[:, None] + np.arange(size)
+                    x = _matrix([units[i] for i in at.reshape(-1)], np.float32).reshape(*at.shape, -1)
+                    for edges in _closest(nodes[at], components[at], x, most):
+                        yield pa.RecordBatch.from_arrays([pa.array(e) for e in edges], ["node", "other", "closeness", "outside"])
     return run
 
 
 def _keep_closest(edges: DataFrame, most: int) -> DataFrame:
-    lists = edges.groupBy("node").agg(F.sort_array(F.collect_set(F.struct("closeness", "other")), asc=False).alias("all"))
-    return lists.select("node", F.explode(F.slice("all", 1, most)).alias("e")).select("node", "e.other", "e.closeness")
+    """The ``most`` closest of each list; an edge found several times counts once."""
+    once = edges.repartition("node").groupBy("node", "outside", "other").agg(F.max("closeness").alias("closeness"))
+    lists = once.groupBy("node", "outside").agg(F.sort_array(F.collect_list(F.struct("closeness", "other")), asc=False).alias("all"))
+    return lists.select("node", "outside", F.explode(F.slice("all", 1, most)).alias("e")).select("node", "e.other", "e.closeness", "outside")
 
 
-def _seed_graph(vectors: DataFrame, n: int, seed: int, neighbours: int, tables: int) -> DataFrame:
+def _bucket_mates(vectors: DataFrame, n: int, seed: int, neighbours: int, tables: int) -> DataFrame:
+    """Edges to the closest vectors in the same buckets."""
     bits = max(1, int(np.ceil(np.log2(max(2, n / BUCKET)))))
-    rows = vectors.select("node", "single").mapInArrow(_bucketed(seed, bits, tables), "node long, single binary, bucket long")
+    rows = vectors.select("node", "component", "single").mapInArrow(
+        _bucketed(seed, bits, tables), "node long, component long, single binary, bucket long")
     large = saved(rows.groupBy("bucket").count().filter(F.col("count") > BLOCK), "large_buckets")
-    rows = rows.join(large, "bucket", "left").select("node", "single", "bucket", F.coalesce(
+    rows = rows.join(large, "bucket", "left").select("node", "component", "single", "bucket", F.coalesce(
         F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("count") / BLOCK)), F.lit(0)).alias("block"))
-    met = rows.repartition("bucket", "block").sortWithinPartitions("bucket", "block").mapInArrow(_meet(["bucket", "block"], neighbours // 2), EDGE)
-    return _keep_closest(met, neighbours)
+    return rows.repartition("bucket", "block").sortWithinPartitions("bucket", "block").mapInArrow(_meet(["bucket", "block"], neighbours // 2), EDGE)
 
 
 def _descend(graph: DataFrame, vectors: DataFrame, neighbours: int) -> DataFrame:
@@ -121,9 +134,15 @@ def _descend(graph: DataFrame, vectors: DataFrame, neighbours: int) -> DataFrame
     drawn = F.pmod(F.xxhash64("node", "other"), F.lit(1_000_000)) < neighbours / F.col("n") * 1_000_000
     around = graph.select(F.col("node").alias("centre"), F.col("other").alias("node")).union(
         graph.join(popular, "other").filter(drawn).select(F.col("other").alias("centre"), "node")).distinct()
-    met = around.join(vectors.select("node", "single"), "node").select("centre", "node", "single").repartition(
+    met = around.join(vectors.select("node", "component", "single"), "node").select("centre", "node", "component", "single").repartition(
         "centre").sortWithinPartitions("centre").mapInArrow(_meet(["centre"], 2), EDGE)
-    return _keep_closest(graph.select("node", "other", "closeness").union(met), neighbours)
+    return _keep_closest(graph.union(met), neighbours)
+
+
+def _placed(graph: DataFrame, components: DataFrame) -> DataFrame:
+    """The edges, told anew whether they lead outside the component."""
+    ends = [components.select(F.col("node").alias(e), F.col("component").alias(f"{e}_in")) for e in ("node", "other")]
+    return graph.join(ends[0], "node").join(ends[1], "other").select("node", "other", "closeness", (F.col("node_in") != F.col("other_in")).alias("outside"))
 
 
 def _recall(members: DataFrame, threshold: float, audited: int) -> float:
@@ -176,18 +195,20 @@ def link_embeddings(vectors: DataFrame, threshold: float = THRESHOLD, neighbours
     folded = saved(rows.filter("print IS NOT NULL").groupBy("print").agg(
         F.min("row").alias("node"), F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("first_id")), "distinct_vectors")
     own = saved(rows.join(folded.drop("print"), F.col("row") == F.col("node")).select("node", "copies", "unit", "single"), "nodes")
-    n, components, seed = own.count(), own.select("node", F.col("node").alias("component")), 0
-    while n > 1:
-        graph = saved(_seed_graph(own, n, seed, neighbours, tables), "graph")
-        graph = saved(_descend(graph, own, neighbours), "graph")
-        links = graph.filter(F.col("closeness") >= threshold - 1e-5).select(F.col("node").alias("a"), F.col("other").alias("b"))
+    n, components, graph, seed, joined = own.count(), own.select("node", F.col("node").alias("component")), None, 0, True
+    while n > 1 and (joined or _recall(own.join(components, "node"), threshold, AUDITED) < recall):
+        placed = saved(own.join(components, "node"), "placed_vectors")
+        found = _bucket_mates(placed, n, seed, neighbours, tables)
+        graph = saved(_keep_closest(found if graph is None else _placed(graph, components).union(found), neighbours), "graph")
+        graph = saved(_descend(graph, placed, neighbours), "graph")
+        links = graph.filter(F.col("outside") & (F.col("closeness") >= threshold - 1e-5)).select(F.col("node").alias("a"), F.col("other").alias("b"))
         # Floats can be a little off: the links that join components are tested in double precision.
-        ends = own.select(F.col("node").alias("a"), F.col("unit").alias("unit_a")), own.select(F.col("node").alias("b"), F.col("unit").alias("unit_b"))
-        links = links.join(ends[0], "a").join(ends[1], "b").mapInArrow(_exact(threshold), "a long, b long")
-        found = connected_components(links.union(components.filter("node <> component").select("node", "component")))
-        components = saved(own.select("node").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component")), "components")
-        if _recall(own.join(components, "node"), threshold, AUDITED) >= recall:
-            break
+        ends = [placed.select(F.col("node").alias(e), F.col("unit").alias(f"unit_{e}"), F.col("component").alias(f"component_{e}")) for e in "ab"]
+        links = saved(links.join(ends[0], "a").join(ends[1], "b").mapInArrow(_exact(threshold), "a long, b long"), "links")
+        joined = not links.isEmpty()
+        if joined:
+            larger = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("larger"))
+            components = saved(components.join(larger, "component", "left").select("node", F.coalesce("larger", "component").alias("component")), "components")
         seed += 1
     blocks = saved(components.groupBy("component").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "component_sizes").select(
         "component", F.ceil(F.col("n") / BLOCK).alias("blocks"))
@@ -206,13 +227,14 @@ def link_embeddings(vectors: DataFrame, threshold: float = THRESHOLD, neighbours
 
 
 def _exact(threshold: float):
+    """Of pairs of vectors with their components, the components of those that are linked."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist())) for c in ("unit_a", "unit_b"))
                 ends = np.cumsum(pc.binary_length(batch.column("unit_a")).to_numpy() // a.itemsize)
                 cosines = np.add.reduceat(a * b, np.concatenate([[0], ends[:-1]]))
-                yield batch.select(["a", "b"]).filter(pa.array(cosines >= threshold))
+                yield batch.select(["component_a", "component_b"]).rename_columns(["a", "b"]).filter(pa.array(cosines >= threshold))
     return run
 
 

@@ -105,6 +105,17 @@ def test_embedding_links_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in (901, 902, 903, 904))
 
 
+def test_dense_groups_that_touch_are_one_component(spark):
+    """Every vector of the two small groups has far more than a list of closer neighbours in its own group."""
+    random = np.random.default_rng(5)
+    a, b, c = np.linalg.qr(random.standard_normal((32, 3)))[0].T
+    centres = np.vstack([np.tile(a, (30, 1)), np.tile(0.95 * a + np.sqrt(1 - 0.95 ** 2) * b, (30, 1)), np.tile(c, (400, 1))])
+    x = centres + 0.01 * random.standard_normal(centres.shape)
+    got = {r.vec_id: r for r in embedding_dedup.link_embeddings(
+        spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")).collect()}
+    assert [(got[i].component_id, got[i].n_links) for i in range(460)] == [(0, 59)] * 60 + [(60, 399)] * 400
+
+
 def test_language_of_clear_texts(spark, odd):
     docs = spark.createDataFrame([(i, "the quick brown fox and the lazy dog", "en") for i in range(20)]
                                  + [(i, "der schnelle braune fuchs und der faule hund", "de") for i in range(20, 40)], "doc_id long, text string, lang string")
