@@ -2,16 +2,16 @@
 
 The graph starts from buckets of random hyperplanes, where every vector gets its closest
 bucket-mates as neighbours. Rounds of NN-descent then introduce the neighbours of each vector
-to one another, and every vector keeps the closest it has met. Edges at or above the threshold
-join vectors into components.
+to one another, and every vector keeps the closest it has met, until no list changes any more.
+Edges at or above the threshold join vectors into components.
 
 A vector in a dense group has more linked neighbours than a list holds. Each vector therefore has
 two lists: the closest of its own component, and the closest outside it. An outside vector that is
-linked joins the component and so frees its place, and new buckets and rounds follow until no
-list holds a link to the outside. A brute-force search for a fixed number of vectors then audits
-the components: as long as too many of their links are missing, the search goes on. Last, the
-members of each component are compared exactly, in double precision and block by block, and
-counted.
+linked joins the component and so frees its place. Where that leaves a list without any outside
+vector, links may have found no room, so new buckets and rounds follow. A brute-force search for a
+fixed number of vectors then audits the components: as long as these vectors miss too large a share
+of their links on average, the search goes on. Last, the members of each component are compared
+exactly, in double precision and block by block, and counted.
 
 Equal vectors are folded into one first, with their number as its weight. Vectors that are
 null, empty or zero, or hold a null or non-finite component, link with nothing; nor do vectors
@@ -38,7 +38,7 @@ NEIGHBOURS = 8
 TABLES = 12
 BUCKET = 64  # vectors in a bucket, about
 BLOCK = 1_024  # vectors compared at once
-AUDITED = 200  # vectors compared with all others to measure recall
+AUDITED = 2_000  # vectors compared with all others to measure recall
 RECALL = 0.98
 PAIRS = 1 << 22  # cosines held at once, about
 EDGE = "node long, other long, closeness float, outside boolean"
@@ -110,10 +110,10 @@ def _meet(keys: list[str], most: int):
 
 
 def _keep_closest(edges: DataFrame, most: int) -> DataFrame:
-    """The ``most`` closest of each list; an edge found several times counts once."""
-    once = edges.repartition("node").groupBy("node", "outside", "other").agg(F.max("closeness").alias("closeness"))
-    lists = once.groupBy("node", "outside").agg(F.sort_array(F.collect_list(F.struct("closeness", "other")), asc=False).alias("all"))
-    return lists.select("node", "outside", F.explode(F.slice("all", 1, most)).alias("e")).select("node", "e.other", "e.closeness", "outside")
+    """The ``most`` closest of each list; an edge found several times counts once, and as fresh only if it never was in a list."""
+    once = edges.repartition("node").groupBy("node", "outside", "other").agg(F.max("closeness").alias("closeness"), F.min("fresh").alias("fresh"))
+    lists = once.groupBy("node", "outside").agg(F.sort_array(F.collect_list(F.struct("closeness", "other", "fresh")), asc=False).alias("all"))
+    return lists.select("node", "outside", F.explode(F.slice("all", 1, most)).alias("e")).select("node", "e.other", "e.closeness", "outside", "e.fresh")
 
 
 def _bucket_mates(vectors: DataFrame, n: int, seed: int, neighbours: int, tables: int) -> DataFrame:
@@ -124,45 +124,55 @@ def _bucket_mates(vectors: DataFrame, n: int, seed: int, neighbours: int, tables
     large = saved(rows.groupBy("bucket").count().filter(F.col("count") > BLOCK), "large_buckets")
     rows = rows.join(large, "bucket", "left").select("node", "component", "single", "bucket", F.coalesce(
         F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("count") / BLOCK)), F.lit(0)).alias("block"))
-    return rows.repartition("bucket", "block").sortWithinPartitions("bucket", "block").mapInArrow(_meet(["bucket", "block"], neighbours // 2), EDGE)
+    return rows.repartition("bucket", "block").sortWithinPartitions("bucket", "block").mapInArrow(
+        _meet(["bucket", "block"], neighbours // 2), EDGE).withColumn("fresh", F.lit(True))
 
 
 def _descend(graph: DataFrame, vectors: DataFrame, neighbours: int) -> DataFrame:
     """One round of NN-descent: the neighbours of each vector meet, along with about as many of
-    the vectors that have it as a neighbour."""
-    popular = saved(graph.groupBy("other").agg(F.count(F.lit(1)).alias("n")), "popular")
+    the vectors that have it as a neighbour. Where none of them is fresh, all have met before."""
+    popular = graph.groupBy("other").agg(F.count(F.lit(1)).alias("n"))
     drawn = F.pmod(F.xxhash64("node", "other"), F.lit(1_000_000)) < neighbours / F.col("n") * 1_000_000
-    around = graph.select(F.col("node").alias("centre"), F.col("other").alias("node")).union(
-        graph.join(popular, "other").filter(drawn).select(F.col("other").alias("centre"), "node")).distinct()
+    around = graph.select(F.col("node").alias("centre"), F.col("other").alias("node"), "fresh").union(
+        graph.join(popular, "other").filter(drawn).select(F.col("other").alias("centre"), "node", "fresh"))
+    around = around.join(around.filter("fresh").select("centre").distinct(), "centre", "left_semi").select("centre", "node").distinct()
     met = around.join(vectors.select("node", "component", "single"), "node").select("centre", "node", "component", "single").repartition(
-        "centre").sortWithinPartitions("centre").mapInArrow(_meet(["centre"], 2), EDGE)
-    return _keep_closest(graph.union(met), neighbours)
+        "centre").sortWithinPartitions("centre").mapInArrow(_meet(["centre"], 2), EDGE).withColumn("fresh", F.lit(True))
+    return _keep_closest(graph.withColumn("fresh", F.lit(False)).union(met), neighbours)
 
 
 def _placed(graph: DataFrame, components: DataFrame) -> DataFrame:
     """The edges, told anew whether they lead outside the component."""
     ends = [components.select(F.col("node").alias(e), F.col("component").alias(f"{e}_in")) for e in ("node", "other")]
-    return graph.join(ends[0], "node").join(ends[1], "other").select("node", "other", "closeness", (F.col("node_in") != F.col("other_in")).alias("outside"))
+    return graph.join(ends[0], "node").join(ends[1], "other").select("node", "other", "closeness", (F.col("node_in") != F.col("other_in")).alias("outside"), "fresh")
 
 
 def _recall(members: DataFrame, threshold: float, audited: int) -> float:
-    """Of the links of ``audited`` vectors to all others, the share within their component."""
+    """The share of a vector's links to others that stay within its component, as the mean over
+    those of ``audited`` vectors that have links."""
     queries = members.orderBy(F.xxhash64("node")).limit(audited).select("node", "component", "unit").toArrow()
     sizes = pc.binary_length(queries["unit"]).to_numpy()
-    components = queries["component"].to_numpy()
+    nodes, components = queries["node"].to_numpy(), queries["component"].to_numpy()
+    asked = {length: _matrix(queries["unit"].filter(pa.array(sizes == length)).to_pylist()) for length in set(sizes)}
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links, held = np.zeros((2, len(nodes)), np.int64)
         for batch in batches:
-            found = np.zeros(2, np.int64)
-            lengths = pc.binary_length(batch.column("unit")).to_numpy()
-            for length in set(sizes) & set(lengths):
-                rows = batch.filter(pa.array(lengths == length))
-                near = _matrix(queries["unit"].filter(pa.array(sizes == length)).to_pylist()) @ _matrix(rows.column("unit").to_pylist()).T >= threshold
-                found += near.sum(), (near & (components[sizes == length][:, None] == rows.column("component").to_numpy()[None, :])).sum()
-            yield pa.RecordBatch.from_arrays([pa.array(found[:1]), pa.array(found[1:])], ["links", "held"])
-
-    links, held = members.select("unit", "component").mapInArrow(search, "links long, held long").agg(F.sum("links"), F.sum("held")).first()
-    return held / links if links else 1.0
+            for start in range(0, batch.num_rows, BLOCK):
+                block = batch.slice(start, BLOCK)
+                lengths = pc.binary_length(block.column("unit")).to_numpy()
+                for length in set(asked) & set(lengths):
+                    rows, at = block.filter(pa.array(lengths == length)), sizes == length
+                    near = asked[length] @ _matrix(rows.column("unit").to_pylist()).T >= threshold
+                    near &= nodes[at][:, None] != rows.column("node").to_numpy()
+                    links[at] += near.sum(axis=1)
+                    held[at] += (near & (components[at][:, None] == rows.column("component").to_numpy())).sum(axis=1)
+        some = links > 0
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[some]), pa.array(links[some]), pa.array(held[some])], ["node", "links", "held"])
+
+    found = members.select("node", "component", "unit").mapInArrow(search, "node long, links long, held long").groupBy("node").agg(
+        (F.sum("held") / F.sum("links")).alias("share"))
+    return found.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
 
 
 def _count_links(threshold: float):
@@ -195,20 +205,24 @@ def link_embeddings(vectors: DataFrame, threshold: float = THRESHOLD, neighbours
     folded = saved(rows.filter("print IS NOT NULL").groupBy("print").agg(
         F.min("row").alias("node"), F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("first_id")), "distinct_vectors")
     own = saved(rows.join(folded.drop("print"), F.col("row") == F.col("node")).select("node", "copies", "unit", "single"), "nodes")
-    n, components, graph, seed, joined = own.count(), own.select("node", F.col("node").alias("component")), None, 0, True
-    while n > 1 and (joined or _recall(own.join(components, "node"), threshold, AUDITED) < recall):
+    n, components, graph, seed, full = own.count(), own.select("node", F.col("node").alias("component")), None, 0, True
+    while n > 1 and (full or _recall(own.join(components, "node"), threshold, AUDITED) < recall):
         placed = saved(own.join(components, "node"), "placed_vectors")
         found = _bucket_mates(placed, n, seed, neighbours, tables)
-        graph = saved(_keep_closest(found if graph is None else _placed(graph, components).union(found), neighbours), "graph")
-        graph = saved(_descend(graph, placed, neighbours), "graph")
+        graph = saved(_keep_closest(found if graph is None else graph.union(found), neighbours), "graph")
+        while seed and not graph.filter("fresh").isEmpty():  # what the first buckets show is joined at once
+            graph = saved(_descend(graph, placed, neighbours), "graph")
         links = graph.filter(F.col("outside") & (F.col("closeness") >= threshold - 1e-5)).select(F.col("node").alias("a"), F.col("other").alias("b"))
         # Floats can be a little off: the links that join components are tested in double precision.
         ends = [placed.select(F.col("node").alias(e), F.col("unit").alias(f"unit_{e}"), F.col("component").alias(f"component_{e}")) for e in "ab"]
         links = saved(links.join(ends[0], "a").join(ends[1], "b").mapInArrow(_exact(threshold), "a long, b long"), "links")
-        joined = not links.isEmpty()
-        if joined:
+        full = seed == 0
+        if not links.isEmpty():
             larger = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("larger"))
             components = saved(components.join(larger, "component", "left").select("node", F.coalesce("larger", "component").alias("component")), "components")
+            graph = saved(_placed(graph, components), "graph")
+            # A list that held nothing but links may have had no room for others.
+            full = full or graph.filter("outside").select("node").distinct().count() < n
         seed += 1
     blocks = saved(components.groupBy("component").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "component_sizes").select(
         "component", F.ceil(F.col("n") / BLOCK).alias("blocks"))

@@ -116,6 +116,16 @@ def test_dense_groups_that_touch_are_one_component(spark):
     assert [(got[i].component_id, got[i].n_links) for i in range(460)] == [(0, 59)] * 60 + [(60, 399)] * 400
 
 
+def test_recall_is_a_mean_over_linked_vectors(spark):
+    """100 vectors without links, a group of 60 that was found whole, and 20 pairs of which 10 were found."""
+    units = np.eye(121)[[*range(100), *[100] * 60, *np.repeat(range(101, 121), 2)]]
+    components = [*range(100), *[100] * 60, *(160 + i - i % 2 * (i < 20) for i in range(40))]
+    members = spark.createDataFrame([(i, c, bytearray(u.tobytes())) for i, (c, u) in enumerate(zip(components, units))],
+                                    "node long, component long, unit binary")
+    assert embedding_dedup._recall(members, 0.9, 1_000) == pytest.approx(80 / 100)
+    assert embedding_dedup._recall(members.filter("node < 100"), 0.9, 1_000) == 1
+
+
 def test_language_of_clear_texts(spark, odd):
     docs = spark.createDataFrame([(i, "the quick brown fox and the lazy dog", "en") for i in range(20)]
                                  + [(i, "der schnelle braune fuchs und der faule hund", "de") for i in range(20, 40)], "doc_id long, text string, lang string")
