@@ -26,14 +26,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.filter(model.score(F.col("text")) < 0.5)
 
 
+def _with_length(shortened: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs``, with the length of the shortened text."""
+    return shortened.withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"])).select(docs.columns)
+
+
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Lines that ten documents or more share stay only where they occur first."""
-    return dedup_lines(docs, keep_first=True).withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"])).select(docs.columns)
+    return _with_length(dedup_lines(docs, keep_first=True), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return keep_one_of_each_class(docs)
+    """One document of each group of near copies. Passages that the others still share stay only where
+    they occur first; taken out earlier, they would leave scraps of copies that no longer look alike."""
+    shortened = dedup_lines(saved(keep_one_of_each_class(docs), "distinct_documents"), min_docs=2, keep_first=True, long_only=True)
+    return _with_length(shortened.filter((F.col("line_counts.n_dropped") == 0) | F.col("text").rlike(r"\S")), docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

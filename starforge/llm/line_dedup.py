@@ -2,7 +2,8 @@
 
 A line's key is the line without white space at its ends and with A-Z in lower case. Lines
 whose key stands in at least ``min_docs`` documents are dropped, everywhere or (``keep_first``)
-everywhere but at their first occurrence.
+everywhere but at their first occurrence. With ``long_only``, lines shorter than a passage have no
+key and stay.
 
 Most lines occur once, so they never leave their task. Two Bloom filters over the key
 hashes, one of those seen once and one of those seen twice, tell which lines may repeat;
@@ -32,16 +33,20 @@ BITS_PER_LINE = 16
 SLICE_BITS = 20  # a filter is built in slices of 2^20 bits
 MAX_FILTER_BITS = 28  # 32 MB, the most that is broadcast; a larger filter is folded to this
 PROBES = 3
+PASSAGE_WORDS = 50  # a line with as many words is a passage,
+PASSAGE_CHARACTERS = 300  # and so is one of their usual length, since some scripts have no blanks
 
 
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
-def _fingerprint(line: Column) -> Column:
-    """128 bits of the line's key; null for an empty key."""
+def _fingerprint(line: Column, long_only: bool = False) -> Column:
+    """128 bits of the line's key; null for a line without one."""
     key = F.translate(F.btrim(line, F.lit(WHITE_SPACE)), UPPER, LOWER)
-    return F.when(key != "", F.unhex(F.md5(key)))
+    is_passage = (F.length(key) >= PASSAGE_CHARACTERS) | (
+        (F.length(key) >= 2 * PASSAGE_WORDS - 1) & (F.size(F.split(key, r"\s+")) >= PASSAGE_WORDS))
+    return F.when(is_passage if long_only else key != "", F.unhex(F.md5(key)))
 
 
 def _places(keys: pa.Array, bits: int) -> np.ndarray:
@@ -115,13 +120,14 @@ def _suspects(shared_filter, bits: int):
     return run
 
 
-def dedup_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = False) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = False, long_only: bool = False) -> DataFrame:
     """``docs`` (doc_id, text, and any other columns) with ``text`` shortened, plus the struct
     ``line_counts`` (n_lines before dropping, n_dropped)."""
     spark = docs.sparkSession
     text_hash = F.xxhash64("text")
+    fingerprint = lambda line: _fingerprint(line, long_only)
     keys = saved(docs.select(F.col("doc_id"), text_hash.alias("text_hash"), F.array_distinct(F.filter(
-        F.transform(_lines(F.col("text")), _fingerprint), lambda k: k.isNotNull())).alias("keys")), "line_keys")
+        F.transform(_lines(F.col("text")), fingerprint), lambda k: k.isNotNull())).alias("keys")), "line_keys")
     n_lines = keys.agg(F.sum(F.size("keys"))).first()[0] or 0
     packed = repeated_line_filter(keys, n_lines)
     bits = int(np.log2(len(packed) * 8))
@@ -137,7 +143,7 @@ def dedup_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = False) -
     found = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("_d"), text_hash.alias("_h")).join(
         drops, F.col("_d").eqNullSafe(F.col("_id")) & (F.col("_h") == F.col("_hash")), "left")
     lines = _lines(F.col("doc.text"))
-    marks = F.transform(lines, _fingerprint)
+    marks = F.transform(lines, fingerprint)
     stays = lambda i: (F.get("_marks", i).isNull() | ~(
         F.array_contains("_gone", F.get("_marks", i))
         | (F.array_contains("_once", F.get("_marks", i)) & (F.array_position("_marks", F.get("_marks", i)) != i + 1))))
