@@ -189,6 +189,12 @@ def test_language_model_scores_of_odd_rows(odd, empty):
     assert lm_scoring.score_texts(empty, F.lit(True), PIECES).count() == 0
 
 
+def test_longer_unseen_runs_are_less_likely(spark):
+    docs = spark.createDataFrame([(0, text(1)), (1, "é" * 300), (2, "é" * 600)], "doc_id long, text string")  # invented runs without blanks
+    got = {r.doc_id: r.score for r in lm_scoring.score_texts(docs, F.col("doc_id") == 0, PIECES).collect()}
+    assert got[2] < 1.8 * got[1] < 0
+
+
 def test_misspelled_and_quoted_insults(odd, empty):
     # Invented insults, to test the lexicon.
     automaton = toxicity.build_automaton(["idiot", "scum"], ["grumb"])
