@@ -26,6 +26,8 @@ from starforge.llm.words import mix, split_words, text_slices
 from starforge.sources.tables import read_source
 
 MASKS = ("11111", "1111011", "11011011")
+SHORT_MASKS = ("1111", "10111", "11011", "11101")  # with these, no item that fits into one window is missed
+SHORTEST = 5
 WINDOW = 20
 AGREEMENT = 0.8
 BLOCK_ITEMS = 20_000  # benchmark items matched in one pass
@@ -77,8 +79,12 @@ def index_benchmark(items: pa.Table) -> BenchmarkBlock:
     encoded = folded.take(pa.array(codes)).dictionary_encode()
     words = encoded.indices.to_numpy().astype(np.int64) + 1
     hashes, places = [], []
-    for mask in MASKS:
+    sizes = np.repeat(np.diff(offsets), np.diff(offsets))
+    for mask in MASKS + SHORT_MASKS:
         found, at = _masked_hashes(words, offsets, mask)
+        if mask in SHORT_MASKS:
+            short = (sizes[at] >= SHORTEST) & (sizes[at] <= WINDOW)
+            found, at = found[short], at[short]
         order = np.argsort(found, kind="stable")
         hashes.append(found[order])
         places.append(at[order])
@@ -89,10 +95,10 @@ def _parallels(block: BenchmarkBlock, words: np.ndarray, offsets: np.ndarray) ->
     """Distinct (text, item, shift) where a masked hash of the item occurs in the text; ``shift``
     is where the item's first word would stand among ``words``."""
     found = []
-    for mask, hashes, places in zip(MASKS, block.hashes, block.places):
-        own, at = _masked_hashes(words, offsets, mask)
+    for mask, hashes, places in zip(MASKS + SHORT_MASKS, block.hashes, block.places):
         if not len(hashes):
             continue
+        own, at = _masked_hashes(words, offsets, mask)
         low, high = np.searchsorted(hashes, own), np.searchsorted(hashes, own, side="right")
         times = high - low  # one hash may stand at several places of the benchmark
         at, first = np.repeat(at, times), np.repeat(low, times)

@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -217,3 +218,12 @@ def test_benchmark_passage_with_exchanged_words(spark, odd, empty):
         assert [(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark, block).collect()] == [(1, 5)]
     assert decontamination.remove_contaminated(odd, benchmark).count() == odd.count()
     assert decontamination.remove_contaminated(odd, benchmark.limit(0)).count() == odd.count()
+
+
+@pytest.mark.parametrize("size", [5, 10, 15, 20])
+def test_short_items_are_found_wherever_words_changed(size):
+    item = [f"w{i}" for i in range(size)]
+    block = decontamination.index_benchmark(pa.table({"item_id": [1], "text": [" ".join(item)]}))
+    texts = [" ".join(["before", *("other" if i in changed else w for i, w in enumerate(item)), "after"])
+             for changed in combinations(range(size), size // 5)]
+    assert sum(not found for found in decontamination.find_passages(block, pa.array(texts))) == 0
