@@ -58,16 +58,26 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Text]:
             offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
             words = pa.LargeStringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(joined.translate(None, b" \n")))
             words = words.dictionary_encode()
-            salt = word_hashes(pa.array([lang.as_py()]))[0]
             yield Text(lang.as_py(), words.indices.to_numpy(), np.searchsorted(np.flatnonzero(raw == 10), starts), words.dictionary,
-                       mix(word_hashes(words.dictionary) ^ salt))
+                       _keys(words.dictionary, lang.as_py()))
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for text in _texts(batches):
-        yield pa.RecordBatch.from_arrays([
-            pa.repeat(text.lang, len(text.vocab)), text.vocab.cast(pa.string()), pa.array(text.keys.view(np.int64)),
-            pa.array(np.bincount(text.codes, minlength=len(text.vocab)))], ["lang", "phrase", "key", "f"])
+        yield pa.RecordBatch.from_arrays([pa.repeat(text.lang, len(text.vocab)), text.vocab.cast(pa.string()),
+                                          pa.array(np.bincount(text.codes, minlength=len(text.vocab)))], ["lang", "phrase", "f"])
+
+
+def _keys(words: pa.Array, langs: pa.Array | str) -> np.ndarray:
+    """A 64-bit hash of each word together with its language."""
+    own = word_hashes(pa.array([langs]))[0] if isinstance(langs, str) else word_hashes(langs)
+    return mix(word_hashes(words) ^ own)
+
+
+def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = _keys(batch.column("phrase"), batch.column("lang"))
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column("f")], ["key", "f"])
 
 
 def _leaves(suffixes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,8 +100,8 @@ def _leaves(suffixes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     return suffixes[order[starts]], np.add.reduceat(counts[order], starts)
 
 
-def _frequent_suffixes(text: Text, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct suffixes of two to five words that stand in one piece and have no rare word, with their counts."""
+def _frequent_suffixes(text: Text, frequent: np.ndarray) -> np.ndarray:
+    """The suffixes of two to five words that stand in one piece and have no rare word."""
     known = ((frequent[(text.keys & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64) >> 3]
               >> (text.keys & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
     n, goes_on = len(text.codes), known[text.codes]
@@ -101,8 +111,18 @@ def _frequent_suffixes(text: Text, frequent: np.ndarray) -> tuple[np.ndarray, np
         goes_on = goes_on[:n - depth] & known[text.codes[depth:]] & (text.pieces[depth:] == text.pieces[:n - depth])
         at = np.flatnonzero(goes_on)
         suffixes[at, depth] = text.codes[at + depth]
-    suffixes = suffixes[suffixes[:, 1] >= 0]
-    return _leaves(suffixes, np.ones(len(suffixes), np.int64))
+    return suffixes[suffixes[:, 1] >= 0]
+
+
+def _packed(suffixes: np.ndarray) -> bytes:
+    """Sorted suffixes as bytes: word by word, and the low bytes of all before the high ones, which makes them small."""
+    planes = np.ascontiguousarray(suffixes.T, np.int32).view(np.uint8).reshape(LONGEST, -1, 4).transpose(0, 2, 1)
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, n * LONGEST * 4, "zstd", asbytes=True), np.uint8).reshape(LONGEST, 4, n)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int32).reshape(LONGEST, n).T
 
 
 class Groups:
@@ -130,7 +150,7 @@ class Groups:
         """For each suffix its group (-1: none yet), the words in the group's prefixes, and its slot for one word more."""
         group, depth, prefix = np.full(len(suffixes), -1), np.zeros(len(suffixes), np.int64), np.zeros(len(suffixes), np.uint64)
         keys = np.append(keys, np.uint64(0))  # the place of -1, where a suffix has ended
-        for i in range(len(self.levels) + 1):
+        for i in range(min(len(self.levels) + 1, LONGEST)):
             prefix = mix(prefix * np.uint64(31) + keys[suffixes[:, i]]) if i else keys[suffixes[:, 0]]
             slot = (prefix >> np.uint64(FILTER_BITS)).astype(np.int64) & (self.slots - 1)
             if i < len(self.levels):
@@ -143,7 +163,7 @@ def _loads(frequent: np.ndarray, groups: Groups):
     """How many suffixes without a group fall into each slot for one word more."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in _texts(batches):
-            suffixes, _ = _frequent_suffixes(text, frequent)
+            suffixes = _frequent_suffixes(text, frequent)
             group, _, slot = groups.of(suffixes, text.keys)
             slots, counts = np.unique(slot[group < 0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts)], ["slot", "load"])
@@ -154,16 +174,19 @@ def _to_groups(frequent: np.ndarray, groups: Groups):
     """The suffixes of each batch by group: the words used, the suffixes as places of these words, and their counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in _texts(batches):
-            suffixes, counts = _frequent_suffixes(text, frequent)
+            suffixes = _frequent_suffixes(text, frequent)
+            suffixes, counts = _leaves(suffixes, np.ones(len(suffixes), np.int64))
             group, depth, _ = groups.of(suffixes, text.keys)
             order = np.argsort(group, kind="stable")
-            rows, place = [], np.full(len(text.vocab) + 1, -1, np.int32)
+            rows, place, used = [], np.full(len(text.vocab) + 1, -1, np.int32), np.zeros(len(text.vocab) + 1, bool)
             for some in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else []:
-                used = np.unique(suffixes[some])
-                used = used[used >= 0]
-                place[used] = np.arange(len(used))
-                rows.append((int(group[some[0]]), int(depth[some[0]]), text.vocab.take(pa.array(used)).to_pylist(),
-                             place[suffixes[some]].T.tobytes(), counts[some].astype(np.int32).tobytes()))
+                own = suffixes[some]
+                used[:] = False
+                used[own.reshape(-1)] = True
+                words = np.flatnonzero(used[:-1])
+                place[words] = np.arange(len(words))
+                rows.append((int(group[some[0]]), int(depth[some[0]]), text.vocab.take(pa.array(words)).to_pylist(),
+                             _packed(place[own]), counts[some].astype(np.int32).tobytes()))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.repeat(text.lang, len(rows)), *(pa.array(c, t) for c, t in zip(zip(*rows), (
                     pa.int32(), pa.int32(), pa.list_(pa.string()), pa.binary(), pa.binary())))], ["lang", "group", "depth", "words", "suffixes", "counts"])
@@ -177,12 +200,10 @@ def _subtree(min_count: int):
         lists = rows["words"].combine_chunks()
         words = lists.flatten().dictionary_encode()
         ends = np.cumsum(lists.value_lengths().to_numpy())
-        places, parts = words.indices.to_numpy(), []
-        for end, size, packed in zip(ends, lists.value_lengths().to_pylist(), rows["suffixes"].to_pylist()):
-            own = np.append(places[end - size:end], -1).astype(np.int32)
-            parts.append(own[np.frombuffer(packed, np.int32).reshape(LONGEST, -1).T])
-        counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.int32).astype(np.int64)
-        leaves, counts = _leaves(np.concatenate(parts), counts)
+        places, parts, counts = words.indices.to_numpy(), [], [np.frombuffer(c, np.int32) for c in rows["counts"].to_pylist()]
+        for end, size, packed, own in zip(ends, lists.value_lengths().to_pylist(), rows["suffixes"].to_pylist(), counts):
+            parts.append(np.append(places[end - size:end], -1).astype(np.int32)[_unpacked(packed, len(own))])
+        leaves, counts = _leaves(np.concatenate(parts), np.concatenate(counts).astype(np.int64))
         vocab, new, found, depth = words.dictionary.to_pylist(), np.arange(len(leaves)) == 0, [], rows["depth"][0].as_py()
         for size in range(1, LONGEST + 1):
             new[1:] |= np.diff(leaves[:, size - 1]) != 0
@@ -201,9 +222,8 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, budget: int = GRO
     """Counts of all words, and of all phrases of two to five words that occur ``min_count`` times or more:
     (lang, phrase, f), for phrases also their ``size`` in words."""
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    words = saved(docs.mapInArrow(_word_counts, "lang string, phrase string, key long, f long").groupBy("lang", "phrase").agg(
-        F.sum("f").alias("f"), F.first("key").alias("key")), "words")
-    often = words.filter(F.col("f") >= min_count)
+    words = saved(docs.mapInArrow(_word_counts, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f")), "words")
+    often = words.filter(F.col("f") >= min_count).mapInArrow(_with_keys, "key long, f long")
     # One bit for each possible remainder: a word that shares its bit costs traffic and changes no count.
     bits = np.zeros(1 << FILTER_BITS, bool)
     bits[[r[0] for r in often.select(F.col("key").bitwiseAND((1 << FILTER_BITS) - 1)).distinct().toLocalIterator()]] = True
@@ -218,7 +238,7 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, budget: int = GRO
     suffixes = docs.mapInArrow(_to_groups(frequent, groups), "lang string, group int, depth int, words array<string>, suffixes binary, counts binary")
     found = suffixes.groupBy("lang", "group").applyInArrow(_subtree(min_count), "lang string, phrase string, size int, f long")
     phrases = found.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")).filter(F.col("f") >= min_count)
-    return words.drop("key"), saved(phrases, "phrases")
+    return words, saved(phrases, "phrases")
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP, budget: int = GROUP_SUFFIXES) -> DataFrame:
