@@ -4,8 +4,9 @@ Counting every phrase of up to five words means counting the suffixes of all pie
 after five words: the paths of a suffix tree. The tree is built in parts that fit into memory. Suffixes are
 told apart by their first word; where too many begin alike, by their first two words, and so on (vertical
 partitioning). Such prefixes are then grouped up to a budget of suffixes, each group builds its subtree by
-itself, and a phrase's count is the total of the leaves below it. Suffixes end before the first rare word,
-since no phrase with one can be frequent, and each batch of text sends equal suffixes once, with their number.
+itself, and a phrase's count is the total of the leaves below it. Suffixes end before the first rare
+word or pair of words, since no phrase with one can be frequent, and each batch of text sends equal suffixes
+once, with their number.
 
 A phrase is scored by its weakest cut in two: the count that it has, over the count to expect if both parts
 were strewn at random. Phrases that only occur within one longer phrase are left out.
@@ -33,6 +34,8 @@ MIN_COUNT = 100
 TOP = 2_000
 GROUP_SUFFIXES = 2_000_000  # suffixes in a group: some 200 MB while its subtree is built
 FILTER_BITS = 22
+PAIR_SLICE = 1 << 16  # pair counts are added up in slices of this size,
+PAIR_SLICES = 256  # of which there are at most so many: 16 million counts
 END = b".,;:!?\n\x0b\x0c\r"  # characters that end a piece
 _SAME = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + END, b"abcdefghijklmnopqrstuvwxyz " + b"\n" * len(END))
 
@@ -100,18 +103,57 @@ def _leaves(suffixes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     return suffixes[order[starts]], np.add.reduceat(counts[order], starts)
 
 
-def _frequent_suffixes(text: Text, frequent: np.ndarray) -> np.ndarray:
-    """The suffixes of two to five words that stand in one piece and have no rare word."""
-    known = ((frequent[(text.keys & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64) >> 3]
-              >> (text.keys & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
-    n, goes_on = len(text.codes), known[text.codes]
-    suffixes = np.full((n, LONGEST), -1, np.int32)
-    suffixes[goes_on, 0] = text.codes[goes_on]
-    for depth in range(1, min(LONGEST, n)):
-        goes_on = goes_on[:n - depth] & known[text.codes[depth:]] & (text.pieces[depth:] == text.pieces[:n - depth])
-        at = np.flatnonzero(goes_on)
-        suffixes[at, depth] = text.codes[at + depth]
-    return suffixes[suffixes[:, 1] >= 0]
+def _has_bit(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return ((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1).astype(bool)
+
+
+class Frequent(NamedTuple):
+    """Bits for the hashes of frequent words and pairs. Rare ones may share them, which costs traffic and changes no count."""
+    words: np.ndarray
+    pairs: np.ndarray
+
+    def known(self, text: Text) -> np.ndarray:
+        return _has_bit(self.words, (text.keys & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64))[text.codes]
+
+    def pairs_in(self, text: Text) -> tuple[np.ndarray, np.ndarray]:
+        """Which words of a text begin a pair of frequent words in one piece, and the hash of the pair there."""
+        known, keys = self.known(text), text.keys[text.codes]
+        at = np.flatnonzero(known[:-1] & known[1:] & (text.pieces[:-1] == text.pieces[1:]))
+        size = np.uint64(8 * len(self.pairs) - 1)
+        return at, (mix(keys[at] * np.uint64(31) + keys[at + 1]) & size).astype(np.int64)
+
+
+def _pair_counts(frequent: Frequent, min_count: int):
+    """How many pairs of frequent words each hash has in a partition, as far as that matters, by slice."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(8 * len(frequent.pairs), np.int64)
+        for text in _texts(batches):
+            counts += np.bincount(frequent.pairs_in(text)[1], minlength=len(counts))
+        slices = np.minimum(counts, min_count).astype(np.int32).reshape(-1, PAIR_SLICE)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(slices))), pa.array([pa.compress(x.tobytes(), "zstd", asbytes=True) for x in slices])],
+                                         ["slice", "counts"])
+    return run
+
+
+def _frequent_pairs(min_count: int):
+    def run(rows: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(pa.decompress(c.as_py(), 4 * PAIR_SLICE, "zstd", asbytes=True), np.int32).astype(np.int64) for c in rows["counts"])
+        return pa.table({"slice": rows["slice"][:1], "bits": pa.array([np.packbits(total >= min_count, bitorder="little").tobytes()])})
+    return run
+
+
+def _frequent_suffixes(text: Text, frequent: Frequent) -> np.ndarray:
+    """The suffixes of two to five words that stand in one piece and end before the first rare word or pair."""
+    n, goes_on = len(text.codes), np.zeros(len(text.codes), bool)
+    at, pairs = frequent.pairs_in(text)
+    at = at[_has_bit(frequent.pairs, pairs)]
+    goes_on[at] = True
+    suffixes = np.full((len(at), LONGEST), -1, np.int32)
+    suffixes[:, 0], rows = text.codes[at], np.arange(len(at))
+    for depth in range(1, LONGEST):
+        suffixes[rows, depth] = text.codes[at[rows] + depth]
+        rows = rows[goes_on[np.minimum(at[rows] + depth, n - 1)]]
+    return suffixes
 
 
 def _packed(suffixes: np.ndarray) -> bytes:
@@ -159,7 +201,7 @@ class Groups:
         return group, depth, slot
 
 
-def _loads(frequent: np.ndarray, groups: Groups):
+def _loads(frequent: Frequent, groups: Groups):
     """How many suffixes without a group fall into each slot for one word more."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in _texts(batches):
@@ -170,7 +212,7 @@ def _loads(frequent: np.ndarray, groups: Groups):
     return run
 
 
-def _to_groups(frequent: np.ndarray, groups: Groups):
+def _to_groups(frequent: Frequent, groups: Groups):
     """The suffixes of each batch by group: the words used, the suffixes as places of these words, and their counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in _texts(batches):
@@ -224,12 +266,15 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, budget: int = GRO
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     words = saved(docs.mapInArrow(_word_counts, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f")), "words")
     often = words.filter(F.col("f") >= min_count).mapInArrow(_with_keys, "key long, f long")
-    # One bit for each possible remainder: a word that shares its bit costs traffic and changes no count.
-    bits = np.zeros(1 << FILTER_BITS, bool)
-    bits[[r[0] for r in often.select(F.col("key").bitwiseAND((1 << FILTER_BITS) - 1)).distinct().toLocalIterator()]] = True
-    frequent = np.packbits(bits, bitorder="little")
-
+    words_often = np.zeros(1 << FILTER_BITS, bool)
+    words_often[[r[0] for r in often.select(F.col("key").bitwiseAND((1 << FILTER_BITS) - 1)).distinct().toLocalIterator()]] = True
     total = often.agg(F.sum("f")).first()[0] or 0
+    slices = min(PAIR_SLICES, 1 << (total // (16 * PAIR_SLICE)).bit_length())
+    frequent = Frequent(np.packbits(words_often, bitorder="little"), np.zeros(slices * PAIR_SLICE // 8, np.uint8))
+    pairs = docs.mapInArrow(_pair_counts(frequent, min_count), "slice long, counts binary").groupBy("slice").applyInArrow(
+        _frequent_pairs(min_count), "slice long, bits binary").orderBy("slice").collect()
+    frequent = frequent._replace(pairs=np.frombuffer(b"".join(r["bits"] for r in pairs), np.uint8) if pairs else frequent.pairs)
+
     groups = Groups(1 << max(12, (8 * total // budget).bit_length()))
     slot = F.shiftrightunsigned("key", FILTER_BITS).bitwiseAND(groups.slots - 1)
     loads = often.groupBy(slot.alias("slot")).agg(F.sum("f").alias("load"))
