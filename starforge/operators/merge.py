@@ -1,9 +1,7 @@
-"""Keyed merges that rewrite only the hash buckets their keys fall in."""
+"""Updating a table by key: only the partitions that the keys fall in are written again."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, functions as F
 
 from starforge.store import Warehouse
@@ -15,42 +13,18 @@ def bucket_of(keys: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def touched_buckets(df: DataFrame) -> list[int]:
-    """The distinct bucket numbers of ``df`` (at most the bucket count)."""
-    return [r[0] for r in df.select(BUCKET).distinct().collect()]
-
-
-def prepare_merge(wh: Warehouse, table: str, updates: DataFrame, keys: list[str],
-                  combine: Callable[[DataFrame | None, DataFrame], DataFrame],
-                  buckets: int = 64) -> tuple[DataFrame, list[int]]:
-    """New contents of the buckets ``updates`` touch, and those buckets, for a table
-    hash-bucketed on ``keys``. ``combine(old, new)`` receives the stored rows of the
-    touched buckets (None for a new table) and the updates, both with the bucket column.
-    Commit the result with ``Warehouse.write_many(..., replace={table: (BUCKET, touched)})``.
-    """
-    if wh.exists(table):  # a table keeps the number of buckets that it began with
-        buckets = wh.schema(table)[BUCKET].metadata.get("buckets", buckets)
-    new = updates.withColumn(BUCKET, bucket_of(keys, buckets))
-    touched = touched_buckets(new)
-    old = wh.read(table).where(F.col(BUCKET).isin(touched)) if wh.exists(table) else None
-    return combine(old, new).withMetadata(BUCKET, {"buckets": buckets}), touched
-
-
-def merge_buckets(wh: Warehouse, table: str, updates: DataFrame, keys: list[str],
-                  combine: Callable[[DataFrame | None, DataFrame], DataFrame], buckets: int = 64,
-                  tag: str | None = None) -> list[int]:
-    """Merge ``updates`` into ``table``, rewriting only the touched buckets in one atomic
-    commit; rows in other buckets keep their files. Returns the touched buckets."""
-    merged, touched = prepare_merge(wh, table, updates, keys, combine, buckets)
-    wh.replace_partitions(table, merged, BUCKET, touched, tag=tag)
+def upsert_by_key(wh: Warehouse, table: str, updates: DataFrame, keys: list[str], buckets: int = 64) -> list[int]:
+    """Rows of ``updates`` replace stored rows with equal ``keys``; new keys are added. The table is partitioned by a
+    hash of the keys, and keeps the number of ``buckets`` that it began with. Returns those written. Doing it again changes nothing."""
+    if wh.exists(table):
+        buckets = int(wh.get_property(table, "buckets"))
+    new = updates.withColumn(BUCKET, bucket_of(keys, buckets)).checkpoint(eager=True)
+    touched = [r[0] for r in new.select(BUCKET).distinct().collect()]  # at most ``buckets``
+    if wh.exists(table):
+        old = wh.stored(table).where(F.col(BUCKET).isin(touched))
+        new = old.join(new.select(*keys), keys, "left_anti").unionByName(new.select(*old.columns))
+        wh.replace_partitions(table, new, [BUCKET])
+    else:
+        wh.write(table, new, partition_by=[BUCKET])
+        wh.set_property(table, "buckets", str(buckets))
     return touched
-
-
-def upsert_by_key(wh: Warehouse, table: str, updates: DataFrame, keys: list[str], buckets: int = 64,
-                  tag: str | None = None) -> list[int]:
-    """Rows of ``updates`` replace stored rows with equal ``keys``; new keys are added."""
-    def combine(old, new):
-        if old is None:
-            return new
-        return old.join(new.select(*keys), keys, "left_anti").unionByName(new.select(*old.columns))
-    return merge_buckets(wh, table, updates, keys, combine, buckets, tag)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over ``min_partitions`` (default: the cluster's parallelism)
+def spread(df: DataFrame, by: str | None = None, min_partitions: int | None = None) -> DataFrame:
+    """Deal ``df`` over ``min_partitions`` (default: the cluster's parallelism)
     only when it has fewer partitions than that, as one small file does. A large input
-    already has many splits and passes through with no shuffle."""
+    already has many splits and passes through with no shuffle. ``by`` names a column, if
+    ``df`` has it, whose equal values should stay together."""
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        return df.repartition(target, by) if by in df.columns else df.repartition(target)
     return df

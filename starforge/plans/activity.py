@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from starforge.functions import epoch_ms_to_timestamp, utc_date, week_start, weekday_sunday0
+from starforge.functions.time import MS_PER_DAY
 from starforge.plans.star import is_play, latest_first_order
 from starforge.schemas import STAGING_EVENT_WIDTHS
 from starforge.sources.tables import read_source
@@ -128,6 +129,53 @@ def session_summary_job(spark, source_dir):
     return session_summary(_log(spark, source_dir))
 
 
+CONCURRENT_SESSIONS_BY_USER_SQL = """
+WITH s AS (SELECT session_id, MIN(user_id) AS user_id, MIN(ts) AS a, MAX(ts) AS b FROM log_events GROUP BY session_id HAVING MIN(user_id) IS NOT NULL),
+edges AS (SELECT user_id, t, SUM(d) AS d FROM (SELECT user_id, a AS t, 1 AS d FROM s UNION ALL SELECT user_id, b, -1 FROM s) GROUP BY ALL),
+levels AS (SELECT user_id, SUM(d) OVER w AS running, LEAD(t) OVER w - t AS ms FROM edges WINDOW w AS (PARTITION BY user_id ORDER BY t)),
+o AS (SELECT user_id, COUNT(*) AS n FROM s WHERE EXISTS (
+        SELECT 1 FROM s x WHERE x.user_id = s.user_id AND x.session_id <> s.session_id AND x.a < x.b AND s.a < s.b AND x.a < s.b AND s.a < x.b)
+      GROUP BY user_id)
+SELECT user_id, (SELECT COUNT(*) FROM s WHERE s.user_id = l.user_id) AS sessions, ANY_VALUE(o.n) AS overlapping_sessions,
+       CAST(MAX(running) AS BIGINT) AS max_running, CAST(SUM(ms) FILTER (running >= 2) AS BIGINT) AS overlap_ms
+FROM levels l JOIN o USING (user_id) GROUP BY user_id
+"""
+
+
+def concurrent_sessions_by_user(log: DataFrame) -> DataFrame:
+    """Users with two or more sessions running at once: (user_id, sessions, overlapping_sessions, max_running,
+    overlap_ms). A session runs up to, but not including, its last event, so sessions that only touch don't overlap.
+
+    Sessions are cut at midnight and swept day by day, so that a user with very many of them is shared out.
+    """
+    sessions = log.groupBy("session_id").agg(F.min("user_id").alias("user_id"), F.min("ts").alias("start"), F.max("ts").alias("end")).where(
+        F.col("user_id").isNotNull())
+    day = F.lit(MS_PER_DAY)
+    days = sessions.where(F.col("start") < F.col("end")).withColumn("day", F.explode(F.sequence(
+        F.floor(F.col("start") / day), F.floor((F.col("end") - 1) / day))))
+    pieces = days.select("user_id", "session_id", "day", F.greatest("start", F.col("day") * day).alias("a"),
+                         F.least("end", (F.col("day") + 1) * day).alias("b"))
+
+    in_order = Window.partitionBy("user_id", "day").orderBy("a", "b", "session_id")
+    before = F.max("b").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    meets = F.coalesce(before > F.col("a"), F.lit(False)) | F.coalesce(F.lead("a").over(in_order) < F.col("b"), F.lit(False))
+    overlapping = pieces.withColumn("meets", meets).where("meets").groupBy("user_id").agg(
+        F.countDistinct("session_id").alias("overlapping_sessions"))
+
+    edges = pieces.select("user_id", "day", F.explode(F.array(
+        F.struct(F.col("a").alias("t"), F.lit(1).alias("step")), F.struct(F.col("b").alias("t"), F.lit(-1).alias("step")))).alias("e"))
+    edges = edges.groupBy("user_id", "day", "e.t").agg(F.sum("e.step").alias("step"))
+    by_time = Window.partitionBy("user_id", "day").orderBy("t")
+    levels = edges.select("user_id", F.sum("step").over(by_time).alias("running"), (F.lead("t").over(by_time) - F.col("t")).alias("ms"))
+    running = levels.where(F.col("running") >= 2).groupBy("user_id").agg(F.max("running").alias("max_running"), F.sum("ms").alias("overlap_ms"))
+    return sessions.groupBy("user_id").agg(F.count(F.lit(1)).alias("sessions")).join(overlapping, "user_id").join(running, "user_id").select(
+        "user_id", "sessions", "overlapping_sessions", "max_running", "overlap_ms")
+
+
+def concurrent_sessions_by_user_job(spark, source_dir):
+    return concurrent_sessions_by_user(_log(spark, source_dir))
+
+
 USER_LISTENING_SUMMARY_SQL = """
 WITH d AS (SELECT DISTINCT ON (src_file, src_line) * FROM log_events WHERE user_id IS NOT NULL),
 cur AS (SELECT user_id, level FROM d

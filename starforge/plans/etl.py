@@ -1,14 +1,16 @@
 """The star load: stage events and songs, then fill artists, users, songs, time and
 songplays in that order.
 
-Every table write is atomic (see ``store.Warehouse``) and tagged ``<run_id>:<table>``.
-Running again with the same ``run_id`` skips tables that already finished, so a load
-stopped after, or during, any write is restarted without emptying or doubling a table.
+A table changes only when its new rows are complete (see ``store.Warehouse``), and keeps the
+``run_id`` that wrote it. Running again with the same ``run_id`` skips tables that already finished, so a
+load stopped after, or during, any write is restarted without emptying or doubling a table.
+
+Log rows and songplays are stored by the log file that they came from, if it is known. Single files can then
+be loaded again, or rows deleted from them, while all others stay as they are.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -19,16 +21,14 @@ from starforge.operators import with_unique_ids
 from starforge.operators.parallelism import spread
 from starforge.plans import star
 from starforge.sources.tables import read_source
-from starforge.store import Warehouse
+from starforge.store import Warehouse, next_id
 
 STAR_TABLES = ["staging_events", "staging_songs", "artists", "users", "songs", "time", "songplays"]
 
 
-def _next_id(wh: Warehouse, table: str, column: str, mode: str) -> int:
-    if mode != "append" or not wh.exists(table):
-        return 1
-    top = wh.read(table).agg(F.max(column)).first()[0]
-    return (top or 0) + 1
+# What a table's files are arranged by. staging_events shows the log file as a column of its own, songplays does not.
+FILE_COLUMNS = {"staging_events": "src_file", "songplays": "_src_file", "staging_songs": "_delivery"}
+FIRST_DELIVERY = "first"
 
 
 def run_star_etl(wh: Warehouse, log_events: DataFrame | None = None, song_records: DataFrame | None = None, mode: str = "overwrite",
@@ -46,22 +46,23 @@ def run_star_etl(wh: Warehouse, log_events: DataFrame | None = None, song_record
     """
     spark = wh.spark
     apply_recommended_settings(spark)
-    run_id = run_id or uuid.uuid4().hex
+    def start(table: str, column: str) -> int:
+        return next_id(wh, table, column) if mode == "append" else 1
 
     def step(table: str, build: Callable[[], DataFrame]) -> None:
-        tag = f"{run_id}:{table}"
-        if wh.has_tag(tag):
+        if run_id is not None and wh.loaded_by(table) == run_id:
             return
         df = build()
         if before_write is not None:
             df = before_write(table, df)
-        wh.write(table, df, mode=mode, tag=tag)
+        by_file = FILE_COLUMNS.get(table)
+        wh.write(table, df, mode=mode, run=run_id, partition_by=[by_file] if by_file in df.columns else None)
         if on_table_written is not None:
             on_table_written(table)
 
     def staged_events() -> DataFrame:
-        ev = with_unique_ids(spread(star.staging_events_from_log(log_events)), "staging_events_id",
-                             _next_id(wh, "staging_events", "staging_events_id", mode))
+        ev = with_unique_ids(spread(star.staging_events_from_log(log_events), "src_file"), "staging_events_id",
+                             start("staging_events", "staging_events_id"))
         return ev.select("staging_events_id", *[c for c in ev.columns if c != "staging_events_id"])
 
     if log_events is not None:
@@ -69,18 +70,24 @@ def run_star_etl(wh: Warehouse, log_events: DataFrame | None = None, song_record
     if song_records is not None:
         step("staging_songs", lambda: with_unique_ids(
             star.staging_songs_from_records(song_records), "staging_songs_id",
-            _next_id(wh, "staging_songs", "staging_songs_id", mode)).select(
-                "staging_songs_id", *star.STAGING_SONG_NAMES, *[c for c in ("src_file",) if c in song_records.columns]))
+            start("staging_songs", "staging_songs_id")).select(
+                "staging_songs_id", *star.STAGING_SONG_NAMES, *[c for c in ("src_file",) if c in song_records.columns],
+                F.lit(FIRST_DELIVERY).alias("_delivery")))
     step("artists", lambda: star.build_dim_artists(wh.read("staging_songs")))
     step("users", lambda: star.build_dim_users(wh.read("staging_events"), users_rank_over))
     step("songs", lambda: star.build_dim_songs(wh.read("staging_songs"), rounding))
     step("time", lambda: star.build_dim_time(wh.read("staging_events")))
-    step("songplays", lambda: star.build_fact_songplays(
-        wh.read("staging_events"), wh.read("songs"), wh.read("artists"), rounding,
-        id_start=_next_id(wh, "songplays", "songplay_id", mode)))
+    step("songplays", lambda: songplays_by_file(wh, wh.read("staging_events"), rounding, start("songplays", "songplay_id")))
     return table_counts(wh, STAR_TABLES)
 
 
+def songplays_by_file(wh: Warehouse, events: DataFrame, rounding: str = "half_even", id_start: int = 1) -> DataFrame:
+    """Songplays of ``events`` against the songs and artists of ``wh``, with the log file that they are stored by."""
+    known = "src_file" in events.columns
+    fact = star.build_fact_songplays(events, wh.read("songs"), wh.read("artists"), rounding, ("src_file",) if known else (), id_start)
+    return fact.withColumnRenamed("src_file", "_src_file")
+
+
 STAR_SCHEMAS = {
     "staging_events": schemas.STAGING_EVENTS, "staging_songs": schemas.STAGING_SONGS, "artists": schemas.ARTISTS,
     "users": schemas.USERS, "songs": schemas.SONGS, "time": schemas.TIME, "songplays": schemas.SONGPLAYS,
@@ -117,7 +124,7 @@ def build_star_tables(wh: Warehouse, log_events: DataFrame, song_records: DataFr
                       rounding: str = "half_even") -> None:
     """Write only the requested star tables, straight from the inputs (no staging copy).
 
-    The rows are those ``run_star_etl`` writes; songs and artists are committed first
+    The rows are those ``run_star_etl`` writes; songs and artists come first
     because the fact matches against the written tables.
     """
     events = star.staging_events_from_log(log_events)

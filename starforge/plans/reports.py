@@ -67,15 +67,19 @@ def star_lookup(songplays: DataFrame, users: DataFrame, songs: DataFrame, artist
     every event timestamp with exactly these values, and joining it (nearly as large
     as the log) would shuffle the whole fact for two integers.
     """
-    dims = [(users.select("user_id", "first_name", "last_name"), "user_id"),
-            (songs.select("song_id", "title"), "song_id"),
-            (artists.select("artist_id", F.col("name").alias("artist_name")), "artist_id")]
-    out = songplays
-    for dim, key in dims:
-        # Dimensions within the broadcast limit never shuffle the fact; larger ones join by key.
-        side, _ = broadcast_if_small(dim)
-        out = out.join(side, key, "left")
-    return out.select("songplay_id", "start_time", "user_id", "first_name", "last_name", "level", "title",
+    # Dimensions within the broadcast limit never shuffle the fact; larger ones join by key.
+    titles, few_songs = broadcast_if_small(songs.select("song_id", "title"))
+    names, few_artists = broadcast_if_small(artists.select("artist_id", F.col("name").alias("artist_name")))
+    people, _ = broadcast_if_small(users.select("user_id", "first_name", "last_name"))
+    if few_songs and few_artists:
+        out = songplays.join(titles, "song_id", "left").join(names, "artist_id", "left")
+    else:
+        # Plays without a song would all meet in one task: they go around the joins.
+        matched = F.col("song_id").isNotNull() | F.col("artist_id").isNotNull()
+        found = songplays.where(matched).join(titles, "song_id", "left").join(names, "artist_id", "left")
+        others = songplays.where(~matched).withColumns({c: F.lit(None).cast("string") for c in ("title", "artist_name")})
+        out = found.unionByName(others)
+    return out.join(people, "user_id", "left").select("songplay_id", "start_time", "user_id", "first_name", "last_name", "level", "title",
                       "artist_name", F.hour("start_time").alias("hour"),
                       weekday_sunday0(F.col("start_time")).alias("weekday"))
 

@@ -59,8 +59,8 @@ def struct(columns, widths: dict[str, int] | None = None, not_null: tuple[str, .
     return StructType(fields)
 
 
-STAGING_EVENTS = struct([("staging_events_id", L)] + STAGING_EVENT_COLUMNS, STAGING_EVENT_WIDTHS)
-STAGING_SONGS = struct([("staging_songs_id", L)] + STAGING_SONG_COLUMNS, STAGING_SONG_WIDTHS)
+STAGING_EVENTS = struct([("staging_events_id", L)] + STAGING_EVENT_COLUMNS, STAGING_EVENT_WIDTHS, not_null=("staging_events_id",))
+STAGING_SONGS = struct([("staging_songs_id", L)] + STAGING_SONG_COLUMNS, STAGING_SONG_WIDTHS, not_null=("staging_songs_id",))
 TICKETS = struct(TICKET_COLUMNS, TICKET_WIDTHS,
                  not_null=tuple(n for n, _ in TICKET_COLUMNS if n != "ticketholder_id"))
 

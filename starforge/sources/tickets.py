@@ -71,12 +71,12 @@ def parse_ticket_lines(lines: DataFrame, with_id: bool = True, line_col: str = "
     return lines.withColumn("_f", fields).select(*lines.columns, *typed, full_reason.alias("reason"))
 
 
-def load_tickets(wh: Warehouse, lines: DataFrame, table: str = "sporting_event_ticket", mode: str = "overwrite") -> int:
+def load_tickets(wh: Warehouse, lines: DataFrame, table: str = "sporting_event_ticket", mode: str = "overwrite") -> None:
     """Strict load: any bad line fails the write and the table keeps its previous contents."""
     parsed = parse_ticket_lines(lines)
     checked = fail_when(parsed, "id", F.col("reason").isNotNull(), "bad ticket line",
                         F.concat_ws(" ", F.col("reason"), F.lit("in"), F.col("line")))
-    return wh.write(table, checked.select(*TICKET_NAMES), mode=mode)
+    wh.write(table, checked.select(*TICKET_NAMES), mode=mode)
 
 
 def split_ticket_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -87,13 +87,13 @@ def split_ticket_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def load_tickets_quarantine(wh: Warehouse, lines: DataFrame, table: str = "sporting_event_ticket",
-                            quarantine: str = "ticket_quarantine", mode: str = "overwrite") -> int:
+                            quarantine: str = "ticket_quarantine", mode: str = "overwrite") -> None:
     good, bad = split_ticket_lines(lines)
-    return wh.write_many({table: good, quarantine: bad}, mode=mode)
+    wh.write_many({table: good, quarantine: bad}, mode=mode)
 
 
 def load_tickets_with_sequence(wh: Warehouse, lines: DataFrame, table: str = "sporting_event_ticket",
-                               mode: str = "overwrite") -> int:
+                               mode: str = "overwrite") -> None:
     """Strict load of lines that omit the id field: ids come from a sequence (distinct
     positive whole numbers, stored as DOUBLE as the column declares), above any id
     already in the table when appending."""
@@ -101,9 +101,9 @@ def load_tickets_with_sequence(wh: Warehouse, lines: DataFrame, table: str = "sp
     parsed = fail_when(parse_ticket_lines(lines, with_id=False), "sporting_event_id", F.col("reason").isNotNull(),
                        "bad ticket line", F.concat_ws(" ", F.col("reason"), F.lit("in"), F.col("line")))
     # Without gaps, so that ids stay small enough for a double to tell them apart.
-    with_ids = with_dense_ids(parsed.select(*TICKET_NAMES[1:]), "_seq", [F.col(c) for c in TICKET_NAMES[1:]], start=start)
+    with_ids = with_dense_ids(parsed.select(*TICKET_NAMES[1:]), "_seq", start=start)
     rows = with_ids.select(F.col("_seq").cast("double").alias("id"), *TICKET_NAMES[1:])
-    return wh.write(table, rows, mode=mode)
+    wh.write(table, rows, mode=mode)
 
 
 # The good ticket lines, stated in DuckDB SQL over ticket_lines (f[1..9] are the fields).

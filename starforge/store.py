@@ -1,33 +1,25 @@
-"""Warehouse of Parquet tables with atomic replace and append.
+"""The library's tables: Parquet tables in Spark's catalogue, all of one database.
 
-Every write goes to a fresh segment folder first. Only after all of a write's segments
-are complete does one small commit record, ``_log/<version>``, make them visible, so a
-write that fails part way leaves every table as it was: never empty, never partial.
-A commit may carry a ``tag`` (for example ``run-7:users`` or ``plays-stream:42``);
-jobs look tags up to skip work that already finished, which makes reruns, restarts
-and streaming micro-batches exactly-once.
+``write`` replaces a table: the new contents are written to a folder of their own, and only when
+they are complete does the table's name pass to them, so a write that fails leaves the earlier contents.
+``append`` adds rows. ``replace_partitions`` rewrites only the partitions that its rows fall in, so
+that doing it again, after a crash or for a second delivery, changes nothing twice.
 
-Table contents are the last ``overwrite`` segment plus any later ``append`` segments.
-Segment folders that no commit names (left by a failed write) are never read.
+Columns whose names begin with an underscore only arrange the files. ``read`` leaves them out,
+``stored`` has them. Table names last as long as the session's catalogue: give the session a metastore
+to find the tables again from another one.
 """
 
 from __future__ import annotations
 
-import json
+import re
 import uuid
-from dataclasses import dataclass, field
+import zlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-
-@dataclass
-class Commit:
-    version: int
-    tag: str | None
-    entries: list[dict] = field(default_factory=list)
-    info: dict = field(default_factory=dict)
+LOADED_BY = "loaded_by"  # table property: the run that wrote the table last
 
 
 def next_id(wh: Warehouse, table: str, column: str) -> int:
@@ -38,133 +30,72 @@ def next_id(wh: Warehouse, table: str, column: str) -> int:
 
 
 class Warehouse:
-    """A folder of tables. ``root`` should sit in shared storage (see ``config.shared_root``)."""
-
-    def __init__(self, spark: SparkSession, root: str, snapshot_digits: int = 3):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        # Commits are grouped in chunks of 10**snapshot_digits versions (the versions
-        # whose zero-padded names share all but the last ``snapshot_digits`` digits).
-        self.snapshot_digits = snapshot_digits
-        self._log: list[Commit] | None = None
-
-    # -- commit log ---------------------------------------------------------------
-    def _chunk(self, version: int) -> str:
-        return f"{version:010d}"[: 10 - self.snapshot_digits]
-
-    def _read_records(self, pattern: str) -> list[Commit]:
-        try:
-            rows = self.spark.read.text(pattern).collect()
-        except AnalysisException:
-            rows = []
-        commits = []
-        for r in rows:
-            rec = json.loads(r.value)
-            commits.append(Commit(rec["version"], rec.get("tag"), rec["entries"], rec.get("info", {})))
-        return commits
-
-    def _snapshot_chunks(self) -> list[str]:
-        """Chunk names that have a snapshot, found by listing file names only."""
-        try:
-            paths = self.spark.read.format("binaryFile").load(f"{self.root}/_snapshot/*").select("path").collect()
-        except AnalysisException:
-            return []
-        return sorted({r.path.rstrip("/").split("/")[-2] for r in paths})
-
-    def _load_log(self) -> list[Commit]:
-        """The newest snapshot (every commit before its chunk) plus the commits of that
-        chunk, selected by name prefix, so opening a long-lived warehouse does not read
-        every commit ever made. A snapshot is written before the first commit of each
-        chunk, so no later chunk can hold commits."""
-        chunks = self._snapshot_chunks()
-        if not chunks:
-            commits = self._read_records(f"{self.root}/_log/*")
-        else:
-            commits = (self._read_records(f"{self.root}/_snapshot/{chunks[-1]}")
-                       + self._read_records(f"{self.root}/_log/{chunks[-1]}*"))
-        unique = {c.version: c for c in commits}
-        return [unique[v] for v in sorted(unique)]
-
-    def _write_snapshot(self, chunk: str, before: int) -> None:
-        """Store every commit below version ``before`` as the snapshot of ``chunk``."""
-        records = [json.dumps({"version": c.version, "tag": c.tag, "entries": c.entries, "info": c.info})
-                   for c in self.log(refresh=True) if c.version < before]
-        self.spark.createDataFrame([(r,) for r in records], "value string").coalesce(1).write.mode(
-            "overwrite").text(f"{self.root}/_snapshot/{chunk}")
-
-    def log(self, refresh: bool = False) -> list[Commit]:
-        if self._log is None or refresh:
-            self._log = self._load_log()
-        return self._log
+    """A database whose files lie in ``root``, which should be shared storage (see ``config.shared_root``)."""
 
-    def has_tag(self, tag: str) -> bool:
-        return any(c.tag == tag for c in self.log())
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.database = re.sub(r"\W+", "_", self.root.rsplit("/", 1)[-1]).lower() + f"_{zlib.crc32(self.root.encode()):08x}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
 
-    def tagged(self, prefix: str) -> list[Commit]:
-        return [c for c in self.log() if c.tag and c.tag.startswith(prefix)]
-
-    def _commit(self, entries: list[dict], tag: str | None, info: dict | None, attempts: int = 20) -> int:
-        """Publish ``entries`` as the next free version.
-
-        The write refuses an existing version folder, so two writers never publish the
-        same version. A taken version (another writer's commit, or the empty folder of a
-        commit that died while being written) is skipped; readers ignore such gaps.
-        """
-        log = self.log()
-        version = (log[-1].version + 1) if log else 1
-        for _ in range(attempts):
-            record = json.dumps({"version": version, "tag": tag, "entries": entries, "info": info or {}})
-            if log and self._chunk(version) != self._chunk(log[-1].version):
-                # First commit of a new chunk: snapshot everything before it first.
-                self._write_snapshot(self._chunk(version), version)
-            try:
-                (self.spark.createDataFrame([(record,)], "value string").coalesce(1)
-                 .write.mode("errorifexists").text(f"{self.root}/_log/{version:010d}"))
-            except AnalysisException:
-                log = self.log(refresh=True)
-                if tag is not None and self.has_tag(tag):
-                    raise RuntimeError(f"commit {tag!r} was already published by another writer")
-                version = max(version, (log[-1].version if log else 0)) + 1
-                continue
-            self._log = sorted(self.log() + [Commit(version, tag, entries, info or {})], key=lambda c: c.version)
-            return version
-        raise RuntimeError(f"could not publish a commit to {self.root} after {attempts} attempts")
+    def name(self, table: str) -> str:
+        return f"`{self.database}`.`{table}`"
 
     # -- writes -------------------------------------------------------------------
-    def _write_segment(self, table: str, df: DataFrame, partition_by=None) -> str:
-        segment = f"{self.root}/{table}/seg-{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
+    def _written(self, table: str, df: DataFrame, partition_by: list[str] | None, bucket_by: tuple[int, str] | None) -> str:
+        """``df`` as a table with a name and a folder of its own."""
+        fresh = f"{table}_{uuid.uuid4().hex}"
+        writer = df.write.option("path", f"{self.root}/{table}/{fresh}").option("partitionOverwriteMode", "dynamic")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(segment)
-        return segment
-
-    def write_many(self, frames: dict[str, DataFrame], mode: str = "overwrite", tag: str | None = None,
-                   info: dict | None = None, partition_by: dict | None = None,
-                   modes: dict[str, str] | None = None, replace: dict[str, tuple[str, list]] | None = None) -> int:
-        """Write several tables and publish them in one atomic commit. ``modes`` may set
-        'overwrite' or 'append' per table (default ``mode``); ``replace`` maps a table to
-        (column, values) whose partitions its frame replaces."""
-        entries = []
-        for table, df in frames.items():
-            if table in (replace or {}):
-                column, values = replace[table]
-                entries.append({"table": table, "mode": "replace", "segment": self._write_segment(table, df, [column]),
-                                "partition_by": [column], "column": column, "values": sorted(set(values)),
-                                "schema": df.schema.json()})
-                continue
-            table_mode = (modes or {}).get(table, mode)
-            if table_mode not in ("overwrite", "append"):
-                raise ValueError("mode must be 'overwrite' or 'append'")
-            parts = (partition_by or {}).get(table)
-            entries.append({"table": table, "mode": table_mode, "segment": self._write_segment(table, df, parts),
-                            "partition_by": parts, "schema": df.schema.json()})
-        return self._commit(entries, tag, info)
+        if bucket_by:
+            writer = writer.bucketBy(*bucket_by).sortBy(bucket_by[1])
+        writer.saveAsTable(self.name(fresh))
+        return fresh
+
+    def write_many(self, frames: dict[str, DataFrame], mode: str = "overwrite", run: str | None = None,
+                   partition_by: dict[str, list[str]] | None = None, bucket_by: dict[str, tuple[int, str]] | None = None) -> None:
+        """Replace several tables, or append to them. No table changes before the rows of all are complete.
+        ``run`` is kept with the tables (see ``loaded_by``)."""
+        if mode not in ("overwrite", "append"):
+            raise ValueError("mode must be 'overwrite' or 'append'")
+        appended = {t for t in frames if mode == "append" and self.exists(t)}
+        if appended and len(frames) == 1:
+            (table, df), = frames.items()
+            df.select(*self.stored(table).columns).write.insertInto(self.name(table))
+        else:
+            fresh = {t: self._written(t, df, (partition_by or {}).get(t), (bucket_by or {}).get(t)) for t, df in frames.items()}
+            for table, new in fresh.items():
+                if table in appended:
+                    self.spark.table(self.name(new)).select(*self.stored(table).columns).write.insertInto(self.name(table))
+                    self.drop(new)
+                else:
+                    self.drop(table)
+                    self.spark.sql(f"ALTER TABLE {self.name(new)} RENAME TO {self.name(table)}")
+        for table in frames if run else ():
+            self.set_property(table, LOADED_BY, run)
+
+    def write(self, table: str, df: DataFrame, mode: str = "overwrite", run: str | None = None,
+              partition_by: list[str] | None = None, bucket_by: tuple[int, str] | None = None) -> None:
+        self.write_many({table: df}, mode, run, {table: partition_by}, {table: bucket_by})
+
+    def append(self, table: str, df: DataFrame) -> None:
+        self.write(table, df, mode="append")
+
+    def replace_partitions(self, table: str, df: DataFrame, partition_by: list[str]) -> None:
+        """Put ``df`` in place of the partitions that it has rows in; the others keep their files. ``df`` may read ``table``."""
+        if self.exists(table):
+            df.select(*self.stored(table).columns).write.insertInto(self.name(table), overwrite=True)
+        else:
+            self.write(table, df, partition_by=partition_by)
 
-    def write(self, table: str, df: DataFrame, mode: str = "overwrite", tag: str | None = None,
-              info: dict | None = None, partition_by: list[str] | None = None) -> int:
-        return self.write_many({table: df}, mode, tag, info, {table: partition_by} if partition_by else None)
+    def empty_partitions(self, table: str, column: str, values: list) -> None:
+        """Remove all rows of some partitions, files included."""
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in self.stored(table).schema if f.name != column)
+        for value in values:
+            self.spark.sql(f"INSERT OVERWRITE {self.name(table)} PARTITION (`{column}` = :value) SELECT {nothing} WHERE false",
+                           args={"value": value})
 
+    # -- catalogue ------------------------------------------------------------------
     def create(self, table: str, schema: StructType) -> bool:
         """Create ``table`` empty with ``schema`` unless it exists; True if created."""
         if self.exists(table):
@@ -173,13 +104,30 @@ class Warehouse:
         return True
 
     def drop(self, table: str) -> bool:
-        """Drop ``table`` if it exists (its segments are no longer read); True if dropped."""
+        """Take ``table`` out of the catalogue if it is there; True if it was. Its files stay."""
+        found = self.exists(table)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        return found
+
+    def exists(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.name(table))
+
+    def tables(self) -> list[str]:
+        return sorted(t.name for t in self.spark.catalog.listTables(f"`{self.database}`") if not t.isTemporary)
+
+    def set_property(self, table: str, key: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ('{key}' = '{value}')")
+
+    def get_property(self, table: str, key: str) -> str | None:
         if not self.exists(table):
-            return False
-        self._commit([{"table": table, "mode": "drop"}], None, None)
-        return True
+            return None
+        return {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()}.get(key)
 
-    def insert(self, table: str, df: DataFrame, columns: list[str] | None = None) -> int:
+    def loaded_by(self, table: str) -> str | None:
+        """The run that wrote ``table`` last, if it gave its name."""
+        return self.get_property(table, LOADED_BY)
+
+    def insert(self, table: str, df: DataFrame, columns: list[str] | None = None) -> None:
         """Append ``df`` to ``table``, matching its columns to ``columns`` (default: the
         table's columns in order) by position and casting each to the table's type."""
         target = self.schema(table)
@@ -200,13 +148,10 @@ class Warehouse:
             for bad, message in rules:
                 value = F.when(bad, F.raise_error(F.lit(message))).otherwise(value)
             typed.append(value.alias(f.name, metadata=f.metadata))
-        return self.write(table, renamed.select(*typed), mode="append")
+        self.append(table, renamed.select(*typed))
 
     def schema(self, table: str) -> StructType:
-        entries = self._entries(table)
-        if not entries:
-            raise KeyError(f"table {table!r} has no committed contents in {self.root}")
-        return StructType.fromJson(json.loads(entries[-1]["schema"]))
+        return self.read(table).schema
 
     def describe(self) -> DataFrame:
         """(table_name, position, column_name, data_type, max_bytes, not_null) of every
@@ -218,51 +163,16 @@ class Warehouse:
             rows, "table_name string, position int, column_name string, data_type string, max_bytes int, "
                   "not_null boolean")
 
-    def record(self, tag: str, info: dict) -> int:
-        """Publish a commit that names no data, only a tag and information."""
-        return self._commit([], tag, info)
-
     # -- reads --------------------------------------------------------------------
-    def _entries(self, table: str) -> list[dict]:
-        found: list[dict] = []
-        for c in self.log():
-            for e in c.entries:
-                if e["table"] == table:
-                    found = [] if e["mode"] == "drop" else [e] if e["mode"] == "overwrite" else found + [e]
-        return found
-
-    def replace_partitions(self, table: str, df: DataFrame, column: str, values: list, tag: str | None = None,
-                           info: dict | None = None) -> int:
-        """Atomically replace the rows of ``table`` whose ``column`` is in ``values`` by
-        ``df`` (written partitioned by ``column``); rows of other values keep their files."""
-        return self.write_many({table: df}, tag=tag, info=info, replace={table: (column, values)})
-
-    def segments(self, table: str) -> list[str]:
-        return [e["segment"] for e in self._entries(table)]
-
-    def exists(self, table: str) -> bool:
-        return bool(self._entries(table))
-
-    def tables(self) -> list[str]:
-        return sorted(t for t in {e["table"] for c in self.log() for e in c.entries} if self.exists(t))
+    def stored(self, table: str) -> DataFrame:
+        """All columns of ``table``, those that arrange its files included."""
+        if not self.exists(table):
+            raise KeyError(f"there is no table {table!r} in {self.root}")
+        return self.spark.table(self.name(table))
 
     def read(self, table: str) -> DataFrame:
-        entries = self._entries(table)
-        if not entries:
-            raise KeyError(f"table {table!r} has no committed contents in {self.root}")
-        # The schema recorded at commit time spares a footer-reading job per read.
-        frames = []
-        for i, e in enumerate(entries):
-            frame = self.spark.read.schema(StructType.fromJson(json.loads(e["schema"]))).parquet(e["segment"])
-            # Partitions replaced by a later commit are pruned from this segment.
-            for later in entries[i + 1:]:
-                if later["mode"] == "replace":
-                    frame = frame.where(~F.col(later["column"]).isin(later["values"]))
-            frames.append(frame)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        df = self.stored(table)
+        return df.select(*[c for c in df.columns if not c.startswith("_")])
 
     def count(self, table: str) -> int:
         return self.read(table).count()
