@@ -41,11 +41,12 @@ def run_star_etl(wh: Warehouse, log_events: DataFrame | None = None, song_record
 
     ``mode='overwrite'`` replaces each table (the documented reset-then-load);
     ``mode='append'`` adds to it, reproducing what a rerun without a reset does.
-    ``on_table_written`` is called after each committed table and ``before_write`` may
+    ``on_table_written`` is called after each table is written and ``before_write`` may
     wrap each table's DataFrame before it is written (for checks or monitoring).
     """
     spark = wh.spark
     apply_recommended_settings(spark)
+
     def start(table: str, column: str) -> int:
         return next_id(wh, table, column) if mode == "append" else 1
 

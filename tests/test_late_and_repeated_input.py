@@ -25,7 +25,7 @@ def test_play_thirty_days_late_counts_in_its_own_hour(spark):
         rows.coalesce(1).write.mode("append").parquet(folder)
         stream = spark.readStream.schema(rows.schema).parquet(folder)
         jobs.stream_plays_per_hour(stream, wh, f"{wh.root}/_checkpoint", {"availableNow": True}).awaitTermination()
-    got = {r.window_start.toordinal(): (r.plays, r.listeners, r.paid_plays) for r in jobs.read_live_table(wh, "plays_per_hour").collect()}
+    got = {r.window_start.toordinal(): (r.plays, r.listeners, r.paid_plays) for r in wh.read("plays_per_hour").collect()}
     assert len(got) == 3 and set(got.values()) == {(2, 1, 1)}
 
 

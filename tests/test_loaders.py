@@ -95,8 +95,8 @@ def test_failed_overwrite_keeps_previous_table(spark):
     with pytest.raises(Exception):
         wh.write("t", bad)
     assert sorted(r.id for r in wh.read("t").collect()) == [0, 1, 2]
-    wh.write("t", spark.range(2), mode="append", tag="x")
-    assert wh.count("t") == 5 and wh.has_tag("x")
+    wh.write("t", spark.range(2), mode="append", run="x")
+    assert wh.count("t") == 5 and wh.loaded_by("t") == "x"
     assert Warehouse(spark, wh.root).count("t") == 5
 
 
@@ -128,20 +128,20 @@ def test_catalog_operations(spark, tmp_path):
     assert found == {("part0.json", 3), ("part1.json", 6)}
 
 
-def test_partition_replacement_keeps_other_partitions(spark):
+def test_upserts_touch_only_their_partitions_and_leave_one_scan(spark):
     from starforge.operators.merge import BUCKET, upsert_by_key
 
     wh = Warehouse(spark, new_workspace(spark, "test-replace"))
     base = spark.createDataFrame([(i, f"v{i}") for i in range(20)], "k int, v string")
     upsert_by_key(wh, "t", base, ["k"], buckets=4)
-    first = {r.k: r[BUCKET] for r in wh.read("t").collect()}
-    upsert_by_key(wh, "t", spark.createDataFrame([(3, "new"), (99, "added")], "k int, v string"), ["k"], buckets=4)
-    got = {r.k: r.v for r in wh.read("t").collect()}
-    assert got == {**{i: f"v{i}" for i in range(20)}, 3: "new", 99: "added"}
-    now = {r.k: r[BUCKET] for r in wh.read("t").collect()}
-    last = wh.log()[-1].entries[0]
-    assert last["mode"] == "replace" and set(last["values"]) == {now[3], now[99]}
-    assert len(set(first.values())) > len(last["values"]), "some buckets must be left untouched"
+    files = {r[BUCKET]: r.f for r in wh.stored("t").select(BUCKET, F.input_file_name().alias("f")).collect()}
+    touched = upsert_by_key(wh, "t", spark.createDataFrame([(3, "new"), (99, "added")], "k int, v string"), ["k"])
+    assert {r.k: r.v for r in wh.read("t").collect()} == {**{i: f"v{i}" for i in range(20)}, 3: "new", 99: "added"}
+    now = {r[BUCKET]: r.f for r in wh.stored("t").select(BUCKET, F.input_file_name().alias("f")).collect()}
+    assert set(touched) < set(files) and all((files[b] == now[b]) == (b not in touched) for b in files)
+    for i in range(12):
+        upsert_by_key(wh, "t", spark.createDataFrame([(i, "again")], "k int, v string"), ["k"])
+    assert wh.read("t")._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1 and wh.count("t") == 21
 
 
 def test_staging_load_from_files(spark, tmp_path):
@@ -164,16 +164,6 @@ def test_staging_load_from_files(spark, tmp_path):
     assert [(r.song_id, r.year, r.duration) for r in wh.read("staging_songs").collect()] == [("S1", 0, 10.5)]
 
 
-def test_commit_skips_a_version_left_empty_by_a_failed_commit(spark):
-    wh = Warehouse(spark, new_workspace(spark, "test-gap"))
-    wh.write("t", spark.range(2))
-    # A commit that died while being written leaves its version folder without a record.
-    spark.range(0).selectExpr("CAST(id AS STRING) AS value").write.text(f"{wh.root}/_log/{2:010d}")
-    fresh = Warehouse(spark, wh.root)
-    assert fresh.write("t", spark.range(3), mode="append") == 3
-    assert Warehouse(spark, wh.root).count("t") == 5
-
-
 def test_whole_file_documents_and_other_separators(spark, tmp_path):
     from starforge.sources.log_lines import read_text_lines
 
@@ -187,16 +177,6 @@ def test_whole_file_documents_and_other_separators(spark, tmp_path):
     assert piped.reason is None and piped.ticketholder_id is None
 
 
-def test_commit_log_snapshots_keep_every_table(spark):
-    wh = Warehouse(spark, new_workspace(spark, "test-snapshot"), snapshot_digits=1)
-    for i in range(23):
-        wh.write("t", spark.range(i, i + 1), mode="append" if i else "overwrite", tag=f"step:{i}")
-    reopened = Warehouse(spark, wh.root, snapshot_digits=1)
-    assert sorted(r.id for r in reopened.read("t").collect()) == list(range(23))
-    assert reopened.has_tag("step:0") and reopened.has_tag("step:22")
-    assert reopened._snapshot_chunks() == ["000000001", "000000002"]  # the first chunk has nothing before it
-
-
 def test_raw_files_to_star_in_one_call(spark, tmp_path):
     """Quoted and empty numbers count as numbers and NULL; a bad record changes no table. (Made-up rows.)"""
     import json

@@ -1,5 +1,7 @@
 """The star tables and reports checked by brute force in DuckDB over the written files."""
 
+from urllib.parse import unquote
+
 import duckdb
 import pytest
 
@@ -17,7 +19,7 @@ def built(spark, sf001):
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
     for t in STAR:
-        files = ", ".join(f"'{seg}/*.parquet'" for seg in wh.segments(t))
+        files = ", ".join(f"'{unquote(f.removeprefix('file://'))}'" for f in wh.stored(t).inputFiles())
         con.execute(f"CREATE VIEW w_{t} AS SELECT * FROM read_parquet([{files}])")
     return wh, con
 
