@@ -128,6 +128,18 @@ def test_catalog_operations(spark, tmp_path):
     assert found == {("part0.json", 3), ("part1.json", 6)}
 
 
+def test_files_are_listed_by_the_exact_beginning_of_their_path(spark, tmp_path):
+    from starforge.sources.files import delivered_files
+
+    for name, text in {"log/2018/10/a.json": "x", "log/2018/11/b.json": "", "log/2018/2/c.json": "é\n", "log/2018x[1]/d": "{"}.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    listed = lambda prefix: sorted(tuple(r) for r in delivered_files(spark, str(tmp_path), prefix).collect())
+    assert listed("log/2018/1") == [("log/2018/10/a.json", 1), ("log/2018/11/b.json", 0)]
+    assert listed("") == [("log/2018/10/a.json", 1), ("log/2018/11/b.json", 0), ("log/2018/2/c.json", 3), ("log/2018x[1]/d", 1)]
+    assert listed("log/2018x[1]") == [("log/2018x[1]/d", 1)]
+
+
 def test_upserts_touch_only_their_partitions_and_leave_one_scan(spark):
     from starforge.operators.merge import BUCKET, upsert_by_key
 
