@@ -47,6 +47,16 @@ def test_numbers_strings_and_reasons(spark):
     assert out[11].user_id == 6
 
 
+@pytest.mark.parametrize("line, reason", [
+    ('{}', None), (' {"page": "a"} ', None), ('{"userid": "x"}', None), ('null', "malformed"), ('"x"', "malformed"), ('[{}]', "malformed"), ("", "malformed"),
+    ('{"page": "a"}]', "malformed"), ('{"page": "a"}}', "malformed"), ('{"page": "a"},"end":"5"}', "malformed"), ("{'page': 'a'}", "malformed"),
+    ('{"length": NaN}', "malformed"), ('{"page": "a",}', "malformed"), ('{"ts": 01}', "malformed"), ('{"page": "a\tb"}', "malformed"), (None, "malformed"),
+    ('{"ts": true}', "bad_value"), ('{"ts": [1]}', "bad_value"), ('{"ts": {"a": 1}}', "bad_value"), ('{"ts": 12345678901234567890}', "bad_value")])
+def test_a_line_is_exactly_one_json_object(spark, line, reason):
+    """Invented lines, most of them deliberately broken."""
+    assert log_lines.convert_log_lines(lines_df(spark, [line]), PATHS).first().reason == reason
+
+
 def test_strict_load_writes_nothing_on_a_bad_line(spark):
     wh = Warehouse(spark, new_workspace(spark, "test-strict"))
     log_lines.load_log_lines(wh, lines_df(spark, ['{"userId": 1}']), PATHS)

@@ -57,3 +57,11 @@ def test_level_history_windows_are_partitioned(spark, sf001):
     partitions = [re.search(r"\], \[([^\[\]]*)\], \[[^\[\]]*\]$", w).group(1) for w in windows]
     assert len(partitions) == 3 and all(p.startswith("user_id") for p in partitions)
     assert any("_day" in p for p in partitions)
+
+
+def test_log_lines_are_parsed_without_python(spark):
+    from starforge.sources.log_lines import split_log_lines
+    from tests.test_loaders import PATHS, lines_df
+
+    for rows in split_log_lines(lines_df(spark, ['{"userId": 1}', "{"]), PATHS):
+        assert "Python" not in rows._jdf.queryExecution().executedPlan().toString() and rows.count() == 1
