@@ -16,8 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starforge import schemas
-from starforge.config import apply_recommended_settings, new_workspace
-from starforge.operators import with_unique_ids
+from starforge.config import DEFAULT_BROADCAST_BYTES, apply_recommended_settings, new_workspace
+from starforge.operators import measure_bytes, with_unique_ids
 from starforge.operators.parallelism import spread
 from starforge.plans import star
 from starforge.sources.tables import read_source
@@ -82,10 +82,30 @@ def run_star_etl(wh: Warehouse, log_events: DataFrame | None = None, song_record
     return table_counts(wh, STAR_TABLES)
 
 
-def songplays_by_file(wh: Warehouse, events: DataFrame, rounding: str = "half_even", id_start: int = 1) -> DataFrame:
+CATALOGUE = "song_catalogue"
+
+
+def stored_catalogue(wh: Warehouse, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """What plays are matched against. A catalogue too large to broadcast is kept in buckets of its join key: every
+    load until the next song delivery then joins it as it lies there, and shuffles only its own plays."""
+    source = f"{wh.version('songs')} {wh.version('artists')}"
+    if wh.get_property(CATALOGUE, "made_from") == source:
+        return wh.read(CATALOGUE).withColumnsRenamed({"title": "_title", "duration": "_duration"})
+    catalogue = star.song_catalogue(wh.read("songs"), wh.read("artists"))
+    if measure_bytes(catalogue) <= max_broadcast_bytes:
+        return catalogue
+    buckets = int(wh.spark.conf.get("spark.sql.shuffle.partitions"))
+    wh.write(CATALOGUE, catalogue.withColumnsRenamed({"_title": "title", "_duration": "duration"}).repartition(buckets, "title", "duration"),
+             bucket_by=(buckets, ["title", "duration"]))
+    wh.set_property(CATALOGUE, "made_from", source)
+    return stored_catalogue(wh, max_broadcast_bytes)
+
+
+def songplays_by_file(wh: Warehouse, events: DataFrame, rounding: str = "half_even", id_start: int = 1,
+                      max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Songplays of ``events`` against the songs and artists of ``wh``, with the log file that they are stored by."""
-    known = "src_file" in events.columns
-    fact = star.build_fact_songplays(events, wh.read("songs"), wh.read("artists"), rounding, ("src_file",) if known else (), id_start)
+    keep = ("src_file",) if "src_file" in events.columns else ()
+    fact = star.fact_from_catalogue(events, stored_catalogue(wh, max_broadcast_bytes), rounding, keep, id_start, max_broadcast_bytes)
     return fact.withColumnRenamed("src_file", "_src_file")
 
 

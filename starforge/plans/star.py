@@ -202,8 +202,13 @@ def build_fact_songplays(staging_events: DataFrame, songs: DataFrame, artists: D
     The events are scanned once: the play filter reaches the scan and the catalogue
     lookup is a single left join, rather than an inner match joined back by staging id.
     """
-    plays = staging_events.where(is_play())
-    matched = match_plays(plays, song_catalogue(songs, artists), rounding, max_broadcast_bytes)
+    return fact_from_catalogue(staging_events, song_catalogue(songs, artists), rounding, keep, id_start, max_broadcast_bytes)
+
+
+def fact_from_catalogue(staging_events: DataFrame, catalogue: DataFrame, rounding: str = "half_even", keep: tuple[str, ...] = (),
+                        id_start: int = 1, max_broadcast_bytes: int | None = None) -> DataFrame:
+    """``build_fact_songplays`` with the catalogue (see ``song_catalogue``) at hand."""
+    matched = match_plays(staging_events.where(is_play()), catalogue, rounding, max_broadcast_bytes)
     fact = fact_rows(matched, keep)
     fact = with_unique_ids(fact, "songplay_id", id_start)
     return fact.select("songplay_id", *[c for c in fact.columns if c != "songplay_id"])

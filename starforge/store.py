@@ -19,7 +19,8 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-LOADED_BY = "loaded_by"  # table property: the run that wrote the table last
+# Table properties: the run that wrote the table last, and a value that changes with every write.
+LOADED_BY, VERSION = "loaded_by", "version"
 
 
 def next_id(wh: Warehouse, table: str, column: str) -> int:
@@ -41,19 +42,19 @@ class Warehouse:
         return f"`{self.database}`.`{table}`"
 
     # -- writes -------------------------------------------------------------------
-    def _written(self, table: str, df: DataFrame, partition_by: list[str] | None, bucket_by: tuple[int, str] | None) -> str:
+    def _written(self, table: str, df: DataFrame, partition_by: list[str] | None, bucket_by: tuple[int, list[str]] | None) -> str:
         """``df`` as a table with a name and a folder of its own."""
         fresh = f"{table}_{uuid.uuid4().hex}"
         writer = df.write.option("path", f"{self.root}/{table}/{fresh}").option("partitionOverwriteMode", "dynamic")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if bucket_by:
-            writer = writer.bucketBy(*bucket_by).sortBy(bucket_by[1])
+            writer = writer.bucketBy(*bucket_by).sortBy(*bucket_by[1])
         writer.saveAsTable(self.name(fresh))
         return fresh
 
     def write_many(self, frames: dict[str, DataFrame], mode: str = "overwrite", run: str | None = None,
-                   partition_by: dict[str, list[str]] | None = None, bucket_by: dict[str, tuple[int, str]] | None = None) -> None:
+                   partition_by: dict[str, list[str]] | None = None, bucket_by: dict[str, tuple[int, list[str]]] | None = None) -> None:
         """Replace several tables, or append to them. No table changes before the rows of all are complete.
         ``run`` is kept with the tables (see ``loaded_by``)."""
         if mode not in ("overwrite", "append"):
@@ -71,11 +72,13 @@ class Warehouse:
                 else:
                     self.drop(table)
                     self.spark.sql(f"ALTER TABLE {self.name(new)} RENAME TO {self.name(table)}")
-        for table in frames if run else ():
-            self.set_property(table, LOADED_BY, run)
+        for table in frames:
+            self._changed(table)
+            if run:
+                self.set_property(table, LOADED_BY, run)
 
     def write(self, table: str, df: DataFrame, mode: str = "overwrite", run: str | None = None,
-              partition_by: list[str] | None = None, bucket_by: tuple[int, str] | None = None) -> None:
+              partition_by: list[str] | None = None, bucket_by: tuple[int, list[str]] | None = None) -> None:
         self.write_many({table: df}, mode, run, {table: partition_by}, {table: bucket_by})
 
     def append(self, table: str, df: DataFrame) -> None:
@@ -85,6 +88,7 @@ class Warehouse:
         """Put ``df`` in place of the partitions that it has rows in; the others keep their files. ``df`` may read ``table``."""
         if self.exists(table):
             df.select(*self.stored(table).columns).write.insertInto(self.name(table), overwrite=True)
+            self._changed(table)
         else:
             self.write(table, df, partition_by=partition_by)
 
@@ -123,6 +127,13 @@ class Warehouse:
             return None
         return {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()}.get(key)
 
+    def _changed(self, table: str) -> None:
+        self.set_property(table, VERSION, uuid.uuid4().hex)
+
+    def version(self, table: str) -> str | None:
+        """A value that is another one after each write to ``table``."""
+        return self.get_property(table, VERSION)
+
     def loaded_by(self, table: str) -> str | None:
         """The run that wrote ``table`` last, if it gave its name."""
         return self.get_property(table, LOADED_BY)

@@ -186,3 +186,23 @@ def test_only_closed_sessions_are_read_before_the_input_ends(spark):
         jobs.stream_listening_sessions(stream, wh, f"{wh.root}/_checkpoint").awaitTermination()
         assert rows_of(jobs.read_sessions(wh)) == sorted(want, key=repr)
     assert jobs.read_sessions(wh, ended=True).count() == 3
+
+
+def test_a_large_catalogue_is_joined_where_it_lies(spark):
+    from starforge.plans import etl
+
+    wh = loaded(spark, "buckets")
+    events, want = wh.read("staging_events"), contents(wh, "songplays")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for _ in range(2):
+            fact = etl.songplays_by_file(wh, events, max_broadcast_bytes=0)
+            plan = fact._jdf.queryExecution().executedPlan().toString()
+            side = plan[plan.index("song_catalogue") - 400:]
+            assert "Bucketed: true" in side and "Exchange" not in side
+            assert rows_of(fact.select(*NO_ID["songplays"])) == want
+        version = wh.version(etl.CATALOGUE)
+        wh.append("songs", wh.read("songs").where("song_id = 's3'").withColumn("song_id", F.lit("s7")))
+        assert etl.songplays_by_file(wh, events, max_broadcast_bytes=0).count() > len(want) and wh.version(etl.CATALOGUE) != version
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
