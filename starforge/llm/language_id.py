@@ -8,7 +8,8 @@ language is behind turns this into a probability of being right, and texts under
 probability can be rejected.
 
 A text that is null or has no letter is ``und`` with score 0. Ties go to the language first
-in order of name. Training rows without a language or without text are ignored.
+in order of name. Training rows without a language or without text are ignored; if none is
+left, every text is ``und``. Repeated rows get the same answer, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starforge.llm.logistic import fit_logistic, predict_logistic
+from starforge.llm.sampling import drawn
 from starforge.llm.words import split_words, sums_by_text, text_slices
 from starforge.sources.tables import read_source
 
@@ -147,6 +149,8 @@ def _evidence(entropies: np.ndarray, characters: np.ndarray) -> np.ndarray:
 
 
 def predict_languages(models: LanguageModels, texts: pa.Array, reject_below: float = 0.0) -> pa.StructArray:
+    if not models.languages:
+        return pa.StructArray.from_arrays([pa.repeat(UNKNOWN, len(texts)), pa.repeat(0.0, len(texts))], ["lang_pred", "score"])
     entropies, characters, has_letter = text_entropies(models, texts)
     best = np.array([*models.languages, UNKNOWN], object)[np.where(has_letter, entropies.argmin(axis=1), len(models.languages))] if len(
         entropies) else np.zeros(0, object)
@@ -169,10 +173,9 @@ def train_languages(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE,
     docs = docs.filter(F.col("lang").isNotNull() & (F.trim("text") != ""))
     sizes = dict(map(tuple, docs.groupBy("lang").count().collect()))
     if not sizes:
-        raise ValueError("no text with a language to learn from")
-    draw = F.pmod(F.xxhash64(F.col("doc_id")), F.lit(1_000_000))
-    wanted = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(1_000_000 * min(1.0, per_language / n)))])
-    sample = docs.filter(draw < wanted[F.col("lang")])
+        return LanguageModels([], np.zeros(0, np.uint8), [], [], [], np.zeros(0))
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])
+    sample = docs.filter(drawn("doc_id", share[F.col("lang")]))
     counts = sample.select("lang", F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).filter("word <> ''").groupBy(
         "lang", "word").count().toArrow()  # bounded by the sample
     text = "".join(counts["word"].to_pylist())

@@ -6,7 +6,7 @@ sample of the corpus's own paragraphs as the class of everything else. The least
 family is set so that next to none of the sample's other half would pass. Each prediction is
 then confirmed by comparing the paragraph with the family's notices.
 
-Null and empty texts have no notices. Repeated rows give repeated results.
+Null and empty texts have no notices, and neither has an empty table. Repeated rows give repeated results.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from starforge.llm.sampling import drawn
 from starforge.llm.words import record_slices, split_words
 from starforge.sources.tables import read_source
 
@@ -130,7 +131,7 @@ def train_licenses(paragraphs: list[str], steps: int = 200) -> LicenseModel:
     features = np.unique(np.concatenate(_codes(tokens, offsets)[1::2]))
     own: list[list[np.ndarray]] = [[] for _ in NOTICES]
     for (family, _), a, b in zip(notices, offsets[:-1], offsets[1:]):
-        own[family].append(np.unique((tokens[a:b - 1] << 20) | tokens[a + 1:b]))
+        own[family].append(np.unique((tokens[a:max(b - 1, a)] << 20) | tokens[a + 1:b]))
     model = LicenseModel([*NOTICES, UNKNOWN], words, features, np.zeros((len(features) + 1, len(NOTICES) + 1)), 0.5, own)
     others = [p for p, s in zip(paragraphs, _best_match(model, pa.array(paragraphs, pa.string()))[0]) if s < CONFIRMED]
     random = np.random.default_rng(0)
@@ -168,7 +169,7 @@ def _best_match(model: LicenseModel, paragraphs: pa.Array, family: np.ndarray |
     tokens, offsets = _tokens(model.words, paragraphs)
     best = np.zeros(len(paragraphs))
     for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
-        pairs = np.unique((tokens[a:b - 1] << 20) | tokens[a + 1:b])
+        pairs = np.unique((tokens[a:max(b - 1, a)] << 20) | tokens[a + 1:b])
         groups = model.notices if family is None else [model.notices[family[i]]]
         best[i] = max(np.isin(n, pairs, assume_unique=True).mean() for group in groups for n in group)
     return best, offsets
@@ -211,11 +212,10 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
 
 def sample_paragraphs(docs: DataFrame, most: int = PARAGRAPH_SAMPLE) -> list[str]:
     """About ``most`` paragraphs at most, one each of documents drawn by hash, cut to 1,000 characters."""
-    share = int(min(1.0, most / max(1, docs.count())) * 1_000_000)
-    drawn = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
+    some = docs.filter(drawn("doc_id", F.lit(min(1.0, most / max(1, docs.count())))))
     lines = F.split("text", "\n")
     one = F.get(lines, F.pmod(F.xxhash64("text"), F.size(lines)).cast("int"))
-    return [r[0] for r in drawn.select(F.substring(one, 1, 1_000)).collect() if r[0]]
+    return [r[0] for r in some.select(F.substring(one, 1, 1_000)).collect() if r[0] and r[0].strip()]
 
 
 def licenses_job(spark: SparkSession, folder: str) -> DataFrame:

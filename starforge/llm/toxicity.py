@@ -12,7 +12,8 @@ an attack; it counts separately. A logistic regression on the counts turns them
 score between 0 and 1.
 
 Null and empty texts have no hits and get the score of a text without any. Labels that are
-null are ignored; without labels the common insults and fixed weights are used.
+null are ignored; without labels the common insults and fixed weights are used. Repeated rows get
+the same score, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starforge.llm.logistic import fit_logistic, predict_logistic
+from starforge.llm.sampling import drawn
+from starforge.llm.storage import saved
 from starforge.llm.words import split_words, text_slices
 from starforge.sources.tables import read_source
 
@@ -186,8 +189,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = LABELLED_SA
     """Learn from ``docs`` (doc_id, text) with a non-null ``labels.toxic``, at most about ``sample`` of them."""
     labels = labels.filter(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("long").alias("toxic"))
     share = min(1.0, sample / max(1, labels.count()))
-    labels = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")
+    labels = F.broadcast(labels.filter(drawn("doc_id", F.lit(share))))  # at most about ``sample`` rows
+    labelled = saved(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic"), "labelled")
     terms, stems = learn_terms(labelled)
     automaton = build_automaton(sorted({*INSULTS, *terms}), stems)
 
