@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from starforge.functions.text import over_width
-
 
 def fail_when(df: DataFrame, column: str, bad: Column, message: str, detail: Column | None = None) -> DataFrame:
     """Replace ``column`` by itself, raising ``message`` on any row where ``bad`` holds.
@@ -23,10 +21,3 @@ def enforce_not_null(df: DataFrame, columns: list[str], table: str) -> DataFrame
     for c in columns:
         df = fail_when(df, c, F.col(c).isNull(), f"{table}.{c} must not be NULL")
     return df
-
-
-def enforce_widths(df: DataFrame, widths: dict[str, int], table: str) -> DataFrame:
-    for c, w in widths.items():
-        if c in df.columns:
-            df = fail_when(df, c, over_width(c, w), f"{table}.{c} is wider than {w} bytes")
-    return df

@@ -1,4 +1,4 @@
-"""One row per key, and exact-duplicate counting."""
+"""One row per key."""
 
 from __future__ import annotations
 
@@ -18,8 +18,3 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column], columns:
     order_key = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
     chosen = F.min_by(F.struct(*[F.col(c) for c in columns]), order_key).alias("_chosen")
     return df.groupBy(*keys).agg(chosen).select(*keys, *[F.col(f"_chosen.{c}").alias(c) for c in columns])
-
-
-def count_copies(df: DataFrame, name: str = "copies") -> DataFrame:
-    """One row per distinct row (NULL equal to NULL), with how often it occurs."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
