@@ -234,25 +234,22 @@ SELECT * FROM (
 def match_counts_by_rounding(log_events: DataFrame, song_records: DataFrame) -> DataFrame:
     """Plays, matched fact rows and matched plays under each duration rounding rule.
 
-    An unmatched play yields exactly one fact row with a NULL song and a matched play
-    yields none, so matched plays are the plays minus the NULL-song rows: one count
-    per rule, with no per-play ids and no distinct count.
+    The log is read once: plays are counted by title and length under all rules together, and these counts,
+    not the plays, are joined to the numbers of songs of that title and duration.
     """
-    chosen = _chosen_song_records(song_records)
-    artists = star.build_dim_artists(star.staging_songs_from_records(song_records))
-    plays = star.staging_events_from_log(log_events, keep=()).where(star.is_play())
-    results = []
-    for r in ROUNDINGS:
-        songs = chosen.select("song_id", "title", "artist_id", "year", whole_seconds("duration", r).alias("duration"))
-        matched = star.match_plays(plays, star.song_catalogue(songs, artists), r)
-        results.append(matched.agg(F.count(F.lit(1)).alias("_rows"), F.count("song_id").alias("matched_rows"))
-                       .select(F.lit(r).alias("rounding"), "_rows", "matched_rows"))
-    out = results[0]
-    for x in results[1:]:
-        out = out.unionByName(x)
-    n_plays = F.lit(plays.count()).cast("long")
-    return out.select("rounding", n_plays.alias("plays"), "matched_rows",
-                      (n_plays - (F.col("_rows") - F.col("matched_rows"))).alias("matched_plays"))
+    def lengths(column: str):
+        return F.explode(F.array(*[F.struct(F.lit(r).alias("rounding"), whole_seconds(column, r).alias("seconds")) for r in ROUNDINGS]))
+
+    artists = star.build_dim_artists(star.staging_songs_from_records(song_records)).select("artist_id")
+    songs = _chosen_song_records(song_records).join(artists, "artist_id", "left_semi").select("title", lengths("duration").alias("d"))
+    songs = songs.groupBy("d.rounding", "title", "d.seconds").agg(F.count(F.lit(1)).alias("songs"))
+    plays = log_events.where(star.is_play()).select(F.col("song").alias("title"), lengths("length").alias("d"))
+    plays = plays.groupBy("d.rounding", "title", "d.seconds").agg(F.count(F.lit(1)).alias("plays"))
+    counts = plays.join(songs, ["rounding", "title", "seconds"], "left").groupBy("rounding").agg(
+        F.sum("plays").alias("plays"), F.sum(F.col("plays") * F.col("songs")).alias("matched_rows"),
+        F.sum(F.when(F.col("songs").isNotNull(), F.col("plays"))).alias("matched_plays"))
+    rules = log_events.sparkSession.createDataFrame([(r,) for r in ROUNDINGS], "rounding string")  # also without any play
+    return rules.join(counts, "rounding", "left").na.fill(0)
 
 
 def match_counts_by_rounding_job(spark, source_dir):

@@ -119,3 +119,9 @@ def test_match_counts_follow_their_definition(spark, sf001):
         want = (plays.count(), m.where(F.col("song_id").isNotNull()).count(),
                 m.where(F.col("song_id").isNotNull()).select("_id").distinct().count())
         assert got[r] == want
+
+
+def test_every_rounding_rule_is_counted_without_plays(spark, sf001):
+    log, songs = read_source(spark, sf001, "log_events"), read_source(spark, sf001, "song_records")
+    got = reports.match_counts_by_rounding(log.where("page = 'Home'"), songs)
+    assert sorted(tuple(r) for r in got.collect()) == [("half_even", 0, 0, 0), ("half_up", 0, 0, 0), ("truncate", 0, 0, 0)]
