@@ -6,24 +6,26 @@ overlapping runs of five words, every repeat of a run labelled with its number.
 order of the text; texts that agree on such an ordered pair share a bucket. Unlike a plain
 min-hash this tells reordered texts apart.
 
-A pair belongs to the first bucket that its texts share. There every text is paired with the
-few texts most like it by a finer estimate, and with a common one. That holds a large
-group together without all of its pairs. The last round takes every pair left whose texts are
-still in different classes, so no link between classes is missed for want of partners. Buckets
-beyond ``BLOCK`` texts are dealt into blocks that share the common text; in the last round the
-texts outside a bucket's largest class meet all of its blocks.
-
-Each pair is then verified by aligning the two word sequences within a band of diagonals.
-The runs of five words that the alignment leaves whole, over all distinct positions of both
-texts, are the similarity; pairs of ``SIMILARITY`` or more are links, and linked texts form a
-class.
+In every bucket each text is paired with the few texts that have the most words in common with
+it, by a sketch of a fixed size, and with a common one. That holds a large group together without
+all of its pairs. The last round takes every pair left whose texts are still in different classes
+and may be links, so no link between classes is missed for want of partners. Buckets beyond
+``BLOCK`` texts are dealt into blocks that share the common text; in the last round the texts
+outside a bucket's largest class meet all of its blocks.
+
+Each pair is then verified by aligning the two word sequences within a band of diagonals. The
+similarity is the share of the longer text's words that the alignment pairs with equal ones; pairs
+of ``SIMILARITY`` or more are links, and linked texts form a class.
 
 Words are compared without case and punctuation. Texts without words, null and empty ones
-included, are copies of one another. A text of under five words is one run.
+included, are copies of one another. A text of under five words is one run, so it only has exact
+copies. Repeated rows share a class, and an empty table gives an empty result. Texts of any
+length are aligned whole, a stretch at a time.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,11 +42,11 @@ from starforge.sources.tables import read_source
 
 RUN = 5
 SIMILARITY = 0.8
-BANDS = 12
+BANDS = 16  # with a tenth of the words changed, 19 of 20 pairs still share a bucket
 PARTNERS = (3,)  # of each text in a bucket, in the rounds before the last
-BINS = 256
-SLACK = 0.1  # four standard errors of a similarity of 0.8 estimated from 256 bins
-LEAST_AGREEMENT = 3  # bands; texts at the similarity agree on 8 of 12, and on fewer than 3 once in 1,000
+BINS = 128
+SLACK = 0.125  # three standard errors of a share of two thirds estimated from 128 bins
+ROWS_AT_ONCE = 4_096  # words of a text aligned at once, so that the bit masks of long texts stay small
 BLOCK = 1_000
 PUNCTUATION = ".,;:!?()[]{}\"'`“”„«»‘’*_-"
 LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -58,17 +60,17 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(folded)[words.codes[real]], np.concatenate([[0], np.cumsum(real)])[words.offsets]
 
 
-def _runs(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all labelled runs of words, and where each text's runs begin. Texts without words have none."""
+def _runs(words: np.ndarray, offsets: np.ndarray, size: int = RUN) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all labelled runs of ``size`` words, and where each text's runs begin. Texts without words have none."""
     lengths = np.diff(offsets)
-    counts = np.where(lengths > 0, np.maximum(lengths - RUN + 1, 1), 0)
+    counts = np.where(lengths > 0, np.maximum(lengths - size + 1, 1), 0)
     starts = np.concatenate([[0], np.cumsum(counts)])
     text = np.repeat(np.arange(len(lengths)), counts)
     first = np.arange(starts[-1]) - starts[text] + offsets[text]
-    padded = np.concatenate([words, np.zeros(RUN, np.uint64)])
+    padded = np.concatenate([words, np.zeros(size, np.uint64)])
     runs = np.zeros(len(first), np.uint64)
-    short = lengths < RUN
-    for i in range(RUN):
+    short = lengths < size
+    for i in range(size):
         word = padded[first + i]
         if short.any():
             word = np.where(first + i < offsets[text + 1], word, np.uint64(0))
@@ -110,8 +112,8 @@ def ordered_minima(runs: np.ndarray, starts: np.ndarray, bands: int) -> np.ndarr
 
 
 def signatures(runs: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Per text one byte for each of ``BINS`` bins: of the smallest run hash that falls in the bin, 0 for an
-    empty bin. The share of equal bytes estimates how many runs two texts have in common."""
+    """Per text one byte for each of ``BINS`` bins: of the smallest hash that falls in the bin, 0 for an
+    empty bin. The share of equal bytes estimates how much two texts have in common."""
     out = np.zeros((len(starts) - 1, BINS), np.uint8)
     order = mix(runs ^ np.uint64(0x5851F42D4C957F2D))
     text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
@@ -134,36 +136,33 @@ def _sketches(bands: int):
             for rows in record_slices(batch, "text", 8 << 20):
                 words, offsets = _hashed_words(rows.column("text"))
                 raw = words.tobytes()
+                codes = (words >> np.uint64(48)).astype(np.uint16).tobytes()  # enough to align two texts that are alike
                 prints = [xxhash.xxh3_128_digest(raw[8 * a:8 * b]) for a, b in zip(offsets[:-1], offsets[1:])]
                 runs = _runs(words, offsets)
                 sketch = ordered_minima(*runs, bands).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), rows.column("text_hash"), pa.array(prints, pa.binary()), pa.array(np.diff(offsets)),
                      pa.ListArray.from_arrays(np.arange(0, sketch.size + 1, bands, dtype=np.int32), sketch.reshape(-1)),
-                     pa.array([s.tobytes() for s in signatures(*runs)], pa.binary())],
-                    ["doc_id", "text_hash", "print", "n_words", "sketch", "signature"])
+                     pa.array([s.tobytes() for s in signatures(*_runs(words, offsets, 1))], pa.binary()),
+                     pa.array([codes[2 * a:2 * b] for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())],
+                    ["doc_id", "text_hash", "print", "n_words", "sketch", "signature", "words"])
     return run
 
 
 def _pairs_in_blocks(nearest: int | None, least: float):
     """Pairs to verify, from rows sorted by (bucket, block): for each text the ``nearest`` most
-    alike, or all that can be links. Texts whose lengths alone rule out ``least`` are no pair."""
-    def pairs(nodes: np.ndarray, classes: np.ndarray, sketches: np.ndarray, signs: np.ndarray, runs: np.ndarray, band: int) -> np.ndarray:
+    alike, or all that can be links. Aligned words are words in common, so texts with too few of
+    them, or of too different lengths, are no pair."""
+    def pairs(nodes: np.ndarray, classes: np.ndarray, signs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         if (classes == classes[0]).all():
             return np.zeros((0, 2), np.int64)
-        agree = np.zeros((len(nodes), len(nodes)), np.int8)
-        for i, column in enumerate(sketches.T):
-            same = column[:, None] == column[None, :]
-            agree += same
-            if i < band:
-                agree[same] = -len(sketches.T)  # the pair belongs to an earlier bucket
-        agree[(classes[:, None] == classes[None, :]) | (runs[:, None] < least * runs[None, :])] = 0
-        at, to = np.nonzero(np.minimum(agree, agree.T) >= LEAST_AGREEMENT)
+        fits = (classes[:, None] != classes[None, :]) & (lengths[:, None] >= least * lengths[None, :])
+        at, to = np.nonzero(fits & fits.T)
         alike = np.concatenate([np.zeros(0), *[estimated_similarity(signs[at[i:i + 50_000]], signs[to[i:i + 50_000]]) for i in range(0, len(at), 50_000)]])
-        near = alike >= least - SLACK
+        near = alike >= least / (2 - least) - SLACK
         at, to, alike = at[near], to[near], alike[near]
         if nearest is not None and len(at):
-            hub = np.bincount(at, alike >= least).argmax()  # the text with most likely links
+            hub = np.bincount(at, alike).argmax()  # the text with most likely links
             order = np.lexsort([-alike, at])
             at, to = at[order], to[order]
             chosen = (np.arange(len(at)) - np.searchsorted(at, at) < nearest) | (to == hub)
@@ -172,87 +171,56 @@ def _pairs_in_blocks(nearest: int | None, least: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds in whole_groups(batches, ["bucket", "block"]):
-            nodes, classes = rows["node"].to_numpy(), rows["class"].to_numpy()
-            sketches = rows["sketch"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
-            bands, runs = rows["band"].to_numpy(), np.maximum(rows["n_words"].to_numpy() - RUN + 1, 1)
+            nodes, classes, lengths = (rows[c].to_numpy() for c in ("node", "class", "n_words"))
             signs = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(len(nodes), BINS)
-            found = [pairs(nodes[a:b], classes[a:b], sketches[a:b], signs[a:b], runs[a:b], bands[a]) for a, b in zip(bounds[:-1], bounds[1:]) if b - a > 1]
+            found = [pairs(nodes[a:b], classes[a:b], signs[a:b], lengths[a:b]) for a, b in zip(bounds[:-1], bounds[1:]) if b - a > 1]
             if found:
                 both = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
-                both = both[both[:, 0] != both[:, 1]]
                 yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
     return run
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Share of five-word runs that an alignment of two word sequences keeps whole; 0 if it must
-    be under ``least``. The alignment follows the furthest place reached on each diagonal with
-    ever more edits, within the band that ``least`` leaves open."""
-    n, m = max(len(a) - RUN + 1, 1), max(len(b) - RUN + 1, 1)
-    if min(n, m) < least * max(n, m):
-        return 0.0
-    needed = least * (n + m) / (1 + least)  # runs in common for that similarity
-    if min(len(a), len(b)) < RUN:
-        return float(np.array_equal(a, b))
-    common = _common_runs(a, b)
-    if common < needed:
-        return 0.0
-    band = int(n + m - 2 * needed) + 1  # each edit costs a run at least
-    x_words, y_words = a.tolist(), b.tolist()
-    end = len(x_words) - len(y_words)
-    reached = {1: 0}
-    history = []
-    for edits in range(band + 1):
-        history.append(reached)
-        now = {}
-        for k in range(-edits, edits + 1, 2):
-            down = k == -edits or (k != edits and reached.get(k - 1, -1) < reached.get(k + 1, -1))
-            x = reached.get(k + 1, 0) if down else reached[k - 1] + 1
-            y = x - k
-            while x < len(x_words) and y < len(y_words) and x_words[x] == y_words[y]:
-                x, y = x + 1, y + 1
-            now[k] = x
-            if x >= len(x_words) and y >= len(y_words) and k == end:
-                kept = _kept_runs(history, edits, k, x)
-                return kept / (n + m - kept)
-        reached = now
-    return 0.0
-
-
-def _common_runs(a: np.ndarray, b: np.ndarray) -> int:
-    """Runs of five words in both, repeats counted: no alignment keeps more."""
-    counts = []
-    for words in (a, b):
-        runs = np.zeros(len(words) - RUN + 1, np.uint64)
-        for i in range(RUN):
-            runs = runs * np.uint64(0x9E3779B97F4A7C15) + words[i:len(words) - RUN + 1 + i]
-        counts.append(np.unique(runs, return_counts=True))
-    _, at, to = np.intersect1d(counts[0][0], counts[1][0], assume_unique=True, return_indices=True)
-    return int(np.minimum(counts[0][1][at], counts[1][1][to]).sum())
-
-
-def _kept_runs(history: list[dict[int, int]], edits: int, k: int, x: int) -> int:
-    """Walk the alignment back and count the runs inside its stretches of equal words."""
-    kept = 0
-    for d in range(edits, -1, -1):
-        reached = history[d]
-        down = k == -d or (k != d and reached.get(k - 1, -1) < reached.get(k + 1, -1))
-        start = reached.get(k + 1, 0) if down else reached[k - 1] + 1
-        kept += max(0, x - start - RUN + 1)
-        k, x = (k + 1, reached.get(k + 1, 0)) if down else (k - 1, reached[k - 1])
-    return kept
+    """Share of the longer sequence that the best alignment pairs with equal words; 0 if it is under ``least``.
+
+    The alignment stays within the band of diagonals that ``least`` leaves open. One bit for each
+    word of ``b`` tells whether the alignment of all words so far grows there; a word of ``a``
+    updates all bits of the band at once.
+    """
+    n, m = len(a), len(b)
+    needed = math.ceil(least * max(n, m) - 1e-9)
+    if min(n, m) < needed or not needed:
+        return float(n == m)
+    if np.array_equal(a, b):
+        return 1.0
+    a, b = a.tolist(), b.tolist()
+    flat = (1 << m) - 1  # no word of b is aligned yet
+    for start in range(0, n, ROWS_AT_ONCE):
+        rows = a[start:start + ROWS_AT_ONCE]
+        low, high = max(0, start - (n - needed)), min(m, start + len(rows) + (m - needed))
+        if low >= high:
+            break
+        places = dict.fromkeys(rows, 0)
+        for place, word in enumerate(b[low:high]):
+            if word in places:
+                places[word] |= 1 << place
+        window = (1 << (high - low)) - 1
+        bits = before = (flat >> low) & window
+        for word in rows:
+            equal = bits & places[word]
+            if equal:
+                bits = ((bits + equal) | (bits - equal)) & window
+        flat ^= (before ^ bits) << low
+    aligned = m - flat.bit_count()
+    return aligned / max(n, m) if aligned >= needed else 0.0
 
 
 def _verify(least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in record_slices(batch, "text_a", 8 << 20):
-                texts = pa.concat_arrays([rows.column("text_a"), rows.column("text_b")])
-                words, offsets = _hashed_words(texts)
-                parts = [words[s:e] for s, e in zip(offsets[:-1], offsets[1:])]
-                n = rows.num_rows
-                linked = pa.array([aligned_similarity(parts[i], parts[n + i], least) >= least for i in range(n)])
-                yield pa.RecordBatch.from_arrays([rows.column("a").filter(linked), rows.column("b").filter(linked)], ["a", "b"])
+            texts = zip(batch.column("words_a"), batch.column("words_b"))
+            linked = pa.array([aligned_similarity(*(np.frombuffer(t.as_buffer(), np.uint16) for t in pair), least) >= least for pair in texts], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column("a").filter(linked), batch.column("b").filter(linked)], ["a", "b"])
     return run
 
 
@@ -279,35 +247,33 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
     its class) and kept, true for one row of each class (and exact repeats of that row)."""
     id_type = dict(docs.dtypes)["doc_id"]
     rows = saved(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        _sketches(bands), f"doc_id {id_type}, text_hash long, print binary, n_words long, sketch array<long>, signature binary")
+        _sketches(bands), f"doc_id {id_type}, text_hash long, print binary, n_words long, sketch array<long>, signature binary, words binary")
         .withColumn("row", F.monotonically_increasing_id()), "sketches")
     # One row for each distinct text.
     texts = saved(rows.groupBy("print").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id")), "texts")
     nodes = rows.join(texts.select("node"), F.col("row") == F.col("node"), "left_semi").filter("n_words > 0")
     entries = nodes.select(F.col("row").alias("node"), F.posexplode("sketch").alias("band", "value")).select(
-        "node", "band", F.xxhash64("band", "value").alias("bucket"))
+        "node", F.xxhash64("band", "value").alias("bucket"))
     sizes = saved(entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("common")).filter("n > 1"), "buckets")
-    shared = saved(entries.join(sizes, "bucket").select("bucket", "band", "node", "common", F.when(
-        F.col("n") <= block, 0).otherwise(F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("n") / block))).cast("long").alias("block")), "shared")
-    # Sketches join only now: most texts share no bucket.
-    entries = saved(shared.join(rows.select(F.col("row").alias("node"), "n_words", "sketch", "signature"), "node"), "entries")
-    wanted = saved(shared.select(F.col("node").alias("row")).distinct().join(rows.select("row", "doc_id", "text_hash"), "row"), "wanted")
-    bodies = saved(docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), "text").join(
-        wanted, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_hash") == F.col("text_hash")))
-        .select("row", "text").dropDuplicates(["row"]), "bodies")
+    entries = saved(entries.join(sizes, "bucket").select("bucket", "node", "common", F.when(
+        F.col("n") <= block, 0).otherwise(F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("n") / block))).cast("long").alias("block")), "entries")
+    # Most texts share no bucket; only the words of the others are shuffled again.
+    members = saved(rows.select(F.col("row").alias("node"), "n_words", "signature", "words").join(entries.select("node").distinct(), "node", "left_semi"), "members")
+    sketches, words = members.drop("words"), members.select("node", "words")
     across = entries.filter("node <> common").join(sizes.filter(F.col("n") > block).select("bucket"), "bucket", "left_semi").select(
         F.least("common", "node").alias("a"), F.greatest("common", "node").alias("b"))
-    components = entries.select("node", F.col("node").alias("component")).distinct()
+    components = members.select("node", F.col("node").alias("component"))
     tried = None
     for nearest in (*partners, None):
-        grouped = entries.drop("common").join(components.withColumnRenamed("component", "class"), "node")
+        grouped = entries.select("bucket", "block", "node")
         if nearest is None:
-            grouped = _blocks_of_mixed_buckets(grouped, block)
-        pairs = grouped.repartition("bucket", "block").sortWithinPartitions("bucket", "block").mapInArrow(
+            grouped = _blocks_of_mixed_buckets(grouped.join(components.withColumnRenamed("component", "class"), "node"), block).drop("class")
+        described = sketches.join(components.withColumnRenamed("component", "class"), "node")
+        pairs = grouped.join(described, "node").repartition("bucket", "block").sortWithinPartitions("bucket", "block").mapInArrow(
             _pairs_in_blocks(nearest, similarity), "a long, b long")
         pairs = saved((pairs.union(across) if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).distinct(), "pairs")
-        links = saved(pairs.join(bodies.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a").join(
-            bodies.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b").mapInArrow(_verify(similarity), "a long, b long"), "links")
+        links = saved(pairs.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b").mapInArrow(
+            _verify(similarity), "a long, b long"), "links")
         found = connected_components(links.union(components.select("node", "component").filter("node <> component")))
         components = saved(components.select("node").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component")), "classes")
         tried = pairs if tried is None else tried.union(pairs)
@@ -316,7 +282,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
         F.col("component"), "first.first_id", "first.node")
     classes = saved(classes.select("print", "component").join(first, "component").select(
         "print", F.col("first_id").alias("class_id"), F.col("node").alias("class_node")), "classes")
-    named = rows.drop("sketch", "signature").join(classes, "print")
+    named = rows.drop("sketch", "signature", "words").join(classes, "print")
     return named.join(texts.select(F.col("node").alias("class_node"), F.col("print").alias("class_print")), "class_node").select(
         "doc_id", "text_hash", "n_words", "class_id",
         (F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("print") == F.col("class_print"))).alias("kept"))

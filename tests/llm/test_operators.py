@@ -69,8 +69,9 @@ def test_near_duplicate_classes_equal_all_pairs(spark, block):
     random, texts = np.random.default_rng(8), []
     for i in range(60):
         words = text(70 + i % 2, 300).split()
-        for at in random.choice(60, 3 + i % 12, replace=False):
-            words[5 * at] = f"new{i}"
+        changed = 3 + 6 * (i % 12)
+        at = random.integers(0, 300 - changed)
+        words[at:at + changed] = [f"new{i}"] * changed
         texts.append(" ".join(words))
     words, offsets = near_dedup._hashed_words(pa.array(texts))
     parts = [words[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
@@ -85,12 +86,42 @@ def test_near_duplicate_classes_equal_all_pairs(spark, block):
     assert [got[i] for i in range(60)] == classes.tolist()
 
 
-def test_alignment_counts_whole_runs():
-    a = np.arange(100, dtype=np.uint64)
-    b = np.concatenate([a[:50], [np.uint64(999)], a[51:]]).astype(np.uint64)
-    assert near_dedup.aligned_similarity(a, a) == 1
-    assert near_dedup.aligned_similarity(a, b) == pytest.approx(91 / 101)
-    assert near_dedup.aligned_similarity(a, a[::-1].copy()) == 0
+def longest_common(a: list[int], b: list[int]) -> int:
+    row = [0] * (len(b) + 1)
+    for x in a:
+        row, last = [0], row
+        for j, y in enumerate(b):
+            row.append(last[j] + 1 if x == y else max(last[j + 1], row[j]))
+    return row[-1]
+
+
+@pytest.mark.parametrize("rows", [7, 4_096])
+def test_alignment_equals_a_plain_computation(monkeypatch, rows):
+    monkeypatch.setattr(near_dedup, "ROWS_AT_ONCE", rows)
+    random, links = np.random.default_rng(3), 0
+    for changes in range(1, 41):
+        a = random.integers(0, 12, 60)
+        b = a.tolist()
+        for at in random.integers(0, 40, changes // 2):  # some words are replaced, some removed, some added
+            b[at:at + random.integers(0, 3)] = [int(random.integers(0, 12))]
+        share = longest_common(a.tolist(), b) / max(60, len(b))
+        assert near_dedup.aligned_similarity(a, np.array(b)) == pytest.approx(share if share >= 0.8 else 0)
+        links += share >= 0.8
+    assert 5 < links < 35
+    assert near_dedup.aligned_similarity(np.arange(100), np.arange(100)[::-1]) == 0
+
+
+def test_texts_with_a_tenth_of_their_words_changed_are_near_copies(spark):
+    rows = []
+    for i in range(40):
+        words = text(200 + i, 80).split()
+        rows.append((2 * i, " ".join(words)))
+        for at in np.random.default_rng(i).choice(80, 6, replace=False):
+            words[at] = f"new{at}"
+        rows.append((2 * i + 1, " ".join(words)))
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[2 * i] == 2 * i for i in range(40))
+    assert sum(got[2 * i + 1] == 2 * i for i in range(40)) >= 38
 
 
 def test_embedding_links_equal_brute_force(spark):
