@@ -8,12 +8,13 @@ min-hash this tells reordered texts apart.
 
 In every bucket each text is paired with the few texts that have the most words in common with
 it, by a sketch of a fixed size, and with a common one. That holds a large group together without
-all of its pairs. The last round takes every pair left whose texts are still in different classes
-and may be links, so no link between classes is missed for want of partners. Buckets beyond
-``BLOCK`` texts are dealt into blocks that share the common text; in the last round the texts
-outside a bucket's largest class meet all of its blocks.
+all of its pairs. Then the buckets that still hold several classes get the words of their texts,
+and every pair left that may be a link is verified where it lies, so no link between classes is
+missed for want of partners and no list of all pairs is written. Such a pair belongs to the first
+bucket that its texts share. Buckets beyond ``BLOCK`` texts are dealt into blocks that share the
+common text; at the end the texts outside a bucket's largest class meet all of its blocks.
 
-Each pair is then verified by aligning the two word sequences within a band of diagonals. The
+Each pair is verified by aligning the two word sequences within a band of diagonals. The
 similarity is the share of the longer text's words that the alignment pairs with equal ones; pairs
 of ``SIMILARITY`` or more are links, and linked texts form a class.
 
@@ -43,7 +44,7 @@ from starforge.sources.tables import read_source
 RUN = 5
 SIMILARITY = 0.8
 BANDS = 16  # with a tenth of the words changed, 19 of 20 pairs still share a bucket
-PARTNERS = (3,)  # of each text in a bucket, in the rounds before the last
+PARTNERS = 3  # of each text in a bucket, before the pairs between classes
 BINS = 128
 SLACK = 0.125  # three standard errors of a share of two thirds estimated from 128 bins
 ROWS_AT_ONCE = 4_096  # words of a text aligned at once, so that the bit masks of long texts stay small
@@ -149,37 +150,78 @@ def _sketches(bands: int):
     return run
 
 
-def _pairs_in_blocks(nearest: int | None, least: float):
-    """Pairs to verify, from rows sorted by (bucket, block): for each text the ``nearest`` most
-    alike, or all that can be links. Aligned words are words in common, so texts with too few of
-    them, or of too different lengths, are no pair."""
-    def pairs(nodes: np.ndarray, classes: np.ndarray, signs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        if (classes == classes[0]).all():
+def _candidates(classes: np.ndarray, lengths: np.ndarray, signs: np.ndarray, least: float, wanted: np.ndarray | bool = True) -> tuple[np.ndarray, ...]:
+    """Places of the texts of different classes that may be links, both ways, and how much they have in common.
+    Aligned words are words in common, so texts with too few of them, or of too different lengths, are no pair."""
+    fits = (classes[:, None] != classes[None, :]) & (lengths[:, None] >= least * lengths[None, :])
+    at, to = np.nonzero(fits & fits.T & wanted)
+    alike = np.concatenate([np.zeros(0), *[estimated_similarity(signs[at[i:i + 50_000]], signs[to[i:i + 50_000]]) for i in range(0, len(at), 50_000)]])
+    near = alike >= least / (2 - least) - SLACK
+    return at[near], to[near], alike[near]
+
+
+def _nearest_pairs(nearest: int, least: float):
+    """For each text the ``nearest`` most alike, from rows sorted by (bucket, block)."""
+    def pairs(nodes: np.ndarray, lengths: np.ndarray, signs: np.ndarray) -> np.ndarray:
+        at, to, alike = _candidates(nodes, lengths, signs, least)
+        if not len(at):
             return np.zeros((0, 2), np.int64)
-        fits = (classes[:, None] != classes[None, :]) & (lengths[:, None] >= least * lengths[None, :])
-        at, to = np.nonzero(fits & fits.T)
-        alike = np.concatenate([np.zeros(0), *[estimated_similarity(signs[at[i:i + 50_000]], signs[to[i:i + 50_000]]) for i in range(0, len(at), 50_000)]])
-        near = alike >= least / (2 - least) - SLACK
-        at, to, alike = at[near], to[near], alike[near]
-        if nearest is not None and len(at):
-            hub = np.bincount(at, alike).argmax()  # the text with most likely links
-            order = np.lexsort([-alike, at])
-            at, to = at[order], to[order]
-            chosen = (np.arange(len(at)) - np.searchsorted(at, at) < nearest) | (to == hub)
-            at, to = at[chosen], to[chosen]
-        return np.column_stack([nodes[at], nodes[to]])
+        hub = np.bincount(at, alike).argmax()  # the text with most likely links
+        order = np.lexsort([-alike, at])
+        at, to = at[order], to[order]
+        chosen = (np.arange(len(at)) - np.searchsorted(at, at) < nearest) | (to == hub)
+        return np.column_stack([nodes[at[chosen]], nodes[to[chosen]]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds in whole_groups(batches, ["bucket", "block"]):
-            nodes, classes, lengths = (rows[c].to_numpy() for c in ("node", "class", "n_words"))
-            signs = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(len(nodes), BINS)
-            found = [pairs(nodes[a:b], classes[a:b], signs[a:b], lengths[a:b]) for a, b in zip(bounds[:-1], bounds[1:]) if b - a > 1]
+            nodes, lengths, signs = rows["node"].to_numpy(), rows["n_words"].to_numpy(), _signatures_of(rows)
+            found = [pairs(nodes[a:b], lengths[a:b], signs[a:b]) for a, b in zip(bounds[:-1], bounds[1:]) if b - a > 1]
             if found:
                 both = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
                 yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
     return run
 
 
+def _signatures_of(rows: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(rows.num_rows, BINS)
+
+
+def _numbered(words: np.ndarray) -> np.ndarray:
+    """The words in order of their codes, each with the number of its repeat."""
+    words = np.sort(words)
+    return (words.astype(np.uint64) << np.uint64(32)) + (np.arange(len(words)) - np.searchsorted(words, words)).astype(np.uint64)
+
+
+def _links_between_classes(least: float):
+    """Links that join the classes of a block, from rows sorted by (bucket, block): every pair that may be
+    one is tried, the most alike first, unless links found before have joined its classes already."""
+    def links(rows: pa.Table) -> Iterator[tuple[int, int]]:
+        nodes, classes, lengths = rows["node"].to_numpy(), rows["class"].to_numpy().copy(), rows["n_words"].to_numpy()
+        sketches = rows["sketch"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
+        first = np.ones((len(nodes), len(nodes)), bool)
+        for column in sketches.T[:rows["band"][0].as_py()]:
+            first &= column[:, None] != column[None, :]
+        at, to, alike = _candidates(classes, lengths, _signatures_of(rows), least, np.triu(first))
+        words = [np.frombuffer(w, np.uint16) for w in rows["words"].to_pylist()]
+        numbered = {i: _numbered(words[i]) for i in np.union1d(at, to).tolist()}
+        for i in np.argsort(-alike, kind="stable").tolist():
+            a, b = int(at[i]), int(to[i])
+            if classes[a] == classes[b]:
+                continue
+            x, y = numbered[a], numbered[b]
+            common = (x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum()
+            if common >= least * max(len(x), len(y)) - 1e-9 and aligned_similarity(words[a], words[b], least) >= least:
+                classes[classes == classes[b]] = classes[a]
+                yield int(nodes[a]), int(nodes[b])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, bounds in whole_groups(batches, ["bucket", "block"]):
+            found = [link for a, b in zip(bounds[:-1], bounds[1:]) if b - a > 1 for link in links(rows.slice(a, b - a))]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], ["a", "b"])
+    return run
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Share of the longer sequence that the best alignment pairs with equal words; 0 if it is under ``least``.
 
@@ -241,8 +283,13 @@ def _blocks_of_mixed_buckets(entries: DataFrame, block: int) -> DataFrame:
         .otherwise(F.array_union(in_all_parts, in_all_blocks)))).select(*entries.columns)
 
 
+def _classes(members: DataFrame, found: DataFrame) -> DataFrame:
+    """(node, component) of all ``members``; those without links are their own."""
+    return saved(members.select("node").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component")), "classes")
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS,
-                           partners: tuple[int, ...] = PARTNERS, block: int = BLOCK) -> DataFrame:
+                           partners: int = PARTNERS, block: int = BLOCK) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, text_hash, n_words, class_id (the smallest doc_id of
     its class) and kept, true for one row of each class (and exact repeats of that row)."""
     id_type = dict(docs.dtypes)["doc_id"]
@@ -253,30 +300,25 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, band
     texts = saved(rows.groupBy("print").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id")), "texts")
     nodes = rows.join(texts.select("node"), F.col("row") == F.col("node"), "left_semi").filter("n_words > 0")
     entries = nodes.select(F.col("row").alias("node"), F.posexplode("sketch").alias("band", "value")).select(
-        "node", F.xxhash64("band", "value").alias("bucket"))
+        "node", "band", F.xxhash64("band", "value").alias("bucket"))
     sizes = saved(entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("common")).filter("n > 1"), "buckets")
-    entries = saved(entries.join(sizes, "bucket").select("bucket", "node", "common", F.when(
+    entries = saved(entries.join(sizes, "bucket").select("bucket", "band", "node", "common", F.when(
         F.col("n") <= block, 0).otherwise(F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("n") / block))).cast("long").alias("block")), "entries")
     # Most texts share no bucket; only the words of the others are shuffled again.
-    members = saved(rows.select(F.col("row").alias("node"), "n_words", "signature", "words").join(entries.select("node").distinct(), "node", "left_semi"), "members")
-    sketches, words = members.drop("words"), members.select("node", "words")
+    members = saved(rows.select(F.col("row").alias("node"), "n_words", "sketch", "signature", "words").join(entries.select("node").distinct(), "node", "left_semi"), "members")
+    words = members.select("node", "words")
     across = entries.filter("node <> common").join(sizes.filter(F.col("n") > block).select("bucket"), "bucket", "left_semi").select(
         F.least("common", "node").alias("a"), F.greatest("common", "node").alias("b"))
-    components = members.select("node", F.col("node").alias("component"))
-    tried = None
-    for nearest in (*partners, None):
-        grouped = entries.select("bucket", "block", "node")
-        if nearest is None:
-            grouped = _blocks_of_mixed_buckets(grouped.join(components.withColumnRenamed("component", "class"), "node"), block).drop("class")
-        described = sketches.join(components.withColumnRenamed("component", "class"), "node")
-        pairs = grouped.join(described, "node").repartition("bucket", "block").sortWithinPartitions("bucket", "block").mapInArrow(
-            _pairs_in_blocks(nearest, similarity), "a long, b long")
-        pairs = saved((pairs.union(across) if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).distinct(), "pairs")
-        links = saved(pairs.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b").mapInArrow(
-            _verify(similarity), "a long, b long"), "links")
-        found = connected_components(links.union(components.select("node", "component").filter("node <> component")))
-        components = saved(components.select("node").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component")), "classes")
-        tried = pairs if tried is None else tried.union(pairs)
+    pairs = entries.select("bucket", "block", "node").join(members.select("node", "n_words", "signature"), "node").repartition(
+        "bucket", "block").sortWithinPartitions("bucket", "block").mapInArrow(_nearest_pairs(partners, similarity), "a long, b long")
+    pairs = saved(pairs.union(across).distinct(), "pairs")
+    links = saved(pairs.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b").mapInArrow(
+        _verify(similarity), "a long, b long"), "links")
+    components = _classes(members, connected_components(links))
+    mixed = _blocks_of_mixed_buckets(entries.select("bucket", "block", "band", "node").join(components.withColumnRenamed("component", "class"), "node"), block)
+    between = saved(mixed.join(members, "node").repartition("bucket", "block").sortWithinPartitions("bucket", "block").mapInArrow(
+        _links_between_classes(similarity), "a long, b long"), "links_between")
+    components = _classes(members, connected_components(between.union(components.filter("node <> component"))))
     classes = texts.join(components, "node", "left").select("print", "first_id", F.coalesce("component", "node").alias("component"), "node")
     first = classes.groupBy("component").agg(F.min(F.struct(F.col("first_id").isNull(), "first_id", "node")).alias("first")).select(
         F.col("component"), "first.first_id", "first.node")
