@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 MS_PER_DAY = 86_400_000
+MS_PER_HOUR = 3_600_000
 
 
 def _c(col):

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from starforge.functions import epoch_ms_to_timestamp, utc_date, week_start, weekday_sunday0
-from starforge.functions.time import MS_PER_DAY
+from starforge.functions.time import MS_PER_DAY, MS_PER_HOUR
 from starforge.plans.star import is_play, latest_first_order
 from starforge.schemas import STAGING_EVENT_WIDTHS
 from starforge.sources.tables import read_source
@@ -364,3 +364,43 @@ def plays_by_location(log: DataFrame) -> DataFrame:
 
 def plays_by_location_job(spark, source_dir):
     return plays_by_location(_log(spark, source_dir))
+
+
+# -- skipped songs ---------------------------------------------------------------------------
+SONG_SKIP_RATES_SQL = """
+WITH plays AS (
+  SELECT DISTINCT src_file, src_line, session_id, ts, song, length FROM log_events WHERE page = 'NextSong'
+), timed AS (
+  SELECT song, length, (MIN(ts) OVER (PARTITION BY session_id ORDER BY ts
+                                      RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) - ts) / 1000.0::DOUBLE AS seconds
+  FROM plays
+)
+SELECT song, COUNT(*) AS timed_plays, COUNT(*) FILTER (WHERE seconds < length) AS skipped_plays,
+       COUNT(*) FILTER (WHERE seconds < length)::DOUBLE / COUNT(*) AS skip_rate,
+       AVG(LEAST(seconds / length, 1.0)) AS heard_share
+FROM timed WHERE song IS NOT NULL AND length > 0 AND seconds IS NOT NULL GROUP BY song
+"""
+
+
+def song_skip_rates(log: DataFrame) -> DataFrame:
+    """Per song title, how many of its plays were cut short by the session's next play, and how much of it was heard.
+
+    A session's last plays have no end and are left out. Ends are looked for within the hour first
+    and else in the session's next hour with plays, so a session that never closes is no single window.
+    """
+    plays = one_copy_per_line(log.where(is_play()).select("src_file", "src_line", "session_id", "ts", "song", "length")).withColumn(
+        "hour", F.floor(F.col("ts") / MS_PER_HOUR))
+    later = Window.partitionBy("session_id", "hour").orderBy(F.desc("ts")).rangeBetween(Window.unboundedPreceding, -1)
+    next_hours = plays.groupBy("session_id", "hour").agg(F.min("ts").alias("first_ts")).select(
+        "session_id", "hour", F.lead("first_ts").over(Window.partitionBy("session_id").orderBy("hour")).alias("next_hour_ts"))
+    end = F.coalesce("end_ts", "next_hour_ts")
+    timed = plays.withColumn("end_ts", F.min("ts").over(later)).where(F.col("song").isNotNull() & (F.col("length") > 0)).join(
+        next_hours, ["session_id", "hour"]).where(end.isNotNull()).select("song", "length", ((end - F.col("ts")) / 1000).alias("seconds"))
+    skipped = _count_if(F.col("seconds") < F.col("length"))
+    return timed.groupBy("song").agg(
+        F.count(F.lit(1)).alias("timed_plays"), skipped.alias("skipped_plays"), (skipped / F.count(F.lit(1))).alias("skip_rate"),
+        F.avg(F.least(F.col("seconds") / F.col("length"), F.lit(1.0))).alias("heard_share"))
+
+
+def song_skip_rates_job(spark, source_dir):
+    return song_skip_rates(_log(spark, source_dir))

@@ -15,6 +15,7 @@ CASES = {
     "daily_active_users": (activity.daily_active_users_job, activity.DAILY_ACTIVE_USERS_SQL),
     "top_songs_per_day": (activity.top_songs_per_day_job, activity.TOP_SONGS_PER_DAY_SQL),
     "session_summary": (activity.session_summary_job, activity.SESSION_SUMMARY_SQL),
+    "song_skip_rates": (activity.song_skip_rates_job, activity.SONG_SKIP_RATES_SQL),
     "user_listening_summary": (activity.user_listening_summary_job, activity.USER_LISTENING_SUMMARY_SQL),
     "weekly_listener_retention": (activity.weekly_listener_retention_job, activity.WEEKLY_LISTENER_RETENTION_SQL),
     "late_arriving_events": (activity.late_arriving_events_job, activity.LATE_ARRIVING_EVENTS_SQL),
