@@ -1,8 +1,8 @@
-"""Keep small inputs from running in a single task."""
+"""How rows are dealt over tasks: small inputs over several, and the rows of one stored partition over few."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 
 def spread(df: DataFrame, by: str | None = None, min_partitions: int | None = None) -> DataFrame:
@@ -14,3 +14,11 @@ def spread(df: DataFrame, by: str | None = None, min_partitions: int | None = No
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target, by) if by in df.columns else df.repartition(target)
     return df
+
+
+def keep_together(df: DataFrame, column: str) -> DataFrame:
+    """Bring equal values of ``column`` into few tasks, before a write partitioned by it.
+
+    After a join on other columns every task holds rows of every partition, and would write a file for each.
+    Adaptive execution still divides a value with very many rows among several tasks."""
+    return df.hint("rebalance", F.col(column))

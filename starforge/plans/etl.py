@@ -105,7 +105,8 @@ def songplays_by_file(wh: Warehouse, events: DataFrame, rounding: str = "half_ev
                       max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Songplays of ``events`` against the songs and artists of ``wh``, with the log file that they are stored by."""
     keep = ("src_file",) if "src_file" in events.columns else ()
-    fact = star.fact_from_catalogue(events, stored_catalogue(wh, max_broadcast_bytes), rounding, keep, id_start, max_broadcast_bytes)
+    fact = star.fact_from_catalogue(events, stored_catalogue(wh, max_broadcast_bytes), rounding, keep, id_start, max_broadcast_bytes,
+                                    stored_by=keep[0] if keep else None)
     return fact.withColumnRenamed("src_file", "_src_file")
 
 

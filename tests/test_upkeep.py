@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.config import new_workspace
-from starforge.plans import activity, incremental, reports, star, upkeep
+from starforge.plans import activity, etl, incremental, reports, star, upkeep
 from starforge.plans.etl import STAR_TABLES, run_star_etl
 from starforge.plans.profile import column_values, describe_star_tables
 from starforge.sources.tables import read_source
@@ -206,3 +206,19 @@ def test_a_large_catalogue_is_joined_where_it_lies(spark):
         assert etl.songplays_by_file(wh, events, max_broadcast_bytes=0).count() > len(want) and wh.version(etl.CATALOGUE) != version
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_log_file_is_stored_in_one_file_after_a_shuffled_join(spark, tmp_path):
+    plays = [dict(user_id=1, page="NextSong", song=f"Song {i}", length=100.0, ts=i, session_id=1,
+                  src_file=f"log_data/day-{i % 3}.json", src_line=i) for i in range(300)]
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    songs = song_rows(spark, [dict(song_id=f"s{i}", title=f"Song {i}", artist_id="a", artist_name="A", year=1, duration=100.0) for i in range(300)])
+    etl.run_star_etl(wh, log_rows(spark, plays), songs)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as with partitions too large to be merged
+    try:
+        fact = etl.songplays_by_file(wh, wh.read("staging_events"), max_broadcast_bytes=0)
+        wh.write("again", fact, partition_by=["_src_file"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert wh.read("again").where("song_id IS NOT NULL").count() == 300
+    assert len(wh.read("again").inputFiles()) == 3
