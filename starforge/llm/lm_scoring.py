@@ -9,7 +9,8 @@ expectation-maximization.
 A word seen in training can also be drawn as one piece, as often as it was seen. And texts are
 of several kinds, such as languages, that prefer different words: each kind has word counts of
 its own, which fall back on those of all texts and these on the lattice. A text's probability
-is summed over the kinds. The kinds are found in a bounded sample, from its common words.
+is summed over the kinds. They are learned from the common words of all training texts; only
+where this search begins comes from a bounded sample.
 
 Documents are split into words once, in chunks of bounded size that keep each distinct word
 once. Only these words are shuffled: Spark counts them over the whole corpus, scores each a
@@ -33,7 +34,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starforge.llm.storage import saved
-from starforge.llm.words import record_slices, split_words, sums_by_text
+from starforge.llm.words import Words, record_slices, split_words, sums_by_text
 from starforge.sources.tables import read_source
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
@@ -44,7 +45,10 @@ WORDS_AT_ONCE = 50_000
 KINDS = 8
 KIND_WORDS = 2_000  # common words that tell the kinds apart
 STARTS = 8
-KIND_SAMPLE = 4_000  # texts, at most about, from which the kinds are learned
+KIND_SAMPLE = 4_000  # texts, at most about, that the kinds begin with
+KIND_ROUNDS = 5      # over all texts
+RARE = 50_000
+END = " "            # no word has a blank
 RARE_CHARACTER = -np.log(150_000)  # each of the characters that Unicode assigns, alike
 MULTIPLIER = np.uint64(0x100000001B3)
 SLOT_BITS = 17
@@ -174,66 +178,119 @@ class Kinds(NamedTuple):
     vocab: pa.Array          # common words
     log_chance: np.ndarray   # kind, word (the last for all other words)
 
-    def of(self, texts: pa.Array) -> np.ndarray:
+    def of(self, words: Words) -> np.ndarray:
         """The likeliest kind of each text."""
-        return (_common_counts(texts, self.vocab) @ self.log_chance.T).argmax(axis=1)
+        return np.concatenate([np.zeros(0, np.int64), *((n @ self.log_chance.T).argmax(axis=1) for n in _common_counts(words, self.vocab))])
 
 
-def _common_counts(texts: pa.Array, vocab: pa.Array) -> np.ndarray:
-    words = split_words(texts)
-    place = pc.fill_null(pc.index_in(words.vocab, vocab), len(vocab)).to_numpy(zero_copy_only=False)[words.codes]
-    text = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
-    return np.bincount(text * (len(vocab) + 1) + place, minlength=len(texts) * (len(vocab) + 1)).reshape(len(texts), -1).astype(np.float32)
+def _common_counts(words: Words, vocab: pa.Array, at_once: int = 1_000) -> Iterator[np.ndarray]:
+    """How often each text has every word of ``vocab``, and any other, for some texts at a time."""
+    width = len(vocab) + 1
+    place = pc.fill_null(pc.index_in(words.vocab, vocab), len(vocab)).to_numpy(zero_copy_only=False).astype(np.int64)
+    for start in range(0, len(words.offsets) - 1, at_once):
+        ends = words.offsets[start:start + at_once + 1]
+        text = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+        cells = text * width + place[words.codes[ends[0]:ends[-1]]]
+        yield np.bincount(cells, minlength=(len(ends) - 1) * width).reshape(-1, width).astype(np.float32)
 
 
-def find_kinds(docs: DataFrame, kinds: int = KINDS, sample: int = KIND_SAMPLE) -> Kinds:
-    """Learn the kinds from at most about ``sample`` texts, each cut into its words' counts at once."""
+def _unpacked(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, Words]]:
+    """The number, the learned texts and the words of each chunk."""
+    for batch in chunks:
+        for i in range(batch.num_rows):
+            chunk, learned, lengths, codes, words = (batch.column(c)[i] for c in ("chunk", "learned", "lengths", "codes", "words"))
+            offsets = np.concatenate([[0], np.cumsum(lengths.values.to_numpy())]).astype(np.int64)
+            codes = np.frombuffer(zstandard.decompress(codes.as_py()), np.int32)
+            yield chunk.as_py(), learned.values.to_numpy(zero_copy_only=False).astype(bool), Words(offsets, codes, words.values)
+
+
+def _log_shares(counts: np.ndarray) -> np.ndarray:
+    return np.log((counts + 0.1) / (counts + 0.1).sum(axis=-1, keepdims=True))
+
+
+def common_words(chunks: DataFrame, most: int = KIND_WORDS) -> pa.Array:
+    """The commonest words of all learned texts. A chunk leaves out words that are rare in it, one in ``RARE`` or fewer."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, learned, words in _unpacked(batches):
+            times = np.bincount(words.codes[np.repeat(learned, np.diff(words.offsets))], minlength=len(words.vocab))
+            common = np.flatnonzero(times * RARE > times.sum())
+            yield pa.RecordBatch.from_arrays([words.vocab.take(pa.array(common)), pa.array(times[common])], ["word", "n"])
+
+    counted = chunks.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return counted.orderBy(F.desc("n"), "word").limit(most).toArrow()["word"].combine_chunks()
+
+
+def first_kinds(docs: DataFrame, vocab: pa.Array, kinds: int = KINDS, sample: int = KIND_SAMPLE) -> Kinds:
+    """Kinds to begin with, from at most about ``sample`` texts."""
     share = int(min(1.0, sample / max(1, docs.count())) * 1_000_000)
     drawn = docs.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < share)
-    common = drawn.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).filter("word <> ''").groupBy("word").count().orderBy(
-        F.desc("count"), "word").limit(KIND_WORDS).toArrow()
-    vocab = common["word"].combine_chunks()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in _common_counts(batch.column(0), vocab)], pa.binary())], ["n"])
+            for counts in _common_counts(split_words(batch.column(0)), vocab):
+                yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in counts], pa.binary())], ["n"])
 
     rows = drawn.select("text").mapInArrow(count, "n binary").toArrow()["n"].to_pylist()
     if not rows:
         return Kinds(vocab, np.zeros((1, len(vocab) + 1), np.float32))
     counts = np.frombuffer(b"".join(rows), np.float32).reshape(len(rows), -1)
-    chance = lambda n: np.log((n + 0.1) / (n + 0.1).sum(axis=-1, keepdims=True))
     random = np.random.default_rng(0)
     best = -np.inf, np.zeros((1, counts.shape[1]))
-    for _ in range(STARTS):  # from random texts; the start that ends up explaining the sample best counts
-        models = chance(counts[random.choice(len(counts), kinds)] + 10 * counts.mean(axis=0))
+    for _ in range(STARTS):  # from random texts; the start that ends up explaining these texts best counts
+        models = _log_shares(counts[random.choice(len(counts), kinds)] + 10 * counts.mean(axis=0))
         for _ in range(15):
             fit = counts @ models.T
             kind = fit.argmax(axis=1)
-            models = chance(np.array([counts[kind == k].sum(axis=0) for k in range(kinds)]))
+            models = _log_shares(np.array([counts[kind == k].sum(axis=0) for k in range(kinds)]))
         best = max(best, (fit.max(axis=1).sum(), models), key=lambda x: x[0])
-    models = best[1]
-    return Kinds(vocab, models.astype(np.float32))
+    return Kinds(vocab, best[1].astype(np.float32))
 
 
-def _chunks(kinds: Kinds):
-    """One row per chunk: its texts, and for every distinct word how often it occurs in training texts of each kind."""
+def fit_kinds(kinds: Kinds, chunks: DataFrame, rounds: int = KIND_ROUNDS) -> Kinds:
+    """Learn the kinds from all learned texts: each text goes to its likeliest kind, whose word counts are then taken anew."""
+    for _ in range(rounds):
+        def assign(batches: Iterator[pa.RecordBatch], kinds: Kinds = kinds) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(kinds.log_chance.shape)
+            for _, learned, words in _unpacked(batches):
+                start = 0
+                for counts in _common_counts(words, kinds.vocab):
+                    kind = (counts @ kinds.log_chance.T).argmax(axis=1)
+                    member = (kind == np.arange(len(total))[:, None]) & learned[start:start + len(counts)]
+                    total += member.astype(np.float32) @ counts
+                    start += len(counts)
+            cells = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total.reshape(-1)[cells])], ["cell", "n"])
+
+        counts = np.zeros(kinds.log_chance.size)
+        for cell, n in chunks.mapInArrow(assign, "cell long, n double").groupBy("cell").agg(F.sum("n")).collect():
+            counts[cell] = n  # one row per kind and common word
+        kinds = kinds._replace(log_chance=_log_shares(counts.reshape(kinds.log_chance.shape)).astype(np.float32))
+    return kinds
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per chunk: its texts as codes of its distinct words."""
+    one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+    for batch in batches:
+        for rows in record_slices(batch, "text", CHUNK_BYTES):
+            words = split_words(rows.column("text"))
+            yield pa.RecordBatch.from_arrays(
+                [one(rows.column("doc_id")), one(rows.column("learned")), one(pa.array(np.diff(words.offsets))),
+                 pa.array([zstandard.compress(words.codes.astype(np.int32).tobytes(), 1)], pa.binary()), one(words.vocab)],
+                ["doc_ids", "learned", "lengths", "codes", "words"])
+
+
+def _counts_by_kind(kinds: Kinds):
+    """For every distinct word of a chunk, how often it occurs in learned texts of each kind. Their ends count as the word ``END``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
         many = len(kinds.log_chance)
-        for batch in batches:
-            for rows in record_slices(batch, "text", CHUNK_BYTES):
-                words = split_words(rows.column("text"))
-                learned = rows.column("learned").to_numpy(zero_copy_only=False)
-                kind = np.concatenate([kinds.of(rows.column("text").slice(i, 1_000)) for i in range(0, rows.num_rows, 1_000)])
-                training = np.repeat(learned, np.diff(words.offsets))
-                cell = words.codes.astype(np.int64) * many + np.repeat(kind, np.diff(words.offsets))
-                times = np.bincount(cell[training], minlength=len(words.vocab) * many)
-                times = pa.FixedSizeListArray.from_arrays(pa.array(times), many).cast(pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays(
-                    [one(rows.column("doc_id")), one(rows.column("learned")), one(pa.array(kind)), one(pa.array(np.diff(words.offsets))),
-                     pa.array([zstandard.compress(words.codes.astype(np.int32).tobytes(), 1)], pa.binary()), one(words.vocab), one(times)],
-                    ["doc_ids", "learned", "kinds", "lengths", "codes", "words", "times"])
+        for _, learned, words in _unpacked(batches):
+            kind = kinds.of(words)
+            cells = words.codes.astype(np.int64) * many + np.repeat(kind, np.diff(words.offsets))
+            times = np.bincount(cells[np.repeat(learned, np.diff(words.offsets))], minlength=len(words.vocab) * many).reshape(-1, many)
+            times = np.vstack([times, np.bincount(kind[learned], minlength=many)])
+            yield pa.RecordBatch.from_arrays([pa.concat_arrays([words.vocab, pa.array([END], words.vocab.type)]), *map(pa.array, times.T.copy())],
+                                             ["word", *(f"k{k}" for k in range(many))])
     return run
 
 
@@ -272,18 +329,18 @@ def score_texts(docs: DataFrame, learned: Column, vocabulary: str, rounds: int =
     n_tokens (words and one end), n_known, train_tokens, base_score and score (log10 probabilities)."""
     id_type = dict(docs.dtypes)["doc_id"]
     docs = docs.select("doc_id", "text", F.coalesce(learned, F.lit(False)).alias("learned"))
-    kinds = find_kinds(docs.filter("learned"))
-    many = range(len(kinds.log_chance))
     chunks = saved(docs.mapInArrow(
-        _chunks(kinds), f"doc_ids array<{id_type}>, learned array<boolean>, kinds array<long>, lengths array<long>, codes binary, "
-        "words array<string>, times array<array<long>>").withColumn("chunk", F.monotonically_increasing_id()), "chunks")
-    words = saved(chunks.select(F.explode(F.arrays_zip("words", "times")).alias("w")).groupBy(F.col("w.words").alias("word")).agg(
-        *[F.sum(F.get("w.times", F.lit(k))).alias(f"k{k}") for k in many]).withColumn("times", sum((F.col(f"k{k}") for k in many), F.lit(0))), "words")
-    texts = np.zeros(len(many))
-    for kind, n in chunks.select(F.explode(F.arrays_zip("kinds", "learned")).alias("t")).filter("t.learned").groupBy("t.kinds").count().collect():
-        texts[kind] = n
-    sizes = words.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ["times", *(f"k{k}" for k in many)]],
-                      *[F.count(F.when(F.col(c) > 0, 1)) for c in ["times", *(f"k{k}" for k in many)]]).first()
+        _chunks, f"doc_ids array<{id_type}>, learned array<boolean>, lengths array<long>, codes binary, words array<string>").withColumn(
+            "chunk", F.monotonically_increasing_id()), "chunks")
+    kinds = fit_kinds(first_kinds(docs.filter("learned"), common_words(chunks)), chunks)
+    many = range(len(kinds.log_chance))
+    by_kind = [f"k{k}" for k in many]
+    counted = saved(chunks.mapInArrow(_counts_by_kind(kinds), "word string, " + ", ".join(f"{k} long" for k in by_kind)).groupBy("word").agg(
+        *[F.sum(k).alias(k) for k in by_kind]).withColumn("times", sum((F.col(k) for k in by_kind), F.lit(0))), "words")
+    texts = np.array(counted.filter(F.col("word") == END).select(*by_kind).first() or np.zeros(len(many)), float)
+    words = counted.filter(F.col("word") != END)
+    sizes = words.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ["times", *by_kind]],
+                      *[F.count(F.when(F.col(c) > 0, 1)) for c in ["times", *by_kind]]).first()
     totals, distinct = np.array(sizes[:len(many) + 1], float), np.array(sizes[len(many) + 1:], float)
     model = fit_pieces(initial_model(read_vocabulary(vocabulary)), words, int(texts.sum()), rounds)
 
@@ -297,15 +354,12 @@ def score_texts(docs: DataFrame, learned: Column, vocabulary: str, rounds: int =
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _large(batches):
-            vocab = table["word"].combine_chunks()
-            chance = log_chances(np.column_stack([table[f"k{k}"].to_numpy() for k in many]), word_log_chances(model, vocab))
-            yield pa.RecordBatch.from_arrays(
-                [vocab, table["times"].combine_chunks(), pa.FixedSizeListArray.from_arrays(pa.array(chance.reshape(-1).astype(np.float32)), len(many)).cast(
-                    pa.list_(pa.float32()))], ["word", "times", "log_chances"])
+            lattice = word_log_chances(model, table["word"].combine_chunks())
+            yield from table.drop_columns("times").append_column("lattice", pa.array(lattice.astype(np.float32))).combine_chunks().to_batches()
 
-    scored = saved(words.mapInArrow(score, "word string, times long, log_chances array<float>"), "scored_words")
-    returned = chunks.select("chunk", F.posexplode("words").alias("place", "word")).join(scored, "word").select(
-        F.col("chunk").alias("of"), "place", "times", "log_chances")
+    # The counts go back to the chunks, rather than the chances by kind: most are 0 and take hardly any room.
+    scored = saved(words.mapInArrow(score, "word string, " + ", ".join(f"{k} long" for k in by_kind) + ", lattice float"), "scored_words")
+    returned = chunks.select(F.col("chunk").alias("of"), F.posexplode("words").alias("place", "word")).join(scored, "word").drop("word")
     total, ends = int(totals[0] + texts.sum()), int(texts.sum())
     smooth = np.log10(total + 0.5 * (distinct[0] + (ends > 0) + 1))
     end_chances = log_chances(texts[None, :], model.log_chance[-1:])[0]
@@ -313,19 +367,19 @@ def score_texts(docs: DataFrame, learned: Column, vocabulary: str, rounds: int =
 
     def combine(chunk: pa.Table, found: pa.Table) -> pa.Table:
         order = np.argsort(found["place"].to_numpy())
-        times = found["times"].to_numpy()[order]
-        chances = found["log_chances"].combine_chunks().flatten().to_numpy().reshape(-1, len(many))[order]
+        counts = np.column_stack([found[k].to_numpy() for k in by_kind])[order]
+        times, chances = counts.sum(axis=1), log_chances(counts, found["lattice"].to_numpy()[order])
         codes = np.frombuffer(zstandard.decompress(chunk["codes"][0].as_py()), np.int32)
         lengths = chunk["lengths"].combine_chunks().flatten().to_numpy()
         offsets = np.concatenate([[0], np.cumsum(lengths)])
-        by_kind = np.column_stack([sums_by_text(chances[codes, k], offsets) for k in many]) + end_chances + kind_chances
+        whole = np.column_stack([sums_by_text(chances[codes, k], offsets) for k in many]) + end_chances + kind_chances
         return pa.table({
             "doc_id": chunk["doc_ids"].combine_chunks().flatten(), "learned": chunk["learned"].combine_chunks().flatten(),
             "n_tokens": pa.array(lengths + 1),
             "n_known": pa.array((sums_by_text((times > 0)[codes], offsets) + (ends > 0)).astype(np.int64)),
             "train_tokens": pa.array(np.full(len(lengths), total, np.int64)),
             "base_score": pa.array(sums_by_text((np.log10(times + 0.5) - smooth)[codes], offsets) + np.log10(ends + 0.5) - smooth),
-            "score": pa.array(np.logaddexp.reduce(by_kind, axis=1) / np.log(10)),
+            "score": pa.array(np.logaddexp.reduce(whole, axis=1) / np.log(10)),
         })
 
     return chunks.select("chunk", "doc_ids", "learned", "lengths", "codes").groupBy("chunk").cogroup(returned.groupBy("of")).applyInArrow(

@@ -258,3 +258,17 @@ def test_short_items_are_found_wherever_words_changed(size):
     texts = [" ".join(["before", *("other" if i in changed else w for i, w in enumerate(item)), "after"])
              for changed in combinations(range(size), size // 5)]
     assert sum(not found for found in decontamination.find_passages(block, pa.array(texts))) == 0
+
+
+def test_kinds_of_text_are_learned_from_every_text(spark):
+    # invented texts; the kinds to begin with know nothing of the second half of them
+    docs = spark.createDataFrame([(i, "red green blue" if i % 2 else "one two three") for i in range(200)], "doc_id long, text string").coalesce(1)
+    chunks = docs.select("doc_id", "text", F.lit(True).alias("learned")).mapInArrow(
+        lm_scoring._chunks, "doc_ids array<long>, learned array<boolean>, lengths array<long>, codes binary, words array<string>").withColumn("chunk", F.lit(0).cast("long"))
+    vocab = lm_scoring.common_words(chunks)
+    assert set(vocab.to_pylist()) == {"red", "green", "blue", "one", "two", "three"}
+    first = lm_scoring.first_kinds(docs.filter("doc_id % 2 = 1"), vocab, kinds=2)
+    one, red = vocab.index("one").as_py(), vocab.index("red").as_py()
+    assert first.log_chance[:, one].max() < -1.5
+    fitted = lm_scoring.fit_kinds(first, chunks).log_chance
+    assert fitted[:, one].max() > -1.2 and fitted[:, red].max() > -1.2
