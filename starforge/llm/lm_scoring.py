@@ -48,6 +48,7 @@ STARTS = 8
 KIND_SAMPLE = 4_000  # texts, at most about, that the kinds begin with
 KIND_ROUNDS = 5      # over all texts
 RARE = 50_000
+CHUNKS_PER_FILE = 8
 END = " "            # no word has a blank
 RARE_CHARACTER = -np.log(150_000)  # each of the characters that Unicode assigns, alike
 MULTIPLIER = np.uint64(0x100000001B3)
@@ -331,7 +332,7 @@ def score_texts(docs: DataFrame, learned: Column, vocabulary: str, rounds: int =
     docs = docs.select("doc_id", "text", F.coalesce(learned, F.lit(False)).alias("learned"))
     chunks = saved(docs.mapInArrow(
         _chunks, f"doc_ids array<{id_type}>, learned array<boolean>, lengths array<long>, codes binary, words array<string>").withColumn(
-            "chunk", F.monotonically_increasing_id()), "chunks")
+            "chunk", F.monotonically_increasing_id()), "chunks", rows_per_file=CHUNKS_PER_FILE)
     kinds = fit_kinds(first_kinds(docs.filter("learned"), common_words(chunks)), chunks)
     many = range(len(kinds.log_chance))
     by_kind = [f"k{k}" for k in many]

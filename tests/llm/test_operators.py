@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starforge.llm import (decontamination, embedding_dedup, language_id, licenses, line_dedup, lm_scoring, near_dedup, packing,
                            sharding, toxicity)
+from starforge.llm.storage import saved
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], lm_scoring.VOCABULARY_FILE)
@@ -272,3 +273,8 @@ def test_kinds_of_text_are_learned_from_every_text(spark):
     assert first.log_chance[:, one].max() < -1.5
     fitted = lm_scoring.fit_kinds(first, chunks).log_chance
     assert fitted[:, one].max() > -1.2 and fitted[:, red].max() > -1.2
+
+
+def test_large_rows_are_stored_a_few_per_file(spark):
+    rows = saved(spark.range(10).coalesce(1), "few", rows_per_file=4)
+    assert len(rows.inputFiles()) == 3 and rows.count() == 10
