@@ -79,6 +79,16 @@ def test_block_count_does_not_change_similarity(spark, sf001):
     assert sorted(map(repr, one)) == sorted(map(repr, many))
 
 
+def test_listeners_too_many_for_one_task_do_not_change_similarity(spark):
+    # One listener of everything, who shares a different title with each of the others.
+    listens = spark.createDataFrame([(f"t{t:03}", 0) for t in range(60)] + [(f"t{t:03}", 1 + t % 7) for t in range(60)], "song string, user_id long")
+    whole = similarity._most_alike(listens, top=4, min_shared=2, blocks=3).collect()
+    divided = similarity._most_alike(listens, top=4, min_shared=2, blocks=3, listens_per_task=25).collect()
+    assert len(whole) == 240 and sorted(map(tuple, whole)) == sorted(map(tuple, divided))
+    # The others of one's own listener come first, by name.
+    assert [r.other_song for r in sorted(whole, key=lambda r: r["rank"]) if r.song == "t007"] == ["t000", "t014", "t021", "t028"]
+
+
 def test_dense_songplay_ids_are_repeatable(spark, sf001):
     a = reports.assign_songplay_ids_job(spark, sf001)
     b = reports.assign_songplay_ids_job(spark, sf001)
