@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -9,31 +12,121 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window, functions as F
 
+from starforge.functions.shipping import ship_with_tasks
 from starforge.operators import with_dense_ids
 from starforge.plans import star
 from starforge.plans.etl import star_warehouse
 from starforge.sources.tables import read_source
 
+ship_with_tasks(__name__)
+
 
 # -- recommendations -------------------------------------------------------------------------
-def _top_unplayed(recs: DataFrame, played: DataFrame, top: int) -> DataFrame:
-    flat = recs.select("user", F.explode("recommendations").alias("r")).select(
-        "user", "r.item", F.col("r.rating").alias("score"))
-    unplayed = flat.join(played, ["user", "item"], "left_anti")
-    ranked = unplayed.withColumn("rank", F.row_number().over(
-        Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))))
-    return ranked.where(F.col("rank") <= top)
+_SCORED_SCHEMA = "user int, item int, score float"
+
+
+def _score_block(top: int, users_at_once: int = 1000, items_at_once: int = 2000):
+    """For batches of (id, features, played, floor), where ``played`` is NULL for items: each user's ``top`` best unplayed
+    items with a score above the user's ``floor``. Items with long factors come first; a user is done when the product of
+    both lengths, which no later score exceeds, is below the user's last place."""
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import numpy as np
+
+        batches = list(batches)
+        if not batches:
+            return
+        table = pa.Table.from_batches(batches).combine_chunks()
+
+        def factors(part: pa.Table) -> tuple:
+            return part["id"].to_numpy(), part["features"].combine_chunks().flatten().to_numpy().reshape(part.num_rows, -1)
+
+        users, items = table.filter(table["played"].is_valid()), table.filter(table["played"].is_null())
+        if not users.num_rows or not items.num_rows:
+            return
+        item_ids, v = factors(items)
+        lengths = np.linalg.norm(v, axis=1) * 1.0001  # room for rounding
+        order = np.argsort(-lengths, kind="stable")
+        item_ids, v, lengths = item_ids[order], v[order], lengths[order]
+        place = np.full(int(item_ids.max()) + 1, -1)
+        place[item_ids] = np.arange(len(item_ids))
+        for at in range(0, users.num_rows, users_at_once):
+            some = users.slice(at, users_at_once)
+            ids, u = factors(some)
+            u_lengths = np.linalg.norm(u, axis=1)
+            played = some["played"].combine_chunks()
+            who, what = np.repeat(np.arange(len(ids)), played.value_lengths().to_numpy()), played.flatten().to_numpy()
+            known = what < len(place)
+            who, what = who[known], place[what[known]]
+            by_place = np.argsort(what, kind="stable")
+            who, what = who[by_place], what[by_place]
+            best = np.full((len(ids), top), -np.inf, dtype=np.float32)
+            best_items = np.full((len(ids), top), -1)
+            floor = some["floor"].to_numpy()
+            for start in range(0, len(v), items_at_once):
+                open_ = np.flatnonzero(u_lengths * lengths[start] >= np.maximum(best.min(axis=1), floor))
+                if not len(open_):
+                    break
+                end = min(start + items_at_once, len(v))
+                scores = np.full((len(ids), end - start), -np.inf, dtype=np.float32)
+                scores[open_] = u[open_] @ v[start:end].T
+                first, last = np.searchsorted(what, [start, end])
+                scores[who[first:last], what[first:last] - start] = -np.inf
+                both = np.concatenate([best[open_], scores[open_]], axis=1)
+                names = np.concatenate([best_items[open_], np.broadcast_to(item_ids[start:end], (len(open_), end - start))], axis=1)
+                chosen = np.argpartition(-both, top - 1, axis=1)[:, :top]
+                best[open_] = np.take_along_axis(both, chosen, axis=1)
+                best_items[open_] = np.take_along_axis(names, chosen, axis=1)
+            row, column = np.nonzero((best > -np.inf) & (best >= floor[:, None]))
+            yield pa.RecordBatch.from_pydict({"user": ids[row].astype("int32"), "item": best_items[row, column].astype("int32"),
+                                              "score": best[row, column]})
+    return score
+
+
+def best_unplayed(users: DataFrame, items: DataFrame, played: DataFrame, top: int, blocks: int | None = None,
+                  first_items: int = 50_000) -> DataFrame:
+    """(user, item, score, rank): for each user the ``top`` items with the largest inner product of both factors, without
+    those ``played`` (user, item). ``users`` and ``items`` are factors (id, features).
+
+    Users are dealt over ``blocks``, and the items go to all of them, but in steps: first about ``first_items`` with the
+    longest factors, then ten times as many, and so on, each only for users whose list a shorter factor could still enter.
+    """
+    def length(features: str):
+        return F.sqrt(F.aggregate(features, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+
+    b = blocks or 3 * users.sparkSession.sparkContext.defaultParallelism
+    items = items.withColumn("length", length("features")).checkpoint(eager=True)
+    lists = played.groupBy(F.col("user").alias("id")).agg(F.collect_list("item").alias("played"))
+    waiting = users.join(lists, "id", "left").select("id", "features", F.coalesce("played", F.array().cast("array<int>")).alias("played"),
+                                                     F.lit(float("-inf")).alias("floor")).checkpoint(eager=True)
+    n_items, wanted, above, found = items.count(), first_items, float("inf"), None
+    while True:
+        last = wanted >= n_items
+        least = -1.0 if last else items.agg(F.percentile_approx("length", 1 - wanted / n_items, 100_000)).first()[0]
+        step = items.where((F.col("length") >= least) & (F.col("length") < above)).select(
+            F.explode(F.sequence(F.lit(0), F.lit(b - 1))).alias("_task"), "id", "features",
+            F.lit(None).cast("array<int>").alias("played"), F.lit(None).cast("double").alias("floor"))
+        dealt = waiting.select(F.pmod("id", F.lit(b)).alias("_task"), *waiting.columns).unionByName(step).repartitionById(b, F.col("_task"))
+        scored = dealt.drop("_task").mapInArrow(_score_block(top), _SCORED_SCHEMA)
+        found = (scored if found is None else found.unionByName(scored)).checkpoint(eager=True)
+        if last:
+            break
+        floors = found.groupBy(F.col("user").alias("id")).agg(F.sort_array(F.collect_list("score"), asc=False).alias("s")).select(
+            "id", F.coalesce(F.try_element_at("s", F.lit(top)).cast("double"), F.lit(float("-inf"))).alias("floor"))
+        waiting = waiting.drop("floor").join(floors, "id", "left").select("id", "features", "played", F.coalesce("floor", F.lit(float("-inf"))).alias("floor"))
+        waiting = waiting.where(length("features") * least * 1.0001 >= F.col("floor")).checkpoint(eager=True)
+        if waiting.isEmpty():
+            break
+        wanted, above = wanted * 10, least
+    order = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
 
 
 def recommend_songs(songplays: DataFrame, top: int = 10, rank: int = 16, max_iter: int = 10,
                     reg: float = 0.1, alpha: float = 2.0, seed: int = 7) -> DataFrame:
     """Top ``top`` unplayed catalogue songs per user by implicit-feedback ALS over play counts.
 
-    A user's best ``top`` unplayed songs are always among their best ``top + played``
-    songs, so no candidate cap can lose one: a first pass asks every user for ``top``
-    plus the 95th-percentile number of played songs, and users left short (who played
-    more) get a second pass sized by their own play counts. Song ids are numbered
-    densely on the cluster (no driver-side label index).
+    Every user is scored against every song that could enter their list (see ``best_unplayed``). Song ids are
+    numbered densely on the cluster (no driver-side label index).
     """
     counts = (songplays.where(F.col("song_id").isNotNull() & F.col("user_id").isNotNull())
               .groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays")))
@@ -44,18 +137,8 @@ def recommend_songs(songplays: DataFrame, top: int = 10, rank: int = 16, max_ite
     als = ALS(userCol="user", itemCol="item", ratingCol="plays", implicitPrefs=True, rank=rank, maxIter=max_iter,
               regParam=reg, alpha=alpha, coldStartStrategy="drop", seed=seed, checkpointInterval=5)
     model = als.fit(ratings)
-    played = ratings.select("user", "item")
-    per_user = played.groupBy("user").agg(F.count(F.lit(1)).alias("n_played"))
-    first_n = top + int(per_user.agg(F.percentile_approx("n_played", 0.95)).first()[0] or 0)
-    first = _top_unplayed(model.recommendForAllUsers(first_n), played, top)
-    got = first.groupBy("user").agg(F.count(F.lit(1)).alias("n_got"))
-    short = (per_user.join(got, "user", "left").where(
-        (F.coalesce("n_got", F.lit(0)) < top) & (F.col("n_played") + top > first_n)).select("user"))
-    deepest = short.join(per_user, "user").agg(F.max("n_played")).first()[0]
-    if deepest is not None:
-        second = _top_unplayed(model.recommendForUserSubset(short, top + int(deepest)), played, top)
-        first = first.join(short, "user", "left_anti").unionByName(second)
-    return first.join(song_ids, "item").select(
+    best = best_unplayed(model.userFactors, model.itemFactors, ratings.select("user", "item"), top)
+    return best.join(song_ids, "item").select(
         F.col("user").alias("user_id"), "song_id", F.col("score").cast("double").alias("score"), "rank")
 
 

@@ -39,3 +39,20 @@ def test_every_user_gets_enough_recommendations(spark, sf001):
     got = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("got"))
     short = expected.join(got, "user_id", "left").where(F.coalesce("got", F.lit(0)) < F.col("want"))
     assert short.isEmpty()
+
+
+def test_best_unplayed_items_equal_those_of_all_scores(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(5)  # factors of very different lengths, as popular and rare songs have
+    u, v = rng.normal(size=(40, 4)), rng.normal(size=(900, 4)) * rng.pareto(1.5, size=(900, 1))
+    u, v = u.astype("float32"), v.astype("float32")
+    scores = u @ v.T
+    # The first user has played nearly everything, the others their five best songs.
+    played = [(0, i) for i in range(897)] + [(k, int(i)) for k in range(1, 40) for i in np.argsort(-scores[k])[:5]]
+    users, items = (spark.createDataFrame([(i, f.tolist()) for i, f in enumerate(x)], "id int, features array<float>") for x in (u, v))
+    got = ml.best_unplayed(users, items, spark.createDataFrame(played, "user int, item int"), top=6, blocks=3, first_items=20).collect()
+    for k, i in played:
+        scores[k, i] = -np.inf
+    want = {(k, r + 1): int(i) for k in range(40) for r, i in enumerate(np.argsort(-scores[k])[:6]) if scores[k, i] > -np.inf}
+    assert {(r.user, r["rank"]): r.item for r in got} == want
