@@ -222,3 +222,13 @@ def test_a_log_file_is_stored_in_one_file_after_a_shuffled_join(spark, tmp_path)
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert wh.read("again").where("song_id IS NOT NULL").count() == 300
     assert len(wh.read("again").inputFiles()) == 3
+
+
+def test_rows_that_stay_are_written_once(spark, monkeypatch):
+    wh = loaded(spark, "erase_once")
+    frame, kept = type(wh.read("users")), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *a, **k: kept.append(self.columns) or checkpoint(self, *a, **k))
+    upkeep.erase_users(wh, spark.createDataFrame([(1,)], "user_id int"))
+    assert kept and not any("user_agent" in columns for columns in kept)
+    assert wh.read("staging_events").where("user_id = 1").isEmpty() and wh.read("staging_events").count() == 6
