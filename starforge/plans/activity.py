@@ -312,7 +312,9 @@ DEDUPE_LOG_EVENTS_SQL = "SELECT *, COUNT(*) AS copies FROM log_events GROUP BY A
 
 
 def dedupe_log_events(log: DataFrame) -> DataFrame:
-    return log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Each distinct row with its number of copies. Nearly all rows differ, so they are not counted before the shuffle:
+    that would hold a task's whole split in memory and save nothing."""
+    return log.repartition("src_file", "src_line").groupBy(*log.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def dedupe_log_events_job(spark, source_dir):

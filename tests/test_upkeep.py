@@ -232,3 +232,11 @@ def test_rows_that_stay_are_written_once(spark, monkeypatch):
     upkeep.erase_users(wh, spark.createDataFrame([(1,)], "user_id int"))
     assert kept and not any("user_agent" in columns for columns in kept)
     assert wh.read("staging_events").where("user_id = 1").isEmpty() and wh.read("staging_events").count() == 6
+
+
+def test_copies_of_log_rows_are_counted_after_the_shuffle(spark):
+    rows = [dict(user_id=1, page="Home", level="free", ts=1, session_id=1, src_line=i % 3) for i in range(4)]
+    found = activity.dedupe_log_events(log_rows(spark, rows))
+    assert sorted((r.src_line, r.copies) for r in found.collect()) == [(0, 2), (1, 1), (2, 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
