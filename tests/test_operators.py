@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from starforge.operators import first_per_key, with_dense_ids
-from starforge.operators.parallelism import spread
+from starforge.operators.parallelism import deal_evenly, spread
 from starforge.operators.ranking import rank_desc
 from starforge.operators.sketches import heavy_hitters
 
@@ -42,3 +42,10 @@ def test_spread_only_touches_narrow_inputs(spark):
     wide = spark.range(100).repartition(32)
     assert spread(wide, 8) is wide
     assert spread(spark.range(100).coalesce(1), 8).rdd.getNumPartitions() == 8
+
+
+def test_rows_of_a_single_row_group_are_dealt_over_all_tasks(spark):
+    lopsided = spark.range(1000).repartition(16, F.lit(1))
+    assert lopsided.rdd.getNumPartitions() == 16
+    per_task = [len(rows) for rows in deal_evenly(lopsided).rdd.glom().collect()]
+    assert sum(per_task) == 1000 and min(per_task) > 0

@@ -71,6 +71,14 @@ def test_a_delivery_gives_the_tables_of_a_full_rebuild(spark, delivery):
     assert again.agg(F.sum("inserted") + F.sum("deleted")).first()[0] == 0 and before == {t: contents(wh, t) for t in STAR_TABLES}
 
 
+def test_a_log_batch_is_parsed_once(spark, delivery, tmp_path):
+    delivery[0].write.parquet(f"{tmp_path}/log_json.parquet")
+    spark.createDataFrame(list(enumerate(PATHS, start=1)), "position int, path string").write.parquet(f"{tmp_path}/log_paths.parquet")
+    batch = incremental._batch_events(spark, str(tmp_path))
+    assert sorted(r.user_id for r in batch.collect()) == [1, 2, 5]
+    assert "from_json" not in batch._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("broken", ["merge_users", "append_fact_for_batch", "insert_new_times", "next_id"])
 def test_a_delivery_that_stops_part_way_is_loaded_anew(spark, delivery, monkeypatch, broken):
     whole, stopped = loaded(spark, "whole"), loaded(spark, "stopped")
