@@ -71,6 +71,13 @@ def test_a_delivery_gives_the_tables_of_a_full_rebuild(spark, delivery):
     assert again.agg(F.sum("inserted") + F.sum("deleted")).first()[0] == 0 and before == {t: contents(wh, t) for t in STAR_TABLES}
 
 
+def test_a_delivered_log_file_is_stored_together(spark, delivery):
+    wh = loaded(spark, "together")
+    incremental.load_delivery(wh, "d1", delivery[0].repartition(8), PATHS, delivery[1])
+    new = wh.stored("staging_events").where("src_file LIKE 'new/%'")
+    assert new.count() == 3 and new.select(F.input_file_name()).distinct().count() == 1
+
+
 def test_a_log_batch_is_parsed_once(spark, delivery, tmp_path):
     delivery[0].write.parquet(f"{tmp_path}/log_json.parquet")
     spark.createDataFrame(list(enumerate(PATHS, start=1)), "position int, path string").write.parquet(f"{tmp_path}/log_paths.parquet")
